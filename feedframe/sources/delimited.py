@@ -134,7 +134,9 @@ def split_cells(text: Column, sep: Column) -> Column:
     """Cut one record into its cells (ARRAY<STRING>) at a one-character separator.
 
     Quoted cells may hold the separator, doubled quotes and line breaks; they
-    are unquoted. An empty unquoted cell is NULL.
+    are unquoted. A quote left open runs to the end of the record. An empty
+    unquoted cell is NULL. Every pattern part is possessive, so long cells
+    never make the regular expression backtrack.
     """
     q_sep = F.concat(F.lit(r"\Q"), sep, F.lit(r"\E"))
     pattern = F.concat(
@@ -142,7 +144,7 @@ def split_cells(text: Column, sep: Column) -> Column:
         q_sep,
         F.lit(r'(?:"(?:[^"]++|"")*+"(?='),
         q_sep,
-        F.lit(r"|\z)|[^"),
+        F.lit(r'|\z)|"(?:[^"]++|"")*+\z|[^'),
         q_sep,
         F.lit(r"]*+)"),
     )
@@ -151,11 +153,18 @@ def split_cells(text: Column, sep: Column) -> Column:
 
     def unquote(c: Column) -> Column:
         cell = F.substr(c, n + F.lit(1))
-        quoted = cell.rlike(r'^"(?:[^"]++|"")*+"\z')
+        closed = cell.rlike(r'^"(?:[^"]++|"")*+"\z')
+        left_open = cell.rlike(r'^"(?:[^"]++|"")*+\z')
         inner = F.replace(
             F.substr(cell, F.lit(2), F.length(cell) - F.lit(2)), F.lit('""'), F.lit('"')
         )
-        return F.when(quoted, inner).when(cell == "", F.lit(None)).otherwise(cell)
+        rest = F.replace(F.substr(cell, F.lit(2)), F.lit('""'), F.lit('"'))
+        return (
+            F.when(closed, inner)
+            .when(left_open, rest)
+            .when(cell == "", F.lit(None))
+            .otherwise(cell)
+        )
 
     return F.transform(raw, unquote)
 
