@@ -25,8 +25,8 @@ from feedframe.plans.feeds import (
 from feedframe.plans.tables import load
 from feedframe.plans.workspace import new_folder
 from feedframe.sinks.writers import write_table
+from feedframe.sources.delimited import column_index, header_lines, header_split
 from feedframe.sources.json_text import read_json_docs
-from feedframe.sources.delimited import header_lines
 
 # --- choosing readers -------------------------------------------------------
 
@@ -135,8 +135,6 @@ def dirty_measure_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _comma_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
-    from feedframe.sources.delimited import column_index, header_split
-
     comma = files.where(F.coalesce(F.col("sep"), F.lit(",")) == ",").select("file_name", "sep")
     heads = header_split(lines.join(comma.select("file_name"), "file_name", "left_semi"), comma)
     return heads.select("file_name", (column_index(F.col("names"), "prix") > 0).alias("has_prix"))

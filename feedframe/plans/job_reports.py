@@ -13,17 +13,13 @@ from pyspark.sql import functions as F
 from feedframe.functions.text import decimal_from_text
 from feedframe.operators.aggregates import total, total_by
 from feedframe.operators.dedup import keep_one_per
-from feedframe.plans.daily_load import backfill, read_loaded
-from feedframe.plans.feed_reports import scan_csv
+from feedframe.plans.daily_load import backfill, delivery_days, read_loaded
+from feedframe.plans.feed_reports import csv_schema_validation, scan_csv
 from feedframe.plans.feeds import csv_cells, json_records
 from feedframe.plans.jobs import job_output, run_job, sorted_export, sorted_frame_export
 from feedframe.plans.tables import load, table_path
 from feedframe.plans.workspace import new_folder
-from feedframe.sinks.writers import write_table
-
-_PRICE_ROWS_SCHEMA = (
-    "field1 BIGINT, group_key STRING, prix DOUBLE, file_name STRING, row_in_file INT, priced_at TIMESTAMP_NTZ"
-)
+from feedframe.sinks.writers import CSV_EXACT_OPTIONS, write_table
 
 
 def price_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +69,6 @@ def csv_feed_group_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_files_left_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delimited files a group-total job leaves out because a needed column is missing."""
-    from feedframe.plans.feed_reports import csv_schema_validation
-
     checked = csv_schema_validation(spark, data_dir)
     return checked.where(F.size("missing") > 0)
 
@@ -129,28 +123,10 @@ def daily_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _batches(rows: DataFrame, days_per_job: int = 31) -> int:
-    from feedframe.plans.daily_load import delivery_days
-
     n = len(delivery_days(rows))
     return (n + days_per_job - 1) // days_per_job
 
 
 def _exact_csv() -> dict[str, str]:
-    from feedframe.sinks.writers import CSV_EXACT_OPTIONS
-
     return dict(CSV_EXACT_OPTIONS)
 
-
-__all__ = [
-    "price_total_job",
-    "group_total_job",
-    "group_mean_job",
-    "sorted_export_job",
-    "format_conversion_job",
-    "csv_feed_group_total_job",
-    "json_feed_total_job",
-    "csv_sorted_export_job",
-    "custom_transform_job",
-    "daily_append_load",
-    "_PRICE_ROWS_SCHEMA",
-]

@@ -73,6 +73,7 @@ def per_file_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = keep_one_per(load(spark, data_dir, "price_rows"))
     return total_by(rows, ["file_name", "group_key"])
 
+
 def daily_group_totals(rows: DataFrame) -> DataFrame:
     """Per delivery day (from the ``incoming/YYYY-MM-DD/`` folder) and group: total price."""
     days = keep_one_per(rows).withColumn("arrival_day", day_folder_col("file_name"))
