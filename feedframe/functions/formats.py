@@ -94,14 +94,14 @@ def first_nonblank_line(body: Column | str) -> Column:
 
 
 def is_complete_object(text: Column | str) -> Column:
-    """True when the text, on its own, is one complete JSON object."""
-    t = F.trim(F.regexp_replace(_col(text), r"\s+$", ""))
-    v = F.try_parse_json(t)
+    """True when the text, on its own, is one complete JSON object.
+
+    A valid JSON value that starts with ``{`` and ends with ``}`` once outer
+    white space is removed is an object with nothing after it.
+    """
+    t = F.trim(_col(text), F.lit(" \t\r\n"))
     return F.coalesce(
-        v.isNotNull()
-        & F.schema_of_variant(v).startswith("OBJECT")
-        & t.startswith("{")
-        & t.endswith("}"),
+        t.startswith("{") & t.endswith("}") & F.try_parse_json(t).isNotNull(),
         F.lit(False),
     )
 

@@ -110,7 +110,7 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_no",
         whole_from_text("field1_text").alias("field1"),
         "group_key",
-        F.col("prix_text").alias("prix"),
+        F.when(F.col("prix_text") != "", F.col("prix_text")).alias("prix"),
     )
 
 

@@ -57,12 +57,13 @@ def format_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_feed_group_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group totals over every delimited file read with its own separator and header.
 
-    Files whose header lacks prix or group_key are left out; see
-    :func:`csv_files_left_out`.
+    Files whose header lacks prix or group_key are left out, and recorded as
+    a Parquet table beside the output (see :func:`csv_files_left_out`).
     """
     cells = csv_cells(load(spark, data_dir, "csv_lines"), load(spark, data_dir, "feed_files"))
     usable = cells.where("has_required").select("group_key", decimal_from_text("prix_text").alias("prix"))
     out = new_folder(spark, "csv-feed-group-total")
+    write_table(csv_files_left_out(spark, data_dir), out + "-left-out", "parquet")
     write_table(total_by(usable), out, "csv", options=_exact_csv())
     return job_output(spark, out, schema="group_key STRING, somme_prix DOUBLE")
 
@@ -76,11 +77,13 @@ def csv_files_left_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_feed_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total prix over every record of every JSON file, each read in its own layout.
 
-    Lines that do not parse are no records; :func:`json_corrupt_lines` keeps them aside.
+    Lines that do not parse are no records; they are kept aside as a Parquet
+    table beside the output (see :func:`json_corrupt_lines`).
     """
     recs = json_records(load(spark, data_dir, "json_docs"), load(spark, data_dir, "feed_files"))
     good = recs.where(F.col("problem").isNull() | (F.col("problem") == "bad_prix"))
     out = new_folder(spark, "json-feed-total")
+    write_table(json_corrupt_lines(spark, data_dir), out + "-corrupt", "parquet")
     write_table(total(good), out, "csv", options=_exact_csv())
     return job_output(spark, out, schema="somme_prix DOUBLE")
 

@@ -10,10 +10,10 @@ are rebuilt and split by Spark itself:
    earlier lines of its file (doubled quotes count twice, so they never flip
    it). A record's number is the count of record starts up to its line.
 2. Both are running counts over a file in line order. Files are cut into
-   chunks of ``chunk_lines`` lines; each chunk is counted on its own, the
-   small table of per-chunk totals is summed in order, and the offsets are
-   joined back. So no task ever holds a whole file, however large one sender's
-   file is, and every line is shuffled once.
+   chunks of ``chunk_lines`` lines and each chunk is counted on its own. For
+   files longer than one chunk, the small table of per-chunk totals is summed
+   in order and the offsets are joined back. So no task ever holds a whole
+   file, however large one sender's file is.
 3. Only records that span several lines (a quoted line break) are grouped to
    be joined again; single-line records go straight through.
 4. Cells are cut with one regular expression per separator and unquoted.
@@ -39,13 +39,12 @@ def _odd_quotes(line: Column) -> Column:
     return ((F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2).cast("int")
 
 
-def assemble_records(lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Join physical lines into records.
+def _counted(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """Lines with their chunk and running counts within it.
 
-    ``lines`` has ``file_name``, ``line_no`` and ``line``; line 1 of each file
-    is its header and yields no record. Returns ``file_name``, ``record_no``
-    (1-based among the file's records) and ``text`` (the record's lines joined
-    by ``\\n``).
+    ``_par`` is the quote parity before the line within its chunk; ``_c0`` and
+    ``_c1`` count the record starts up to the line if the chunk begins
+    outside or inside quotes.
     """
     lines = lines.select(
         "file_name",
@@ -65,17 +64,29 @@ def assemble_records(lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -> Dat
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     lines = lines.withColumn("_par", (F.sum("_odd").over(upto) - F.col("_odd")) % 2)
-    start_if_even = F.when(F.col("_cand") & (F.col("_par") == 0), 1).otherwise(0)
-    start_if_odd = F.when(F.col("_cand") & (F.col("_par") == 1), 1).otherwise(0)
-    lines = lines.withColumns(
-        {"_c0": F.sum(start_if_even).over(upto), "_c1": F.sum(start_if_odd).over(upto)}
+    return lines.withColumns(
+        {"_c0": F.sum(_starts_if(0)).over(upto), "_c1": F.sum(_starts_if(1)).over(upto)}
     )
 
-    # One row per chunk: its quote parity and record starts under either entry parity.
-    chunks = lines.groupBy("file_name", "_chunk").agg(
+
+def _starts_if(entry_parity: int) -> Column:
+    return F.when(F.col("_cand") & (F.col("_par") == entry_parity), 1).otherwise(0)
+
+
+def _chunk_offsets(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """Per chunk after a file's first: quote parity at its start and records before it.
+
+    Only files longer than one chunk need offsets. A narrow pass (file name
+    and line number, never the text) finds them, and only their lines are
+    counted per chunk; the result has one row per chunk.
+    """
+    last_line = lines.groupBy("file_name").agg(F.max("line_no").alias("_last"))
+    long_files = last_line.where(F.col("_last") > chunk_lines).select("file_name")
+    counted = _counted(lines.join(long_files, "file_name", "left_semi"), chunk_lines)
+    chunks = counted.groupBy("file_name", "_chunk").agg(
         (F.sum("_odd") % 2).alias("_codd"),
-        F.sum(start_if_even).alias("_n0"),
-        F.sum(start_if_odd).alias("_n1"),
+        F.sum(_starts_if(0)).alias("_n0"),
+        F.sum(_starts_if(1)).alias("_n1"),
     )
     before = (
         Window.partitionBy("file_name")
@@ -83,7 +94,7 @@ def assemble_records(lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -> Dat
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     chunks = chunks.withColumn("_pin", F.coalesce(F.sum("_codd").over(before) % 2, F.lit(0)))
-    chunks = chunks.withColumn(
+    return chunks.withColumn(
         "_before",
         F.coalesce(
             F.sum(F.when(F.col("_pin") == 0, F.col("_n0")).otherwise(F.col("_n1"))).over(before),
@@ -91,7 +102,19 @@ def assemble_records(lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -> Dat
         ),
     ).select("file_name", "_chunk", "_pin", "_before")
 
-    placed = lines.join(chunks, ["file_name", "_chunk"])
+
+def assemble_records(lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Join physical lines into records.
+
+    ``lines`` has ``file_name``, ``line_no`` and ``line``; line 1 of each file
+    is its header and yields no record. Returns ``file_name``, ``record_no``
+    (1-based among the file's records) and ``text`` (the record's lines joined
+    by ``\\n``).
+    """
+    offsets = _chunk_offsets(lines, chunk_lines)
+    placed = _counted(lines, chunk_lines).join(offsets, ["file_name", "_chunk"], "left").withColumns(
+        {"_pin": F.coalesce("_pin", F.lit(0)), "_before": F.coalesce("_before", F.lit(0))}
+    )
     inside = (F.col("_par") + F.col("_pin")) % 2 == 1
     starts = F.col("_cand") & ~inside
     placed = placed.select(
@@ -166,7 +189,9 @@ def split_cells(text: Column, sep: Column) -> Column:
             .otherwise(cell)
         )
 
-    return F.transform(raw, unquote)
+    # Records without any quote are cut by a plain split, the common case.
+    plain = F.transform(F.split(text, q_sep, -1), lambda c: F.when(c != "", c))
+    return F.when(F.instr(text, '"') == 0, plain).otherwise(F.transform(raw, unquote))
 
 
 def read_delimited_lines(
@@ -175,23 +200,34 @@ def read_delimited_lines(
     *,
     default_sep: str = ",",
     chunk_lines: int = CHUNK_LINES,
+    locate: tuple[str, ...] = (),
 ) -> DataFrame:
     """Records of delimited files given as a line table, with their headers.
 
     ``separators`` maps ``file_name`` to ``sep``; a missing or NULL separator
     means ``default_sep``. Returns ``file_name``, ``record_no``, ``cells``
-    (ARRAY<STRING>), ``names`` (the header's column names as written) and
-    ``sep``. The per-file tables are small and joined by file name; Spark's
-    adaptive execution broadcasts them when their measured size allows.
+    (ARRAY<STRING>), ``names`` (the header's column names as written),
+    ``sep``, and for each name in ``locate`` a column ``<name>_index``: the
+    1-based position of that column in the file's header ignoring case, 0
+    when absent. Header positions are found once per file, not per record.
+    The per-file table is small and joined by file name; Spark's adaptive
+    execution broadcasts it when its measured size allows.
     """
     headers = header_split(lines, separators, default_sep=default_sep)
+    headers = headers.select(
+        "file_name",
+        "sep",
+        F.transform("names", lambda x: F.coalesce(x, F.lit(""))).alias("names"),
+        *[column_index(F.col("names"), name).alias(f"{name}_index") for name in locate],
+    )
     records = assemble_records(lines, chunk_lines=chunk_lines)
     return records.join(headers, "file_name").select(
         "file_name",
         "record_no",
         split_cells(F.col("text"), F.col("sep")).alias("cells"),
-        F.transform("names", lambda x: F.coalesce(x, F.lit(""))).alias("names"),
+        "names",
         "sep",
+        *[f"{name}_index" for name in locate],
     )
 
 
@@ -200,10 +236,9 @@ def column_index(names: Column, name: str) -> Column:
     return F.array_position(F.transform(names, lambda x: F.lower(x)), name.lower())
 
 
-def cell(cells: Column, names: Column, name: str) -> Column:
-    """The record's cell under the header column ``name``; NULL if absent or missing."""
-    idx = column_index(names, name)
-    return F.when(idx > 0, F.try_element_at(cells, idx.cast("int")))
+def cell_at(cells: Column, index: Column) -> Column:
+    """The record's cell at a 1-based header position; NULL if the position is 0 or past the end."""
+    return F.when(index > 0, F.try_element_at(cells, index.cast("int")))
 
 
 def header_split(lines: DataFrame, separators: DataFrame | None = None, *, default_sep: str = ",") -> DataFrame:

@@ -35,11 +35,17 @@ def with_layout(docs: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     ).drop("json_layout")
 
 
+def _parse(text: Column) -> dict[str, Column]:
+    t = F.trim(text, F.lit(" \t\r\n"))
+    looks_whole = t.startswith("{") & t.endswith("}")
+    return {"_v": F.when(looks_whole, F.try_parse_json(t))}
+
+
 def line_records(docs: DataFrame) -> DataFrame:
     """Records of JSON Lines files: one per non-blank physical line.
 
     Returns ``file_name``, ``record_no`` (the physical line number), ``text``
-    and ``parsed`` (true for a complete JSON object).
+    and ``_v``, the line parsed as VARIANT when it is a complete JSON object.
     """
     lines = docs.select("file_name", F.posexplode(F.split("body", "\n")).alias("pos", "line"))
     lines = lines.select(
@@ -47,48 +53,42 @@ def line_records(docs: DataFrame) -> DataFrame:
         (F.col("pos") + 1).cast("bigint").alias("record_no"),
         F.regexp_replace("line", r"\r\z", "").alias("text"),
     ).where(F.trim(F.col("text"), F.lit(" \t\r\n")) != "")
-    return lines.withColumn("parsed", is_complete_object(F.col("text")))
+    return lines.withColumns(_parse(F.col("text")))
 
 
 def document_records(docs: DataFrame) -> DataFrame:
     """Records of JSON documents: the elements of a top-level array, or a lone object.
 
     A document that is neither yields one unparsed record holding its text.
+    The document is cut into its elements as text first, so only single
+    records are parsed into VARIANT values.
     """
     body = F.trim(F.col("body"), F.lit(" \t\r\n"))
     elements = F.when(body.startswith("["), F.from_json(body, "array<string>"))
-    lone = F.when(body.startswith("{") & is_complete_object(body), F.array(body))
-    unreadable = F.array(F.col("body"))
-    docs = docs.select(
-        "file_name",
-        F.coalesce(elements, lone).alias("_items"),
-        unreadable.alias("_whole"),
-    )
+    lone = F.when(is_complete_object(body), F.array(body))
+    docs = docs.select("file_name", F.coalesce(elements, lone).alias("_items"), "body")
     items = docs.select(
         "file_name",
-        F.posexplode(F.coalesce("_items", "_whole")).alias("pos", "text"),
+        F.posexplode(F.coalesce("_items", F.array("body"))).alias("pos", "text"),
         F.col("_items").isNotNull().alias("_ok"),
     )
-    return items.select(
-        "file_name",
-        (F.col("pos") + 1).cast("bigint").alias("record_no"),
-        "text",
-        (F.col("_ok") & is_complete_object(F.col("text"))).alias("parsed"),
-    )
+    items = items.select("file_name", (F.col("pos") + 1).cast("bigint").alias("record_no"), "text", "_ok")
+    return items.withColumns(_parse(F.col("text"))).withColumn(
+        "_v", F.when(F.col("_ok"), F.col("_v"))
+    ).drop("_ok")
 
 
 def _kind(v: Column, key: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{key}", "variant"))
 
 
-def record_fields(text: Column, parsed: Column) -> dict[str, Column]:
-    """Typed fields of one record's JSON text.
+def record_fields(v: Column) -> dict[str, Column]:
+    """Typed fields of one parsed record (VARIANT, NULL when it did not parse).
 
     ``field1``: a whole JSON number, else NULL. ``group_key``: a JSON string,
     else NULL. ``prix``: a JSON number, else NULL. ``meta``: the nested object.
     ``bad_prix``: prix is present, not null and not a number.
     """
-    v = F.when(parsed, F.try_parse_json(text))
     k_f1, k_gk, k_px = _kind(v, "field1"), _kind(v, "group_key"), _kind(v, "prix")
     f1_d = F.try_variant_get(v, "$.field1", "double")
     return {
@@ -117,11 +117,11 @@ def read_json_docs(docs: DataFrame, layouts: DataFrame | None = None) -> DataFra
         "layout", F.lit("document")
     )
     records = lines.unionByName(documents)
-    fields = record_fields(F.col("text"), F.col("parsed"))
+    fields = record_fields(F.col("_v"))
     return records.select(
         "file_name",
         "layout",
         "record_no",
         *[c.alias(name) for name, c in fields.items()],
-        F.when(~F.col("parsed"), F.col("text")).alias("corrupt_record"),
+        F.when(F.col("_v").isNull(), F.col("text")).alias("corrupt_record"),
     )
