@@ -20,12 +20,17 @@ from feedframe.operators.dedup import keep_one_per
 from feedframe.sinks.writers import write_table
 
 
-def load_days(rows: DataFrame, table: str, days: Sequence[dt.date]) -> None:
-    """Add or replace ``days`` in ``table``; other days stay as they are."""
-    if not days:
+def load_days(rows: DataFrame, table: str, days: Sequence[dt.date] | None) -> None:
+    """Add or replace ``days`` in ``table``; other days stay as they are.
+
+    ``None`` loads every row, whatever its day (rows outside a day folder go
+    to the NULL partition).
+    """
+    if days is not None and not days:
         return
     day = day_folder_col("file_name")
-    batch = keep_one_per(rows.where(day.isin(list(days)))).withColumn("load_day", day)
+    chosen = rows if days is None else rows.where(day.isin(list(days)))
+    batch = keep_one_per(chosen).withColumn("load_day", day)
     write_table(
         batch,
         table,
@@ -42,18 +47,14 @@ def delivery_days(rows: DataFrame) -> list[dt.date]:
     return sorted(r.d for r in days.collect())
 
 
-def backfill(
-    spark: SparkSession, rows: DataFrame, table: str, *, days_per_job: int = 31, resume_from: int = 0
-) -> None:
-    """Load all delivery days in date order, ``days_per_job`` consecutive days per Spark job.
+def backfill(spark: SparkSession, rows: DataFrame, table: str, days: Sequence[dt.date] | None = None) -> None:
+    """Load ``days`` (default: every row of every day) in one Spark job.
 
-    ``resume_from`` skips the first batches, as a restart after a stop does;
-    rerunning a batch that was already loaded is harmless.
+    Each day is its own partition and replaces only its own earlier rows, so
+    loading many days at once gives the same table as loading them one at a
+    time, with one scan of the source instead of one per day.
     """
-    days = delivery_days(rows)
-    batches = [days[i : i + days_per_job] for i in range(0, len(days), days_per_job)]
-    for batch in batches[resume_from:]:
-        load_days(rows, table, batch)
+    load_days(rows, table, days)
 
 
 def read_loaded(spark: SparkSession, table: str) -> DataFrame:

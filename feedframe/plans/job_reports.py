@@ -117,19 +117,14 @@ def custom_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill every delivery day into one table, rerunning the last batch as after a stop."""
+    """Load every delivery day into one table, then reload the last day as a restart would."""
     rows = load(spark, data_dir, "price_rows")
     table = new_folder(spark, "daily-load")
     backfill(spark, rows, table)
-    backfill(spark, rows, table, resume_from=max(0, _batches(rows) - 1))
+    backfill(spark, rows, table, delivery_days(rows)[-1:])
     return read_loaded(spark, table)
 
 
-def _batches(rows: DataFrame, days_per_job: int = 31) -> int:
-    n = len(delivery_days(rows))
-    return (n + days_per_job - 1) // days_per_job
-
-
 def _exact_csv() -> dict[str, str]:
     return dict(CSV_EXACT_OPTIONS)
 

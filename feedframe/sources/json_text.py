@@ -116,7 +116,9 @@ def read_json_docs(docs: DataFrame, layouts: DataFrame | None = None) -> DataFra
     documents = document_records(docs.where(F.col("layout") == "document")).withColumn(
         "layout", F.lit("document")
     )
-    records = lines.unionByName(documents)
+    # A file arrives as one row; its records are spread over tasks before the
+    # per-record parsing, so one large file is not parsed by a single task.
+    records = lines.unionByName(documents).repartition("file_name", "record_no")
     fields = record_fields(F.col("_v"))
     return records.select(
         "file_name",

@@ -233,3 +233,21 @@ def test_copy_between_file_systems_leaves_settings(spark, scratch):
     back = read_table(spark, "/data/codes.csv", "csv", base_uri=f"viewfs://{mount}", options={**opts, "multiLine": "true", "inferSchema": "false"})
     assert sorted((r.code, r.note) for r in back.collect()) == [("007", " padded "), ("008", "a\nb")]
     assert spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") == before
+
+
+def test_reloading_a_day_replaces_only_that_day(spark, scratch):
+    from feedframe.plans.daily_load import backfill, load_days, read_loaded
+
+    schema = "file_name string, row_in_file int, prix double"
+    first = spark.createDataFrame(
+        [("incoming/2026-01-01/s/a.parquet", 1, 1.0), ("incoming/2026-01-01/s/a.parquet", 1, 1.0),
+         ("incoming/2026-01-02/s/b.parquet", 1, 2.0), ("elsewhere/c.parquet", 1, 3.0)],
+        schema,
+    )
+    table = f"{scratch}/daily"
+    backfill(spark, first, table)
+    fixed = spark.createDataFrame([("incoming/2026-01-02/s/b.parquet", 1, 20.0)], schema)
+    load_days(fixed, table, [dt.date(2026, 1, 2)])
+    load_days(fixed, table, [dt.date(2026, 1, 2)])
+    got = sorted((str(r.load_day), r.prix) for r in read_loaded(spark, table).collect())
+    assert got == [("2026-01-01", 1.0), ("2026-01-02", 20.0), ("None", 3.0)]
