@@ -1,0 +1,27 @@
+"""Joining large record tables to small per-file tables.
+
+Many steps attach per-file facts (separator, header, chunk offsets) to every
+record of a file. Broadcasting the per-file table keeps the records where they
+are, so a file with a large share of all records is still processed by many
+tasks. A per-file table grows with the number of files, so it is broadcast only
+after a bounded count shows it is small; otherwise the join is left to Spark's
+shuffle join, whose adaptive execution splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest per-file table broadcast to every task (rows; a few tens of MB).
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else ``df`` itself.
+
+    The check counts at most ``max_rows + 1`` rows.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

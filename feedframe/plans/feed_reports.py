@@ -15,12 +15,13 @@ from feedframe.functions.paths import refused_col
 from feedframe.functions.text import decimal_from_text, whole_from_text
 from feedframe.operators.aggregates import total_and_count_by
 from feedframe.plans.feeds import (
+    KIND,
     REQUIRED_COLUMNS,
     all_formats,
     csv_cells,
     csv_records,
     json_records,
-    split_problems,
+    write_with_quarantine,
 )
 from feedframe.plans.tables import load
 from feedframe.plans.workspace import new_folder
@@ -148,31 +149,23 @@ def missing_prix_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _write_split(records: DataFrame, name: str, spark: SparkSession) -> tuple[str, str]:
-    """Write the clean records and the quarantine as two Parquet tables; return their paths."""
-    clean, quarantine = split_problems(records)
-    clean_path = new_folder(spark, f"{name}-clean")
-    quarantine_path = new_folder(spark, f"{name}-quarantine")
-    write_table(clean, clean_path, "parquet")
-    write_table(quarantine, quarantine_path, "parquet")
-    return clean_path, quarantine_path
-
-
-def _read_split(spark: SparkSession, clean_path: str, quarantine_path: str) -> DataFrame:
-    clean = spark.read.parquet(clean_path).withColumn("problem", F.lit(None).cast("string"))
-    return clean.unionByName(spark.read.parquet(quarantine_path))
+def _load_with_quarantine(spark: SparkSession, records: DataFrame, name: str) -> DataFrame:
+    """Write clean records and quarantine in one pass; return all of them as stored."""
+    root = new_folder(spark, name)
+    write_with_quarantine(records, root)
+    return spark.read.parquet(root).drop(KIND)
 
 
 def csv_feed_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delimited file into a clean Parquet table and a quarantine; return both, marked."""
     recs = csv_records(load(spark, data_dir, "csv_lines"), load(spark, data_dir, "feed_files"))
-    return _read_split(spark, *_write_split(recs, "csv-feed", spark))
+    return _load_with_quarantine(spark, recs, "csv-feed")
 
 
 def json_feed_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every JSON file into a clean Parquet table and a quarantine; return both, marked."""
     recs = json_records(load(spark, data_dir, "json_docs"), load(spark, data_dir, "feed_files"))
-    return _read_split(spark, *_write_split(recs, "json-feed", spark))
+    return _load_with_quarantine(spark, recs, "json-feed")
 
 
 # --- JSON files -------------------------------------------------------------

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feedframe.functions.text import bad_number_text, decimal_from_text, whole_from_text
 from feedframe.operators.dedup import keep_one_per
+from feedframe.operators.joins import broadcast_if_small
 from feedframe.sources.delimited import cell_at, read_delimited_lines
 from feedframe.sources.json_text import read_json_docs
 
@@ -39,7 +40,7 @@ def csv_cells(lines: DataFrame, files: DataFrame | None = None, *, comma_only: b
     """
     if comma_only and files is not None:
         comma_files = files.where(F.coalesce(F.col("sep"), F.lit(",")) == ",").select("file_name")
-        lines = lines.join(comma_files, "file_name", "left_semi")
+        lines = lines.join(broadcast_if_small(comma_files), "file_name", "left_semi")
     recs = read_delimited_lines(lines, files, locate=("field1",) + REQUIRED_COLUMNS)
     cells = F.col("cells")
     return recs.select(
@@ -107,6 +108,23 @@ def split_problems(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+# Partition column separating the clean records from the quarantine in one stored table.
+KIND = "kind"
+
+
+def write_with_quarantine(records: DataFrame, root: str) -> tuple[str, str]:
+    """Store clean and quarantined records in one job; return the two table paths.
+
+    The records are parsed once and written partitioned by ``kind``: the
+    clean table is ``<root>/kind=clean`` and the quarantine
+    ``<root>/kind=quarantine``, each readable as a Parquet table of its own.
+    Overwriting makes a rerun after a stop leave each record once.
+    """
+    kind = F.when(F.col("problem").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    records.withColumn(KIND, kind).write.mode("overwrite").partitionBy(KIND).parquet(root)
+    return f"{root}/{KIND}=clean", f"{root}/{KIND}=quarantine"
+
+
 def all_formats(
     lines: DataFrame, docs: DataFrame, price_rows: DataFrame, files: DataFrame | None = None
 ) -> DataFrame:

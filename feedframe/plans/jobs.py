@@ -145,7 +145,8 @@ def copy_dataset(
 
     Rows, columns and format are kept; file names and byte layout are not.
     CSV is copied as text without type inference (``007`` stays ``007``) and
-    without trimming; a quoted empty cell is copied as an empty field. The
+    without trimming; a quoted empty cell is copied as an empty field. JSON
+    is read in its detected layout and written one record per line. The
     source is never written, and a destination above it is refused.
     """
     check_destination(source, destination)
@@ -155,7 +156,7 @@ def copy_dataset(
     read_opts.update(source_options or {})
     write_opts.update(destination_options or {})
     if fmt == "json":
-        df = read_table(spark, source, fmt, json_layout="lines", options=read_opts)
+        df = read_table(spark, source, fmt, json_layout="auto", options=read_opts)
     else:
         df = spark.read.format(fmt).options(**read_opts).load(source)
     return write_table(df, destination, fmt, mode, write_opts)

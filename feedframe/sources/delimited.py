@@ -28,6 +28,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedframe.operators.joins import broadcast_if_small
+
 # Lines per chunk of a file for the running counts: large enough that the
 # per-chunk table stays small, small enough that a chunk fits one task.
 CHUNK_LINES = 1 << 20
@@ -81,7 +83,7 @@ def _chunk_offsets(lines: DataFrame, chunk_lines: int) -> DataFrame:
     counted per chunk; the result has one row per chunk.
     """
     last_line = lines.groupBy("file_name").agg(F.max("line_no").alias("_last"))
-    long_files = last_line.where(F.col("_last") > chunk_lines).select("file_name")
+    long_files = broadcast_if_small(last_line.where(F.col("_last") > chunk_lines).select("file_name"))
     counted = _counted(lines.join(long_files, "file_name", "left_semi"), chunk_lines)
     chunks = counted.groupBy("file_name", "_chunk").agg(
         (F.sum("_odd") % 2).alias("_codd"),
@@ -111,7 +113,9 @@ def assemble_records(lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -> Dat
     (1-based among the file's records) and ``text`` (the record's lines joined
     by ``\\n``).
     """
-    offsets = _chunk_offsets(lines, chunk_lines)
+    # The offsets table is small (one row per chunk of a long file): it is
+    # materialised once, then broadcast when its size allows.
+    offsets = broadcast_if_small(_chunk_offsets(lines, chunk_lines).checkpoint())
     placed = _counted(lines, chunk_lines).join(offsets, ["file_name", "_chunk"], "left").withColumns(
         {"_pin": F.coalesce("_pin", F.lit(0)), "_before": F.coalesce("_before", F.lit(0))}
     )
@@ -210,8 +214,8 @@ def read_delimited_lines(
     ``sep``, and for each name in ``locate`` a column ``<name>_index``: the
     1-based position of that column in the file's header ignoring case, 0
     when absent. Header positions are found once per file, not per record.
-    The per-file table is small and joined by file name; Spark's adaptive
-    execution broadcasts it when its measured size allows.
+    The per-file table is joined by file name, broadcast when a bounded count
+    shows it is small.
     """
     headers = header_split(lines, separators, default_sep=default_sep)
     headers = headers.select(
@@ -220,6 +224,9 @@ def read_delimited_lines(
         F.transform("names", lambda x: F.coalesce(x, F.lit(""))).alias("names"),
         *[column_index(F.col("names"), name).alias(f"{name}_index") for name in locate],
     )
+    # One row per file, materialised once and broadcast when small, so the
+    # cutting of cells runs in the tasks that hold the records.
+    headers = broadcast_if_small(headers.checkpoint())
     records = assemble_records(lines, chunk_lines=chunk_lines)
     return records.join(headers, "file_name").select(
         "file_name",

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedframe.functions.formats import is_complete_object, json_layout_col
+from feedframe.operators.joins import broadcast_if_small
 
 # Nested object some senders add to a record.
 META_TYPE = "struct<canal:string,tags:array<string>>"
@@ -25,7 +26,8 @@ _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 def with_layout(docs: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """Add ``layout``: the declared ``json_layout`` when given, else the detected one."""
     if layouts is not None:
-        docs = docs.join(layouts.select("file_name", "json_layout"), "file_name", "left")
+        declared = broadcast_if_small(layouts.select("file_name", "json_layout"))
+        docs = docs.join(declared, "file_name", "left")
     else:
         docs = docs.withColumn("json_layout", F.lit(None).cast("string"))
     declared = F.lower(F.col("json_layout"))

@@ -51,16 +51,21 @@ def _lines(files: DataFrame) -> DataFrame:
 
 
 def _write_batch(records: DataFrame, batch_id: int, table_dir: str, quarantine_dir: str) -> None:
-    clean, quarantine = split_problems(records)
-    for df, path in ((clean, table_dir), (quarantine, quarantine_dir)):
-        write_table(
-            df.withColumn(BATCH_COLUMN, F.lit(batch_id)),
-            path,
-            "parquet",
-            "overwrite",
-            {"partitionOverwriteMode": "dynamic"},
-            partition_by=(BATCH_COLUMN,),
-        )
+    # Two outputs from one micro-batch: keep its parsed records for both writes.
+    records = records.persist()
+    try:
+        clean, quarantine = split_problems(records)
+        for df, path in ((clean, table_dir), (quarantine, quarantine_dir)):
+            write_table(
+                df.withColumn(BATCH_COLUMN, F.lit(batch_id)),
+                path,
+                "parquet",
+                "overwrite",
+                {"partitionOverwriteMode": "dynamic"},
+                partition_by=(BATCH_COLUMN,),
+            )
+    finally:
+        records.unpersist()
 
 
 def start_csv_ingest(
