@@ -28,6 +28,9 @@ from feedframe.sources.readers import read_table
 # Output format when none is configured.
 DEFAULT_OUTPUT_FORMAT = "csv"
 
+# Destination of the command-line job when none is given.
+DEFAULT_DESTINATION = "./default/output-writer"
+
 # Reading and writing CSV as text, cell for cell, for copies between file systems.
 _CSV_COPY_READ = {"header": "true", "inferSchema": "false", "multiLine": "true", "escape": '"'}
 _CSV_COPY_WRITE = {
@@ -166,7 +169,7 @@ def main(argv: list[str] | None = None) -> None:
     """Command line: ``python -m feedframe.plans.jobs SRC DST [--sep ;] [--transform sum] ...``"""
     p = argparse.ArgumentParser(description="Read a table, apply one transformation, write it.")
     p.add_argument("source")
-    p.add_argument("destination")
+    p.add_argument("destination", nargs="?", default=DEFAULT_DESTINATION)
     p.add_argument("--sep", default=",")
     p.add_argument("--transform", default="")
     p.add_argument("--output-format", default=DEFAULT_OUTPUT_FORMAT)
