@@ -14,7 +14,7 @@ from feedframe.operators.dedup import keep_one_per
 from feedframe.operators.ordering import number_stored_rows, sort_by, sort_with_position
 from feedframe.operators.transforms import apply_transform, named_transform
 
-# The three sample tables of the original job, as rows (field1, group_key, prix).
+# Three small sample price tables, as rows (field1, group_key, prix).
 F1 = [(1, "A", 10), (1, "A", 15), (1, "B", 12), (1, "B", 14), (1, "C", 20), (1, "C", 25)]
 F2 = [(1, "A", 100), (1, "A", 1445), (1, "B", 129), (1, "B", 164), (1, "C", 260), (1, "C", 125)]
 F3 = [(1, "A", 100.5), (2, "B", 150.0), (3, "A", 220.0), (4, "C", 122.5), (5, "B", 124.0)]
