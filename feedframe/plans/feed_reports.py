@@ -32,6 +32,80 @@ from feedframe.sources.json_text import read_json_docs
 # --- choosing readers -------------------------------------------------------
 
 
+# Reference SQL (DuckDB, tables as views under their names) stating what each report returns.
+
+FORMAT_BY_EXTENSION_SQL = r"""
+WITH p AS (
+  SELECT file_name,
+         lower(regexp_extract(regexp_replace(regexp_replace(file_name, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*', ''),
+                                             '/+$', ''), '\.([^.]*)$', 1)) AS ext
+  FROM feed_files
+)
+SELECT file_name, CASE WHEN ext IN ('csv', 'json', 'parquet') THEN ext END AS detected_format FROM p
+"""
+
+FORMAT_BY_DECLARED_NAME_SQL = """
+SELECT file_name,
+       CASE WHEN lower(declared_format) IN ('csv', 'json', 'parquet') THEN lower(declared_format) END AS reader
+FROM feed_files
+"""
+
+JSON_LAYOUT_SQL = r"""
+WITH f AS (SELECT file_name, trim(regexp_extract(body, '^\s*([^\n]*)', 1), ' ' || chr(9) || chr(13) || chr(10)) AS first
+           FROM json_docs)
+SELECT file_name,
+       CASE WHEN starts_with(first, '{') AND ends_with(first, '}') AND json_valid(first)
+            THEN 'lines' ELSE 'document' END AS layout
+FROM f
+"""
+
+HEADER_CHECK_SQL = r"""
+WITH h AS (
+  SELECT l.file_name,
+         string_split(regexp_replace(regexp_replace(l.line, '\r$', ''), '^' || chr(65279), ''),
+                      coalesce(f.sep, ',')) AS header
+  FROM csv_lines l LEFT JOIN feed_files f USING (file_name)
+  WHERE l.line_no = 1
+)
+SELECT file_name, header,
+       list_filter(['group_key', 'prix'], lambda c: NOT list_contains(list_transform(header, lambda n: lower(n)), c))
+         AS missing
+FROM h
+"""
+
+FORMAT_AGREEMENT_SQL = r"""
+WITH content AS (
+  SELECT file_name, min(kind) AS by_content FROM (
+    SELECT DISTINCT file_name, 'csv' AS kind FROM csv_lines
+    UNION ALL SELECT file_name, 'json' FROM json_docs
+    UNION ALL SELECT DISTINCT file_name, 'parquet' FROM price_rows
+  ) GROUP BY file_name
+),
+ext AS (
+  SELECT file_name, declared_format,
+         lower(regexp_extract(regexp_replace(regexp_replace(file_name, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*', ''),
+                                             '/+$', ''), '\.([^.]*)$', 1)) AS e
+  FROM feed_files
+),
+f AS (
+  SELECT file_name,
+         CASE WHEN e IN ('csv', 'json', 'parquet') THEN e END AS by_extension,
+         CASE WHEN lower(declared_format) IN ('csv', 'json', 'parquet') THEN lower(declared_format) END AS by_declared
+  FROM ext
+)
+SELECT f.file_name, by_extension, by_declared, by_content,
+       coalesce(by_extension = by_declared AND by_declared = by_content, false) AS agree
+FROM f LEFT JOIN content USING (file_name)
+"""
+
+DESTINATION_CHECK_SQL = """
+WITH d AS (SELECT file_name, regexp_replace(file_name, '/[^/]*$', '') AS folder FROM feed_files)
+SELECT file_name, file_name AS destination, true AS refused FROM d
+UNION ALL SELECT file_name, folder, true FROM d
+UNION ALL SELECT file_name, folder || 'x', false FROM d
+"""
+
+
 def scan_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reader each delivered file's extension selects; NULL where it is refused."""
     files = load(spark, data_dir, "feed_files")

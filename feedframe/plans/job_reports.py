@@ -22,6 +22,32 @@ from feedframe.plans.workspace import new_folder
 from feedframe.sinks.writers import CSV_EXACT_OPTIONS, write_table
 
 
+# Reference SQL (DuckDB, tables as views under their names) stating what each job writes.
+
+PRICE_TOTAL_SQL = "SELECT SUM(prix) AS somme_prix FROM price_rows"
+
+PRICE_MEAN_BY_GROUP_SQL = "SELECT group_key, AVG(prix) AS moyenne_prix FROM price_rows GROUP BY group_key"
+
+# JSON Lines keep timestamps to the millisecond.
+QUOTES_AS_JSON_LINES_SQL = """
+SELECT detail_id, field1, group_key, prix, date_trunc('millisecond', quoted_at) AS quoted_at, valid_on, is_promo,
+       tags, attrs, note
+FROM price_details
+"""
+
+DEDUPLICATED_ROWS_SQL = """
+SELECT field1, group_key, prix, file_name, row_in_file, priced_at
+FROM (SELECT DISTINCT ON (file_name, row_in_file) * FROM price_rows)
+"""
+
+DAILY_LOAD_SQL = """
+SELECT field1, group_key, prix, file_name, row_in_file, priced_at,
+       TRY_CAST(NULLIF(regexp_extract(file_name, '(?:^|/)incoming/([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)', 1), '')
+                AS DATE) AS load_day
+FROM (SELECT DISTINCT ON (file_name, row_in_file) * FROM price_rows)
+"""
+
+
 def price_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``sum`` job over the Parquet price rows, CSV output read back."""
     out = run_job(spark, table_path(data_dir, "price_rows"), new_folder(spark, "price-total"), transform="sum")

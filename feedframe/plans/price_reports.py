@@ -27,6 +27,64 @@ from feedframe.plans.workspace import new_folder
 from feedframe.sinks.writers import write_table
 
 
+# Reference SQL (DuckDB, tables as views under their names) stating what each report returns.
+
+QUOTE_TOTAL_SQL = "SELECT CAST(SUM(prix) AS DECIMAL(22,2)) AS somme_prix FROM price_details"
+
+QUOTE_TOTAL_BY_GROUP_SQL = """
+SELECT group_key, CAST(SUM(prix) AS DECIMAL(22,2)) AS somme_prix
+FROM price_details GROUP BY group_key
+"""
+
+# The mean in millionths, rounded half away from zero, from exact sums of cents.
+QUOTE_MEAN_BY_GROUP_SQL = """
+WITH g AS (
+  SELECT group_key, SUM(CAST(prix * 100 AS HUGEINT)) AS cents, COUNT(prix) AS n
+  FROM price_details GROUP BY group_key
+)
+SELECT group_key,
+       CASE WHEN n > 0 THEN CAST(CAST(sign(cents) * ((abs(cents) * 20000 + n) // (2 * n)) AS DECIMAL(38,0))
+                                 * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(16,6)) END AS moyenne_prix
+FROM g
+"""
+
+PRICE_TOTAL_AND_MEAN_BY_GROUP_SQL = """
+SELECT group_key, SUM(prix) AS somme_prix, AVG(prix) AS moyenne_prix FROM price_rows GROUP BY group_key
+"""
+
+PRICE_TOTAL_BY_GROUP_SQL = "SELECT group_key, SUM(prix) AS somme_prix FROM price_rows GROUP BY group_key"
+
+QUOTES_UNCHANGED_SQL = """
+SELECT detail_id, field1, group_key, prix, quoted_at, valid_on, is_promo, tags, attrs, note FROM price_details
+"""
+
+QUOTES_BY_PRICE_SQL = """
+SELECT detail_id, field1, group_key, prix, quoted_at, valid_on, is_promo, tags, attrs, note,
+       CAST(ROW_NUMBER() OVER (ORDER BY prix ASC NULLS FIRST, detail_id) AS BIGINT) AS position
+FROM price_details
+"""
+
+DEDUPLICATED_TOTALS_BY_GROUP_SQL = """
+SELECT group_key, SUM(prix) AS somme_prix, CAST(COUNT(*) AS BIGINT) AS n_rows
+FROM (SELECT DISTINCT ON (file_name, row_in_file) * FROM price_rows)
+GROUP BY group_key
+"""
+
+DEDUPLICATED_TOTALS_BY_FILE_SQL = """
+SELECT file_name, group_key, SUM(prix) AS somme_prix
+FROM (SELECT DISTINCT ON (file_name, row_in_file) * FROM price_rows)
+GROUP BY file_name, group_key
+"""
+
+DEDUPLICATED_TOTALS_BY_DAY_SQL = """
+SELECT TRY_CAST(NULLIF(regexp_extract(file_name, '(?:^|/)incoming/([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)', 1), '')
+                AS DATE) AS arrival_day,
+       group_key, SUM(prix) AS somme_prix
+FROM (SELECT DISTINCT ON (file_name, row_in_file) * FROM price_rows)
+GROUP BY ALL
+"""
+
+
 def sum_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact total of the quotes' DECIMAL prices, as one row."""
     return total(load(spark, data_dir, "price_details"))
