@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from feedframe.operators.aggregates import VALUE
 
@@ -27,10 +28,21 @@ _ROW_BITS = 33
 def sort_by(df: DataFrame, value: str = VALUE, tie_break: Sequence[str] = ()) -> DataFrame:
     """All rows ordered by ``value`` ascending: NULL first, NaN last, after +infinity.
 
-    Text sorts as text (``10`` before ``9``). Ties keep no particular order
-    unless ``tie_break`` columns are named.
+    Text sorts as text (``10`` before ``9``). Ties come in no particular order
+    unless ``tie_break`` columns are named. Without them, a hash of the whole
+    row orders ties, so that a value shared by a large share of the rows (many
+    NULL prices, say) is spread over several range partitions instead of
+    landing in one task.
     """
-    return df.orderBy(F.col(value).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tie_break])
+    keys = [F.col(value).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tie_break]]
+    if not tie_break:
+        keys.append(_row_hash(df))
+    return df.orderBy(*keys)
+
+
+def _row_hash(df: DataFrame):
+    hashable = [F.col(f"`{f.name}`") for f in df.schema.fields if not isinstance(f.dataType, MapType)]
+    return F.xxhash64(*hashable) if hashable else F.lit(0)
 
 
 def number_partitions(df: DataFrame, out: str = "position") -> DataFrame:

@@ -144,3 +144,15 @@ def test_keep_one_per_record(spark):
     rows = [("f", 1, 1.0), ("f", 1, 1.0), ("f", 2, 2.0), ("g", 1, 3.0)]
     df = spark.createDataFrame(rows, "file_name string, row_in_file int, prix double")
     assert keep_one_per(df).count() == 3
+
+
+def test_a_hot_sort_value_is_spread_over_partitions(spark):
+    df = spark.range(0, 30000).select(
+        "id", F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.col("id") % 1000).alias("prix")
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = [r[1] for r in sort_by(df).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert max(sizes) < 10000 / 2
