@@ -167,3 +167,20 @@ def test_csv_problems_are_marked_not_dropped(spark, odd):
     assert recs.count() == feed_reports.scan_csv_delimited(spark, odd).count()
     problems = {r.problem for r in recs.select("problem").distinct().collect()}
     assert problems <= {None, "missing_column", "cell_count", "bad_prix"}
+
+
+def test_csv_problems_against_python(spark, odd):
+    files = _python_csv_files(spark, odd, comma_only=False)
+    want = {}
+    for name, (header, rows) in files.items():
+        for no, cells in enumerate(rows, start=1):
+            if "group_key" not in header or "prix" not in header:
+                problem = "missing_column"
+            elif len(cells) != len(header):
+                problem = "cell_count"
+            else:
+                cell = cells[header.index("prix")]
+                problem = "bad_prix" if cell.strip(" \t\r\n\f\v") and _number(cell) is None else None
+            want[(name, no)] = problem
+    got = {(r.file_name, r.record_no): r.problem for r in feed_reports.csv_feed_to_parquet(spark, odd).collect()}
+    assert got == want
