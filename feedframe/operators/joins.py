@@ -6,6 +6,13 @@ are, so a file with a large share of all records is still processed by many
 tasks. A per-file table grows with the number of files, so it is broadcast only
 after a bounded count shows it is small; otherwise the join is left to Spark's
 shuffle join, whose adaptive execution splits skewed partitions.
+
+Semi joins and left outer joins need no such check: Spark can only build them
+on the right-hand (per-file) side, and its adaptive execution broadcasts that
+side only when its measured size is under the broadcast threshold. The check
+matters for inner joins, where a small record side at run time could be
+broadcast instead and leave all per-record work to the few tasks that read the
+per-file table.
 """
 
 from __future__ import annotations

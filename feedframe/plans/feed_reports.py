@@ -212,7 +212,7 @@ def dirty_measure_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def _comma_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
     comma = files.where(F.coalesce(F.col("sep"), F.lit(",")) == ",").select("file_name", "sep")
     heads = header_split(lines.join(comma.select("file_name"), "file_name", "left_semi"), comma)
-    return heads.select("file_name", (column_index(F.col("names"), "prix") > 0).alias("has_prix"))
+    return heads.select("file_name", (column_index("names", "prix") > 0).alias("has_prix"))
 
 
 def missing_prix_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from feedframe.functions.text import bad_number_text, decimal_from_text, whole_from_text
 from feedframe.operators.dedup import keep_one_per
-from feedframe.operators.joins import broadcast_if_small
 from feedframe.sources.delimited import cell_at, read_delimited_lines
 from feedframe.sources.json_text import read_json_docs
 
@@ -40,16 +39,15 @@ def csv_cells(lines: DataFrame, files: DataFrame | None = None, *, comma_only: b
     """
     if comma_only and files is not None:
         comma_files = files.where(F.coalesce(F.col("sep"), F.lit(",")) == ",").select("file_name")
-        lines = lines.join(broadcast_if_small(comma_files), "file_name", "left_semi")
+        lines = lines.join(comma_files, "file_name", "left_semi")
     recs = read_delimited_lines(lines, files, locate=("field1",) + REQUIRED_COLUMNS)
-    cells = F.col("cells")
     return recs.select(
         "file_name",
         "record_no",
-        cell_at(cells, F.col("field1_index")).alias("field1_text"),
-        cell_at(cells, F.col("group_key_index")).alias("group_key"),
-        cell_at(cells, F.col("prix_index")).alias("prix_text"),
-        F.size(cells).alias("n_cells"),
+        cell_at("cells", "field1_index").alias("field1_text"),
+        cell_at("cells", "group_key_index").alias("group_key"),
+        cell_at("cells", "prix_index").alias("prix_text"),
+        F.size("cells").alias("n_cells"),
         F.size("names").alias("n_names"),
         ((F.col("group_key_index") > 0) & (F.col("prix_index") > 0)).alias("has_required"),
     )

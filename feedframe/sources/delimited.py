@@ -25,7 +25,7 @@ cell is the empty string.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedframe.operators.joins import broadcast_if_small
@@ -34,45 +34,40 @@ from feedframe.operators.joins import broadcast_if_small
 # per-chunk table stays small, small enough that a chunk fits one task.
 CHUNK_LINES = 1 << 20
 
-_BOM = "\ufeff"  # byte-order mark that may open a header
+# Running sums within a chunk of a file, in line order, up to the current line.
+_WITHIN_CHUNK = "PARTITION BY file_name, _chunk ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
+# Running sums over the chunks of a file, before the current chunk.
+_EARLIER_CHUNKS = "PARTITION BY file_name ORDER BY _chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-def _odd_quotes(line: Column) -> Column:
-    return ((F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2).cast("int")
+# A line that starts a record if its chunk begins outside (0) or inside (1) quotes.
+_STARTS_IF = "CASE WHEN _cand AND _par = {} THEN 1 ELSE 0 END"
 
 
 def _counted(lines: DataFrame, chunk_lines: int) -> DataFrame:
     """Lines with their chunk and running counts within it.
 
-    ``_par`` is the quote parity before the line within its chunk; ``_c0`` and
-    ``_c1`` count the record starts up to the line if the chunk begins
-    outside or inside quotes.
+    ``_odd`` is 1 when the line holds an odd number of quotes, ``_par`` the
+    quote parity before the line within its chunk, and ``_c0`` / ``_c1`` count
+    the record starts up to the line if the chunk begins outside or inside
+    quotes. Blank lines and line 1 (the header) start no record.
     """
-    lines = lines.select(
+    lines = lines.selectExpr(
         "file_name",
         "line_no",
-        F.regexp_replace("line", r"\r\z", "").alias("line"),
+        r"regexp_replace(line, r'\r\z', '') AS line",
+    ).selectExpr(
+        "*",
+        """CAST((length(line) - length(replace(line, '"', ''))) % 2 AS INT) AS _odd""",
+        f"floor((line_no - 1) / {int(chunk_lines)}) AS _chunk",
+        "line_no > 1 AND line != '' AS _cand",
     )
-    lines = lines.withColumns(
-        {
-            "_odd": _odd_quotes(F.col("line")),
-            "_chunk": F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)),
-            "_cand": (F.col("line_no") > 1) & (F.col("line") != ""),
-        }
+    lines = lines.selectExpr("*", f"(sum(_odd) OVER ({_WITHIN_CHUNK}) - _odd) % 2 AS _par")
+    return lines.selectExpr(
+        "*",
+        f"sum({_STARTS_IF.format(0)}) OVER ({_WITHIN_CHUNK}) AS _c0",
+        f"sum({_STARTS_IF.format(1)}) OVER ({_WITHIN_CHUNK}) AS _c1",
     )
-    upto = (
-        Window.partitionBy("file_name", "_chunk")
-        .orderBy("line_no")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    lines = lines.withColumn("_par", (F.sum("_odd").over(upto) - F.col("_odd")) % 2)
-    return lines.withColumns(
-        {"_c0": F.sum(_starts_if(0)).over(upto), "_c1": F.sum(_starts_if(1)).over(upto)}
-    )
-
-
-def _starts_if(entry_parity: int) -> Column:
-    return F.when(F.col("_cand") & (F.col("_par") == entry_parity), 1).otherwise(0)
 
 
 def _chunk_offsets(lines: DataFrame, chunk_lines: int) -> DataFrame:
@@ -83,26 +78,22 @@ def _chunk_offsets(lines: DataFrame, chunk_lines: int) -> DataFrame:
     counted per chunk; the result has one row per chunk.
     """
     last_line = lines.groupBy("file_name").agg(F.max("line_no").alias("_last"))
-    long_files = broadcast_if_small(last_line.where(F.col("_last") > chunk_lines).select("file_name"))
+    long_files = last_line.where(f"_last > {int(chunk_lines)}").select("file_name")
     counted = _counted(lines.join(long_files, "file_name", "left_semi"), chunk_lines)
     chunks = counted.groupBy("file_name", "_chunk").agg(
-        (F.sum("_odd") % 2).alias("_codd"),
-        F.sum(_starts_if(0)).alias("_n0"),
-        F.sum(_starts_if(1)).alias("_n1"),
+        F.expr("sum(_odd) % 2").alias("_codd"),
+        F.expr(f"sum({_STARTS_IF.format(0)})").alias("_n0"),
+        F.expr(f"sum({_STARTS_IF.format(1)})").alias("_n1"),
     )
-    before = (
-        Window.partitionBy("file_name")
-        .orderBy("_chunk")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.selectExpr(
+        "file_name", "_chunk", "_n0", "_n1", f"coalesce(sum(_codd) OVER ({_EARLIER_CHUNKS}) % 2, 0) AS _pin"
+    )
+    return chunks.selectExpr(
+        "file_name",
+        "_chunk",
+        "_pin",
+        f"coalesce(sum(CASE WHEN _pin = 0 THEN _n0 ELSE _n1 END) OVER ({_EARLIER_CHUNKS}), 0) AS _before",
     )
-    chunks = chunks.withColumn("_pin", F.coalesce(F.sum("_codd").over(before) % 2, F.lit(0)))
-    return chunks.withColumn(
-        "_before",
-        F.coalesce(
-            F.sum(F.when(F.col("_pin") == 0, F.col("_n0")).otherwise(F.col("_n1"))).over(before),
-            F.lit(0),
-        ),
-    ).select("file_name", "_chunk", "_pin", "_before")
 
 
 def assemble_records(lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -> DataFrame:
@@ -113,37 +104,30 @@ def assemble_records(lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -> Dat
     (1-based among the file's records) and ``text`` (the record's lines joined
     by ``\\n``).
     """
-    # The offsets table is small (one row per chunk of a long file): it is
-    # materialised once, then broadcast when its size allows.
-    offsets = broadcast_if_small(_chunk_offsets(lines, chunk_lines).checkpoint())
-    placed = _counted(lines, chunk_lines).join(offsets, ["file_name", "_chunk"], "left").withColumns(
-        {"_pin": F.coalesce("_pin", F.lit(0)), "_before": F.coalesce("_before", F.lit(0))}
-    )
-    inside = (F.col("_par") + F.col("_pin")) % 2 == 1
-    starts = F.col("_cand") & ~inside
-    placed = placed.select(
+    # A left join can only build on the small offsets side: Spark broadcasts it
+    # when its measured size allows, and otherwise joins on (file, chunk), the
+    # partitioning the lines already have from their running counts.
+    offsets = _chunk_offsets(lines, chunk_lines)
+    placed = _counted(lines, chunk_lines).join(offsets, ["file_name", "_chunk"], "left")
+    placed = placed.selectExpr(
         "file_name",
         "line_no",
         "line",
         "_odd",
-        starts.alias("_start"),
-        inside.alias("_inside"),
-        (
-            F.col("_before") + F.when(F.col("_pin") == 0, F.col("_c0")).otherwise(F.col("_c1"))
-        ).alias("record_no"),
-    ).where((F.col("line_no") > 1) & (F.col("_start") | F.col("_inside")) & (F.col("record_no") > 0))
-
-    single = placed.where(F.col("_start") & (F.col("_odd") == 0)).select(
-        "file_name", F.col("record_no").cast("bigint").alias("record_no"), F.col("line").alias("text")
-    )
+        "_cand",
+        "(_par + coalesce(_pin, 0)) % 2 = 1 AS _inside",
+        "CAST(coalesce(_before, 0) + CASE WHEN coalesce(_pin, 0) = 0 THEN _c0 ELSE _c1 END AS BIGINT) AS record_no",
+    ).selectExpr("*", "_cand AND NOT _inside AS _start")
+    placed = placed.where("line_no > 1 AND (_start OR _inside) AND record_no > 0")
+
+    single = placed.where("_start AND _odd = 0").selectExpr("file_name", "record_no", "line AS text")
     multi = (
-        placed.where(~(F.col("_start") & (F.col("_odd") == 0)))
+        placed.where("NOT (_start AND _odd = 0)")
         .groupBy("file_name", "record_no")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
-        .select(
-            "file_name",
-            F.col("record_no").cast("bigint").alias("record_no"),
-            F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("text"),
+        .agg(
+            F.expr(
+                "array_join(transform(sort_array(collect_list(struct(line_no, line))), p -> p.line), char(10))"
+            ).alias("text")
         )
     )
     return single.unionByName(multi)
@@ -151,51 +135,43 @@ def assemble_records(lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -> Dat
 
 def header_lines(lines: DataFrame) -> DataFrame:
     """Line 1 of each file, without a leading byte-order mark or trailing carriage return."""
-    return lines.where(F.col("line_no") == 1).select(
+    return lines.where("line_no = 1").selectExpr(
         "file_name",
-        F.regexp_replace(F.regexp_replace("line", r"\r\z", ""), "^" + _BOM, "").alias("header_text"),
+        r"regexp_replace(regexp_replace(line, r'\r\z', ''), r'^\x{FEFF}', '') AS header_text",
     )
 
 
-def split_cells(text: Column, sep: Column) -> Column:
+# One cell: a closed quoted field, a quoted field left open to the end, or plain text.
+_CELL_PATTERN = (
+    r"""concat(r'\G\Q', {sep}, r'\E(?:"(?:[^"]++|"")*+"(?=\Q', {sep}, r'\E|\z)|"(?:[^"]++|"")*+\z|[^\Q', """
+    r"""{sep}, r'\E]*+)')"""
+)
+
+_SPLIT_CELLS = r"""
+CASE WHEN instr({text}, '"') = 0
+     THEN transform(split({text}, concat(r'\Q', {sep}, r'\E'), -1), c -> nullif(c, ''))
+     ELSE transform(
+            transform(regexp_extract_all(concat({sep}, {text}), {pattern}, 0), m -> substr(m, length({sep}) + 1)),
+            c -> CASE WHEN c RLIKE r'^"(?:[^"]++|"")*+"\z' THEN replace(substr(c, 2, length(c) - 2), '""', '"')
+                      WHEN c RLIKE r'^"(?:[^"]++|"")*+\z' THEN replace(substr(c, 2), '""', '"')
+                      WHEN c = '' THEN NULL
+                      ELSE c END)
+END
+"""
+
+
+def split_cells(text: str, sep: str) -> Column:
     """Cut one record into its cells (ARRAY<STRING>) at a one-character separator.
 
-    Quoted cells may hold the separator, doubled quotes and line breaks; they
-    are unquoted. A quote left open runs to the end of the record. An empty
-    unquoted cell is NULL. Every pattern part is possessive, so long cells
-    never make the regular expression backtrack.
+    ``text`` and ``sep`` name the record and separator columns. Quoted cells
+    may hold the separator, doubled quotes and line breaks; they are unquoted.
+    A quote left open runs to the end of the record. An empty unquoted cell is
+    NULL. Records without any quote are cut by a plain split, the common case;
+    the others by one regular expression whose parts are all possessive, so
+    long cells never make it backtrack.
     """
-    q_sep = F.concat(F.lit(r"\Q"), sep, F.lit(r"\E"))
-    pattern = F.concat(
-        F.lit(r"\G"),
-        q_sep,
-        F.lit(r'(?:"(?:[^"]++|"")*+"(?='),
-        q_sep,
-        F.lit(r'|\z)|"(?:[^"]++|"")*+\z|[^'),
-        q_sep,
-        F.lit(r"]*+)"),
-    )
-    raw = F.regexp_extract_all(F.concat(sep, text), pattern, F.lit(0))
-    n = F.length(sep)
-
-    def unquote(c: Column) -> Column:
-        cell = F.substr(c, n + F.lit(1))
-        closed = cell.rlike(r'^"(?:[^"]++|"")*+"\z')
-        left_open = cell.rlike(r'^"(?:[^"]++|"")*+\z')
-        inner = F.replace(
-            F.substr(cell, F.lit(2), F.length(cell) - F.lit(2)), F.lit('""'), F.lit('"')
-        )
-        rest = F.replace(F.substr(cell, F.lit(2)), F.lit('""'), F.lit('"'))
-        return (
-            F.when(closed, inner)
-            .when(left_open, rest)
-            .when(cell == "", F.lit(None))
-            .otherwise(cell)
-        )
-
-    # Records without any quote are cut by a plain split, the common case.
-    plain = F.transform(F.split(text, q_sep, -1), lambda c: F.when(c != "", c))
-    return F.when(F.instr(text, '"') == 0, plain).otherwise(F.transform(raw, unquote))
+    pattern = _CELL_PATTERN.format(sep=sep)
+    return F.expr(_SPLIT_CELLS.format(text=text, sep=sep, pattern=pattern))
 
 
 def read_delimited_lines(
@@ -221,8 +197,8 @@ def read_delimited_lines(
     headers = headers.select(
         "file_name",
         "sep",
-        F.transform("names", lambda x: F.coalesce(x, F.lit(""))).alias("names"),
-        *[column_index(F.col("names"), name).alias(f"{name}_index") for name in locate],
+        F.expr("transform(names, x -> coalesce(x, ''))").alias("names"),
+        *[column_index("names", name).alias(f"{name}_index") for name in locate],
     )
     # One row per file, materialised once and broadcast when small, so the
     # cutting of cells runs in the tasks that hold the records.
@@ -231,21 +207,21 @@ def read_delimited_lines(
     return records.join(headers, "file_name").select(
         "file_name",
         "record_no",
-        split_cells(F.col("text"), F.col("sep")).alias("cells"),
+        split_cells("text", "sep").alias("cells"),
         "names",
         "sep",
         *[f"{name}_index" for name in locate],
     )
 
 
-def column_index(names: Column, name: str) -> Column:
-    """1-based position of the first header name equal to ``name`` ignoring case, else 0."""
-    return F.array_position(F.transform(names, lambda x: F.lower(x)), name.lower())
+def column_index(names: str, name: str) -> Column:
+    """1-based position of the first name in column ``names`` equal to ``name`` ignoring case, else 0."""
+    return F.expr(f"array_position(transform({names}, x -> lower(x)), '{name.lower()}')")
 
 
-def cell_at(cells: Column, index: Column) -> Column:
-    """The record's cell at a 1-based header position; NULL if the position is 0 or past the end."""
-    return F.when(index > 0, F.try_element_at(cells, index.cast("int")))
+def cell_at(cells: str, index: str) -> Column:
+    """The cell of column ``cells`` at the 1-based position in column ``index``; NULL if 0 or past the end."""
+    return F.expr(f"CASE WHEN {index} > 0 THEN try_element_at({cells}, CAST({index} AS INT)) END")
 
 
 def header_split(lines: DataFrame, separators: DataFrame | None = None, *, default_sep: str = ",") -> DataFrame:
@@ -255,7 +231,5 @@ def header_split(lines: DataFrame, separators: DataFrame | None = None, *, defau
         headers = headers.join(separators.select("file_name", "sep"), "file_name", "left")
     else:
         headers = headers.withColumn("sep", F.lit(None).cast("string"))
-    headers = headers.withColumn("sep", F.coalesce(F.col("sep"), F.lit(default_sep)))
-    return headers.select(
-        "file_name", "sep", split_cells(F.col("header_text"), F.col("sep")).alias("names")
-    )
+    headers = headers.select("file_name", "header_text", F.coalesce("sep", F.lit(default_sep)).alias("sep"))
+    return headers.select("file_name", "sep", split_cells("header_text", "sep").alias("names"))
