@@ -1,0 +1 @@
+"""Column expressions: numbers in text cells, format choice, path rules."""

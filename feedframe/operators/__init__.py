@@ -1,0 +1 @@
+"""Table operators: aggregates, ordering, deduplication, named transformations, joins."""

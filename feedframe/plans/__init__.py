@@ -1,0 +1 @@
+"""Jobs, feed loads, daily loads and ready-made reports over stored tables."""

@@ -1,0 +1 @@
+"""Writers for CSV, JSON Lines and Parquet tables."""

@@ -1,0 +1 @@
+"""Readers for stored tables and for delivered delimited and JSON text."""

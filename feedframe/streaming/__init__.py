@@ -1,0 +1 @@
+"""Structured Streaming ingests of delivered files and price rows."""
