@@ -251,3 +251,22 @@ def test_reloading_a_day_replaces_only_that_day(spark, scratch):
     load_days(fixed, table, [dt.date(2026, 1, 2)])
     got = sorted((str(r.load_day), r.prix) for r in read_loaded(spark, table).collect())
     assert got == [("2026-01-01", 1.0), ("2026-01-02", 20.0), ("None", 3.0)]
+
+
+def test_command_line_job(scratch):
+    import subprocess
+    import sys
+
+    src = _put(scratch, "f2.csv", F2_TEXT)
+    out = f"{scratch}/cli-out"
+    env = {**os.environ, "PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__)))}
+    done = subprocess.run(
+        [sys.executable, "-m", "feedframe.plans.jobs", src, out, "--sep", ";", "--transform", "GroupBy",
+         "--output-format", "json"],
+        env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.endswith(".json"))
+    assert sorted(text.split()) == sorted(
+        ['{"group_key":"A","somme_prix":1545}', '{"group_key":"B","somme_prix":293}', '{"group_key":"C","somme_prix":385}']
+    )
