@@ -292,3 +292,36 @@ def feed_ingest_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_group_totals_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group over all formats: total price and number of records."""
     return total_and_count_by(_all_formats(spark, data_dir), "group_key", "prix", "somme_prix", "n_records")
+
+
+def feed_problem_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file and problem kind, the number of quarantined records.
+
+    Covers delimited files (missing_column, cell_count, bad_prix) and JSON files
+    (corrupt, bad_prix); files without problems have no row.
+    """
+    files = load(spark, data_dir, "feed_files")
+    problems = (
+        csv_records(load(spark, data_dir, "csv_lines"), files)
+        .select("file_name", "problem", F.lit("csv").alias("source_format"))
+        .unionByName(
+            json_records(load(spark, data_dir, "json_docs"), files).select(
+                "file_name", "problem", F.lit("json").alias("source_format")
+            )
+        )
+        .where(F.col("problem").isNotNull())
+    )
+    return problems.groupBy("source_format", "file_name", "problem").agg(
+        F.count(F.lit(1)).alias("n_records")
+    )
+
+
+def sender_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender and group over all delivered formats: total price and number of records.
+
+    Partial sums are taken before the shuffle, so a sender or group holding a
+    large share of the records sends one partial row per task.
+    """
+    senders = load(spark, data_dir, "feed_files").select("file_name", "sender")
+    records = _all_formats(spark, data_dir).join(senders, "file_name", "left")
+    return total_and_count_by(records, ["sender", "group_key"], "prix", "somme_prix", "n_records")

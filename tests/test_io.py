@@ -270,3 +270,9 @@ def test_command_line_job(scratch):
     assert sorted(text.split()) == sorted(
         ['{"group_key":"A","somme_prix":1545}', '{"group_key":"B","somme_prix":293}', '{"group_key":"C","somme_prix":385}']
     )
+
+
+def test_empty_csv_output_is_a_header_line(spark, scratch):
+    out = write_table(spark.createDataFrame([], "a int, b string"), f"{scratch}/empty", "csv")
+    parts = [f for f in os.listdir(out) if f.endswith(".csv")]
+    assert [open(os.path.join(out, f)).read() for f in parts] == ["a,b\n"]

@@ -184,3 +184,20 @@ def test_csv_problems_against_python(spark, odd):
             want[(name, no)] = problem
     got = {(r.file_name, r.record_no): r.problem for r in feed_reports.csv_feed_to_parquet(spark, odd).collect()}
     assert got == want
+
+
+def test_problem_summary_counts_the_quarantine(spark, odd):
+    summary = feed_reports.feed_problem_summary(spark, odd).collect()
+    csv_bad = feed_reports.csv_feed_to_parquet(spark, odd).where("problem IS NOT NULL").count()
+    json_bad = feed_reports.json_feed_to_parquet(spark, odd).where("problem IS NOT NULL").count()
+    assert sum(r.n_records for r in summary if r.source_format == "csv") == csv_bad
+    assert sum(r.n_records for r in summary if r.source_format == "json") == json_bad
+
+
+def test_sender_totals_add_up_to_group_totals(spark, odd):
+    by_sender = feed_reports.sender_group_totals(spark, odd).collect()
+    by_group = {r.group_key: r for r in feed_reports.feed_group_totals_all_formats(spark, odd).collect()}
+    counts = {}
+    for r in by_sender:
+        counts[r.group_key] = counts.get(r.group_key, 0) + r.n_records
+    assert counts == {k: r.n_records for k, r in by_group.items()}
