@@ -76,6 +76,15 @@ FROM (SELECT DISTINCT ON (file_name, row_in_file) * FROM price_rows)
 GROUP BY file_name, group_key
 """
 
+LATE_PRICES_BY_DAY_SQL = """
+SELECT CAST(f.arrived_at AS DATE) AS arrival_day,
+       CAST(COUNT(*) AS BIGINT) AS n_rows,
+       CAST(COUNT(*) FILTER (WHERE r.priced_at < f.arrived_at - INTERVAL 1 DAY) AS BIGINT) AS n_late
+FROM (SELECT DISTINCT ON (file_name, row_in_file) * FROM price_rows) r
+JOIN feed_files f USING (file_name)
+GROUP BY ALL
+"""
+
 DEDUPLICATED_TOTALS_BY_DAY_SQL = """
 SELECT TRY_CAST(NULLIF(regexp_extract(file_name, '(?:^|/)incoming/([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)', 1), '')
                 AS DATE) AS arrival_day,
@@ -145,3 +154,20 @@ def daily_folder_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(result, out, "parquet", partition_by=("arrival_day",))
     back = spark.read.parquet(out)
     return back.select(F.col("arrival_day").cast("date"), "group_key", "somme_prix")
+
+
+def late_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day: delivered price rows, and those priced more than a day before their file arrived.
+
+    Rows are counted once per ``(file_name, row_in_file)``; the arrival time
+    comes from the file catalogue, joined by file name (Spark broadcasts the
+    catalogue when its measured size allows).
+    """
+    rows = keep_one_per(load(spark, data_dir, "price_rows"))
+    arrived = load(spark, data_dir, "feed_files").select("file_name", "arrived_at")
+    dated = rows.join(arrived, "file_name")
+    late = F.col("priced_at") < F.col("arrived_at") - F.expr("INTERVAL 1 DAY")
+    return dated.groupBy(F.to_date("arrived_at").alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(late, 1)).alias("n_late"),
+    )
