@@ -21,6 +21,7 @@ from feedframe.sinks.writers import (
 )
 from feedframe.sources.readers import read_by_format, read_source, read_table
 
+# Small price files made up for the tests: comma CSV, semicolon CSV and a pretty JSON array.
 F1_TEXT = "field1,group_key,prix\n1,A,10\n1,A,15\n1,B,12\n1,B,14\n1,C,20\n1,C,25\n"
 F2_TEXT = "field1;group_key;prix\n1;A;100\n1;A;1445\n1;B;129\n1;B;164\n1;C;260\n1;C;125\n"
 F3_TEXT = (

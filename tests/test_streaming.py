@@ -24,6 +24,7 @@ def _name_from(landing):
 
 
 def test_dedup_and_totals_across_restarts(spark, scratch):
+    # Made-up price rows delivered in three waves; the second repeats the first, as a restarted load does.
     source = f"{scratch}/src"
     waves = [
         [(1, "A", 1.0, "f1", 1), (1, "B", 2.0, "f1", 2)],
@@ -41,6 +42,8 @@ def test_dedup_and_totals_across_restarts(spark, scratch):
 
 
 def test_file_ingests_load_each_file_once(spark, scratch):
+    # Made-up delivered files: a semicolon CSV with a bad price and a quoted line break, a
+    # comma CSV, and a JSON Lines file with a truncated line.
     landing, jlanding = f"{scratch}/landing", f"{scratch}/jlanding"
     os.makedirs(f"{landing}/in/d1")
     os.makedirs(f"{jlanding}/in")
