@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedframe.functions.text import decimal_from_text
 from feedframe.operators.aggregates import total, total_by
 from feedframe.operators.dedup import keep_one_per
-from feedframe.plans.daily_load import backfill, delivery_days, read_loaded
+from feedframe.plans.daily_load import backfill, delivery_days, load_days, read_loaded
 from feedframe.plans.feed_reports import csv_schema_validation, scan_csv
 from feedframe.plans.feeds import csv_cells, json_records
 from feedframe.plans.jobs import job_output, run_job, sorted_export, sorted_frame_export
@@ -143,11 +143,16 @@ def custom_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every delivery day into one table, then reload the last day as a restart would."""
+    """Load every delivery day into one table, then load the last two days again, one at a time.
+
+    The backfill writes all days in one job; the day-by-day loads are what a
+    restart that reruns the tail does. Each load replaces only its own day.
+    """
     rows = load(spark, data_dir, "price_rows")
     table = new_folder(spark, "daily-load")
     backfill(spark, rows, table)
-    backfill(spark, rows, table, delivery_days(rows)[-1:])
+    for day in delivery_days(rows)[-2:]:
+        load_days(rows, table, [day])
     return read_loaded(spark, table)
 
 
