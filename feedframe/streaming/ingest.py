@@ -4,10 +4,12 @@ Progress lives in each query's checkpoint folder, so a stopped query restarts
 where it stopped: the file source remembers which files it has read, and the
 state store remembers seen record keys and running totals.
 
-File ingests read every landed file whole (``wholetext``), cut it into its
-lines and hand each micro-batch to the same parsers the batch loads use. Each
-micro-batch writes its clean rows and its quarantine into partitions named by
-its batch id, replacing that partition only. A batch replayed after a crash
+The delimited ingest reads landed files line by line in parallel splits, so
+no file is read whole, and numbers the lines of each micro-batch from
+per-split counts. The JSON ingest reads each file whole, since a JSON
+document is one value. Each micro-batch goes to the same parsers the batch
+loads use, and writes its clean rows and its quarantine into partitions named
+by its batch id, replacing that partition only. A batch replayed after a crash
 therefore replaces its own earlier output: every record lands exactly once.
 """
 
@@ -23,6 +25,7 @@ from pyspark.sql.types import StructType
 from feedframe.operators.dedup import RECORD_KEY
 from feedframe.plans.feeds import csv_records, json_records, split_problems
 from feedframe.sinks.writers import write_table
+from feedframe.sources.text_files import number_lines, tag_lines
 
 BATCH_COLUMN = "batch_id"
 
@@ -44,9 +47,16 @@ def landed_files(
     return raw.select(name_from_path(F.col("_metadata.file_path")).alias("file_name"), F.col("value").alias("body"))
 
 
-def _lines(files: DataFrame) -> DataFrame:
-    return files.select("file_name", F.posexplode(F.split("body", "\n")).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the physical lines of files landing under ``landing_dir``, with their file and split."""
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    raw = reader.load(landing_dir)
+    return raw.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        "value",
     )
 
 
@@ -81,12 +91,13 @@ def start_csv_ingest(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Load delimited files as they land; ``catalogue`` gives each file's separator."""
-    files = landed_files(spark, landing_dir, name_from_path, max_files_per_trigger)
+    lines = landed_lines(spark, landing_dir, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(csv_records(_lines(batch), catalogue), batch_id, table_dir, quarantine_dir)
+        numbered = number_lines(tag_lines(batch, name_from_path))
+        _write_batch(csv_records(numbered, catalogue), batch_id, table_dir, quarantine_dir)
 
-    return _start(files, each_batch, checkpoint_dir, available_now)
+    return _start(lines, each_batch, checkpoint_dir, available_now)
 
 
 def start_json_ingest(
