@@ -14,13 +14,16 @@ the clean table and the quarantine to the caller (see :func:`split_problems`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedframe.functions.text import bad_number_text, decimal_from_text, whole_from_text
 from feedframe.operators.dedup import keep_one_per
 from feedframe.sources.delimited import cell_at, read_delimited_lines
 from feedframe.sources.json_text import read_json_docs
+from feedframe.sources.text_files import read_lines
 
 # Columns of a loaded price record, in order.
 RECORD_COLUMNS = ("file_name", "record_no", "field1", "group_key", "prix")
@@ -53,6 +56,21 @@ def csv_cells(lines: DataFrame, files: DataFrame | None = None, *, comma_only: b
     )
 
 
+def csv_records_from_files(
+    spark: SparkSession,
+    paths: str | list[str],
+    files: DataFrame | None = None,
+    *,
+    name: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """:func:`csv_records` for delimited files stored under ``paths``.
+
+    ``name`` turns a file's full path into its catalogue name (the
+    ``file_name`` of ``files``, which gives each file's separator).
+    """
+    return csv_records(read_lines(spark, paths, name=name), files)
+
+
 def csv_records(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Typed records of every delimited file, with ``problem``.
 
