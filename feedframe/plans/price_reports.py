@@ -85,6 +85,16 @@ JOIN feed_files f USING (file_name)
 GROUP BY ALL
 """
 
+LATENESS_BY_SENDER_SQL = """
+SELECT f.sender,
+       CAST(COUNT(*) AS BIGINT) AS n_rows,
+       CAST(COUNT(*) FILTER (WHERE r.priced_at < f.arrived_at - INTERVAL 1 DAY) AS BIGINT) AS n_late,
+       MAX(date_diff('second', r.priced_at, f.arrived_at)) / 3600.0 AS max_delay_hours
+FROM (SELECT DISTINCT ON (file_name, row_in_file) * FROM price_rows) r
+JOIN feed_files f USING (file_name)
+GROUP BY f.sender
+"""
+
 DEDUPLICATED_TOTALS_BY_DAY_SQL = """
 SELECT TRY_CAST(NULLIF(regexp_extract(file_name, '(?:^|/)incoming/([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)', 1), '')
                 AS DATE) AS arrival_day,
@@ -171,3 +181,24 @@ def late_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(late, 1)).alias("n_late"),
     )
+
+
+def sender_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender: delivered price rows, those priced more than a day before arrival, and the longest delay.
+
+    The delay is the time from pricing to the file's arrival, in hours (whole
+    seconds); rows are counted once per ``(file_name, row_in_file)``. A sender
+    holding many of the rows sends one partial row per task to the shuffle.
+    """
+    rows = keep_one_per(load(spark, data_dir, "price_rows"))
+    arrived = load(spark, data_dir, "feed_files").select("file_name", "sender", "arrived_at")
+    dated = rows.join(arrived, "file_name")
+    late = F.col("priced_at") < F.col("arrived_at") - F.expr("INTERVAL 1 DAY")
+    delay = F.unix_timestamp(F.col("arrived_at").cast("timestamp")) - F.unix_timestamp(
+        F.col("priced_at").cast("timestamp")
+    )
+    return dated.groupBy("sender").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(late, 1)).alias("n_late"),
+        (F.max(delay) / 3600.0).alias("max_delay_hours"),
+    )

@@ -30,6 +30,7 @@ CASES = {
     "deduplicated totals by file": (pr.per_file_group_totals, pr.DEDUPLICATED_TOTALS_BY_FILE_SQL),
     "deduplicated totals by day": (pr.daily_folder_group_totals, pr.DEDUPLICATED_TOTALS_BY_DAY_SQL),
     "late prices by day": (pr.late_price_report, pr.LATE_PRICES_BY_DAY_SQL),
+    "lateness by sender": (pr.sender_lateness, pr.LATENESS_BY_SENDER_SQL),
     "format by extension": (fr.scan_by_extension, fr.FORMAT_BY_EXTENSION_SQL),
     "format by declared name": (fr.scan_by_format, fr.FORMAT_BY_DECLARED_NAME_SQL),
     "json layout": (fr.json_layout_detection, fr.JSON_LAYOUT_SQL),
