@@ -2,9 +2,16 @@
 
 Restarted appends repeat a leading run of a file's rows; the copies are equal
 in every column, so keeping any one row per ``(file_name, row_in_file)`` is
-exact. ``dropDuplicates`` is a hash aggregate: duplicates are removed inside
-each task before the shuffle, and the shuffle is keyed on the row identity,
-which spreads even the largest file over all partitions.
+exact. The rows are grouped on the record key and on every variable-width
+column (text, binary, nested), and the fixed-width columns (numbers, dates,
+times, flags) are taken from any row of the group. Because copies are equal,
+that is one row per key, and every aggregation buffer has a fixed width, so
+Spark runs it as a hash aggregate that removes copies inside each task before
+the shuffle. The shuffle is keyed on the record identity, which spreads even
+the largest file over all partitions.
+
+Select the columns a report needs before calling, so that the scan reads only
+those.
 """
 
 from __future__ import annotations
@@ -12,11 +19,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    MapType,
+    NumericType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 # Columns that identify a delivered price record.
 RECORD_KEY = ("file_name", "row_in_file")
 
 
+def _fixed_width(t: DataType) -> bool:
+    if isinstance(t, DecimalType):
+        return t.precision <= 18
+    return isinstance(t, (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType))
+
+
 def keep_one_per(df: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
     """One row per distinct ``keys``; the rows sharing a key must be copies."""
-    return df.dropDuplicates(list(keys))
+    keys = list(keys)
+    rest = [f for f in df.schema.fields if f.name not in keys]
+    fixed = [f.name for f in rest if _fixed_width(f.dataType)]
+    grouped_too = [f.name for f in rest if not _fixed_width(f.dataType)]
+    if not fixed or any(isinstance(f.dataType, MapType) for f in rest):
+        return df.dropDuplicates(keys)
+    kept = df.groupBy(*keys, *grouped_too).agg(*[F.first(c).alias(c) for c in fixed])
+    return kept.select(*df.columns)

@@ -107,7 +107,7 @@ def json_records(docs: DataFrame, files: DataFrame | None = None) -> DataFrame:
 
 def parquet_records(price_rows: DataFrame) -> DataFrame:
     """Parquet price rows, one per ``(file_name, row_in_file)``, as records."""
-    rows = keep_one_per(price_rows)
+    rows = keep_one_per(price_rows.select("file_name", "row_in_file", "field1", "group_key", "prix"))
     return rows.select(
         "file_name",
         F.col("row_in_file").cast("bigint").alias("record_no"),

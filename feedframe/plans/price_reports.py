@@ -19,7 +19,7 @@ from feedframe.operators.aggregates import (
     total_and_mean_by,
     total_by,
 )
-from feedframe.operators.dedup import keep_one_per
+from feedframe.operators.dedup import RECORD_KEY, keep_one_per
 from feedframe.operators.ordering import sort_with_position
 from feedframe.operators.transforms import apply_transform
 from feedframe.plans.tables import load
@@ -141,19 +141,21 @@ def sort_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_delivery_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group: total price and row count after dropping rows loaded twice."""
-    rows = keep_one_per(load(spark, data_dir, "price_rows"))
+    rows = keep_one_per(load(spark, data_dir, "price_rows").select(*RECORD_KEY, "group_key", "prix"))
     return total_and_count_by(rows, "group_key", "prix", "somme_prix", "n_rows")
 
 
 def per_file_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group total of every delivered Parquet file on its own, in one distributed pass."""
-    rows = keep_one_per(load(spark, data_dir, "price_rows"))
+    rows = keep_one_per(load(spark, data_dir, "price_rows").select(*RECORD_KEY, "group_key", "prix"))
     return total_by(rows, ["file_name", "group_key"])
 
 
 def daily_group_totals(rows: DataFrame) -> DataFrame:
     """Per delivery day (from the ``incoming/YYYY-MM-DD/`` folder) and group: total price."""
-    days = keep_one_per(rows).withColumn("arrival_day", day_folder_col("file_name"))
+    days = keep_one_per(rows.select(*RECORD_KEY, "group_key", "prix")).withColumn(
+        "arrival_day", day_folder_col("file_name")
+    )
     return days.groupBy("arrival_day", "group_key").agg(F.sum("prix").alias("somme_prix"))
 
 
@@ -173,7 +175,7 @@ def late_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     comes from the file catalogue, joined by file name (Spark broadcasts the
     catalogue when its measured size allows).
     """
-    rows = keep_one_per(load(spark, data_dir, "price_rows"))
+    rows = keep_one_per(load(spark, data_dir, "price_rows").select(*RECORD_KEY, "priced_at"))
     arrived = load(spark, data_dir, "feed_files").select("file_name", "arrived_at")
     dated = rows.join(arrived, "file_name")
     late = F.col("priced_at") < F.col("arrived_at") - F.expr("INTERVAL 1 DAY")
@@ -190,7 +192,7 @@ def sender_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     seconds); rows are counted once per ``(file_name, row_in_file)``. A sender
     holding many of the rows sends one partial row per task to the shuffle.
     """
-    rows = keep_one_per(load(spark, data_dir, "price_rows"))
+    rows = keep_one_per(load(spark, data_dir, "price_rows").select(*RECORD_KEY, "priced_at"))
     arrived = load(spark, data_dir, "feed_files").select("file_name", "sender", "arrived_at")
     dated = rows.join(arrived, "file_name")
     late = F.col("priced_at") < F.col("arrived_at") - F.expr("INTERVAL 1 DAY")

@@ -141,9 +141,20 @@ def test_group_totals_add_up_and_do_not_depend_on_partitioning(spark):
 
 
 def test_keep_one_per_record(spark):
-    rows = [("f", 1, 1.0), ("f", 1, 1.0), ("f", 2, 2.0), ("g", 1, 3.0)]
-    df = spark.createDataFrame(rows, "file_name string, row_in_file int, prix double")
-    assert keep_one_per(df).count() == 3
+    rows = [
+        ("f", 1, "A", 1.0),
+        ("f", 1, "A", 1.0),
+        ("f", 2, None, float("nan")),
+        ("f", 2, None, float("nan")),
+        ("g", 1, " a ", None),
+    ]
+    df = spark.createDataFrame(rows, "file_name string, row_in_file int, group_key string, prix double")
+    kept = keep_one_per(df)
+    assert kept.columns == df.columns
+    got = sorted((r.file_name, r.row_in_file, r.group_key) for r in kept.collect())
+    assert got == [("f", 1, "A"), ("f", 2, None), ("g", 1, " a ")]
+    with_map = df.withColumn("m", F.create_map(F.lit("k"), F.col("group_key")))
+    assert keep_one_per(with_map).count() == 3
 
 
 def test_a_hot_sort_value_is_spread_over_partitions(spark):
