@@ -21,7 +21,7 @@ from feedframe.functions.formats import format_from_name, format_from_path
 from feedframe.functions.paths import check_destination, resolve
 from feedframe.operators.aggregates import KEY, VALUE
 from feedframe.operators.transforms import Transform, apply_transform
-from feedframe.operators.ordering import number_partitions, sort_by, stable
+from feedframe.operators.ordering import number_partitions, number_stored_rows, sort_by, stable
 from feedframe.sinks.writers import CSV_EXACT_OPTIONS, CSV_EXACT_READ_OPTIONS, write_table
 from feedframe.sources.readers import read_table
 
@@ -91,15 +91,21 @@ def sorted_export(
     """The sort job: write the table ordered by ``value`` as several ordered part files.
 
     Returns the written rows with ``position``, each row's 1-based place when
-    part files are taken in name order and rows in file order. The sorted table
-    is materialised once in the checkpoint folder, so the written files and the
-    positions come from the same rows, and part ``i`` is written from partition
-    ``i`` of the range-partitioned sort.
+    part files are taken in name order and rows in file order. Parquet output
+    is numbered from the stored files themselves. For text output the sorted
+    table is first materialised in the checkpoint folder, so the written files
+    and the positions come from the same rows, and part ``i`` is written from
+    partition ``i`` of the range-partitioned sort.
     """
     out_fmt = format_from_name(output_format)
     src, dst = resolve(source, base_uri), resolve(destination, base_uri)
     check_destination(src, dst)
-    ordered = stable(sort_by(read_table(spark, src), value, tie_break))
+    sorted_rows = sort_by(read_table(spark, src), value, tie_break)
+    if out_fmt == "parquet":
+        # Parquet files know each row's place: number the stored rows, no extra copy.
+        write_table(sorted_rows, dst, out_fmt, "overwrite", write_options)
+        return number_stored_rows(spark.read.parquet(dst), position)
+    ordered = stable(sorted_rows)
     write_table(ordered, dst, out_fmt, "overwrite", _job_write_options(out_fmt, write_options))
     return number_partitions(ordered, position)
 
