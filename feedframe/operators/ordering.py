@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from feedframe.operators.aggregates import VALUE
+from feedframe.workspace import checkpointed
 
 # monotonically_increasing_id keeps the partition id above this many bits.
 _ROW_BITS = 33
@@ -75,7 +76,7 @@ def number_partitions(df: DataFrame, out: str = "position") -> DataFrame:
 
 def stable(df: DataFrame) -> DataFrame:
     """The table materialised in the session's checkpoint folder, lineage cut."""
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def sort_with_position(

@@ -24,7 +24,7 @@ from feedframe.plans.feeds import (
     write_with_quarantine,
 )
 from feedframe.plans.tables import load
-from feedframe.plans.workspace import new_folder
+from feedframe.workspace import new_folder
 from feedframe.sinks.writers import write_table
 from feedframe.sources.delimited import column_index, header_lines, header_split
 from feedframe.sources.json_text import read_json_docs

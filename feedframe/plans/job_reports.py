@@ -18,7 +18,7 @@ from feedframe.plans.feed_reports import csv_schema_validation, scan_csv
 from feedframe.plans.feeds import csv_cells, json_records
 from feedframe.plans.jobs import job_output, run_job, sorted_export, sorted_frame_export
 from feedframe.plans.tables import load, table_path
-from feedframe.plans.workspace import new_folder
+from feedframe.workspace import new_folder
 from feedframe.sinks.writers import CSV_EXACT_OPTIONS, write_table
 
 

@@ -23,7 +23,7 @@ from feedframe.operators.dedup import RECORD_KEY, keep_one_per
 from feedframe.operators.ordering import sort_with_position
 from feedframe.operators.transforms import apply_transform
 from feedframe.plans.tables import load
-from feedframe.plans.workspace import new_folder
+from feedframe.workspace import new_folder
 from feedframe.sinks.writers import write_table
 
 

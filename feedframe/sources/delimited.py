@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedframe.operators.joins import broadcast_if_small
+from feedframe.workspace import checkpointed
 
 # Lines per chunk of a file for the running counts: large enough that the
 # per-chunk table stays small, small enough that a chunk fits one task.
@@ -202,7 +203,7 @@ def read_delimited_lines(
     )
     # One row per file, materialised once and broadcast when small, so the
     # cutting of cells runs in the tasks that hold the records.
-    headers = broadcast_if_small(headers.checkpoint())
+    headers = broadcast_if_small(checkpointed(headers))
     records = assemble_records(lines, chunk_lines=chunk_lines)
     return records.join(headers, "file_name").select(
         "file_name",

@@ -143,3 +143,11 @@ def test_trimmed_strips_line_breaks(spark):
     df = spark.createDataFrame([(" \t 5 \r\n",)], "c string")
     assert df.select(trimmed("c")).first()[0] == "5"
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_shared_root_is_the_session_checkpoint_folder(spark):
+    from feedframe.workspace import new_folder, shared_root
+
+    root = shared_root(spark)
+    assert spark.sparkContext.getCheckpointDir()
+    assert new_folder(spark, "x").startswith(root + "/") and new_folder(spark, "x") != new_folder(spark, "x")
