@@ -163,7 +163,9 @@ def daily_folder_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group totals of each day's folder, written as one result folder per day, read back."""
     result = daily_group_totals(load(spark, data_dir, "price_rows"))
     out = new_folder(spark, "daily-group-totals")
-    write_table(result, out, "parquet", partition_by=("arrival_day",))
+    # Each day's result is already aggregated (one row per group), so gathering a
+    # day into one task writes one file per day folder instead of one per task.
+    write_table(result.repartition("arrival_day"), out, "parquet", partition_by=("arrival_day",))
     back = spark.read.parquet(out)
     return back.select(F.col("arrival_day").cast("date"), "group_key", "somme_prix")
 
