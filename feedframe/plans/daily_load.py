@@ -20,6 +20,20 @@ from feedframe.operators.dedup import keep_one_per
 from feedframe.sinks.writers import write_table
 
 
+def day_batch(rows: DataFrame, days: Sequence[dt.date] | None) -> DataFrame:
+    """The rows of ``days`` (``None``: all rows), one per record, with ``load_day``.
+
+    One range shuffle lays the rows out by day, file and row: each task writes
+    few day folders, a large file still spreads over several ranges, and the
+    same partitioning serves the removal of repeated rows (the day is part of
+    the key, being derived from the file name).
+    """
+    day = day_folder_col("file_name")
+    chosen = (rows if days is None else rows.where(day.isin(list(days)))).withColumn("load_day", day)
+    laid_out = chosen.repartitionByRange("load_day", "file_name", "row_in_file")
+    return keep_one_per(laid_out, ("load_day", "file_name", "row_in_file"))
+
+
 def load_days(rows: DataFrame, table: str, days: Sequence[dt.date] | None) -> None:
     """Add or replace ``days`` in ``table``; other days stay as they are.
 
@@ -28,16 +42,8 @@ def load_days(rows: DataFrame, table: str, days: Sequence[dt.date] | None) -> No
     """
     if days is not None and not days:
         return
-    day = day_folder_col("file_name")
-    chosen = (rows if days is None else rows.where(day.isin(list(days)))).withColumn("load_day", day)
-    # One range shuffle lays the rows out by day, file and row: each task writes
-    # few day folders, a large file still spreads over several ranges, and the
-    # same partitioning serves the removal of repeated rows (the day is part of
-    # the key, being derived from the file name).
-    laid_out = chosen.repartitionByRange("load_day", "file_name", "row_in_file")
-    batch = keep_one_per(laid_out, ("load_day", "file_name", "row_in_file"))
     write_table(
-        batch,
+        day_batch(rows, days),
         table,
         "parquet",
         "overwrite",

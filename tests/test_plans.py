@@ -53,3 +53,19 @@ def test_feed_parsers_stay_in_the_jvm(spark, data_root):
         plan = _formatted(df)
         assert not any(node in plan for node in PYTHON_NODES)
         assert "+- * " in plan or "WholeStageCodegen" in plan
+
+
+def test_deduplication_is_a_hash_aggregate(spark, data_root):
+    from feedframe.operators.dedup import RECORD_KEY, keep_one_per
+
+    rows = _rows(spark, data_root).select(*RECORD_KEY, "group_key", "prix", "priced_at")
+    plan = _formatted(keep_one_per(rows))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+
+
+def test_daily_load_uses_one_range_shuffle(spark, data_root):
+    from feedframe.plans.daily_load import day_batch
+
+    plan = _formatted(day_batch(_rows(spark, data_root), None))
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1 and "rangepartitioning(load_day" in plan
