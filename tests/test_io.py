@@ -277,3 +277,15 @@ def test_empty_csv_output_is_a_header_line(spark, scratch):
     out = write_table(spark.createDataFrame([], "a int, b string"), f"{scratch}/empty", "csv")
     parts = [f for f in os.listdir(out) if f.endswith(".csv")]
     assert [open(os.path.join(out, f)).read() for f in parts] == ["a,b\n"]
+
+
+def test_job_paths_resolve_against_a_base_uri(spark, scratch):
+    before = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
+    _put(scratch, "in.csv", F1_TEXT)
+    base = "file://" + scratch
+    out = run_job(spark, "in.csv", "out", transform="sum", base_uri=base)
+    assert out == base + "/out"
+    assert job_output(spark, out, schema="somme_prix double").collect()[0][0] == 96.0
+    qualified = run_job(spark, "in.csv", "file://" + scratch + "/other", transform="sum", base_uri=base)
+    assert qualified == "file://" + scratch + "/other"
+    assert spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") == before
