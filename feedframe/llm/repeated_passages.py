@@ -174,11 +174,23 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.
         yield pa.Table.from_batches(held)
 
 
+def _repeats(anchor: np.ndarray, content: np.ndarray, doc_id: np.ndarray, tie: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Of stretches in this order of columns: which have an equal one at an earlier place."""
+    same = np.r_[False, (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])] if len(anchor) else np.zeros(0, bool)
+    first = np.maximum.accumulate(np.where(same, 0, np.arange(len(anchor))))
+    return same & ((doc_id != doc_id[first]) | (tie != tie[first]) | (place != place[first]))
+
+
 def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows(keys: list, texts: list[bytes]) -> pa.RecordBatch:
         number, anchor, content, place = stretches(texts)
         ids, ties = (np.array(k, np.int64)[number] for k in zip(*keys, strict=True))
-        return pa.record_batch({"anchor": anchor, "content": content, "doc_id": ids, "tie": ties, "place": place})
+        order = np.lexsort((place, ties, ids, content, anchor))
+        anchor, content, ids, ties, place = (x[order] for x in (anchor, content, ids, ties, place))
+        again = _repeats(anchor, content, ids, ties, place)
+        # settled already: a random anchor spreads these, so that a passage of many copies does not meet in one task
+        spread = _mixed(np.arange(len(anchor)).astype(np.uint64) + content.view(np.uint64)).view(np.int64)
+        return pa.record_batch({"anchor": np.where(again, spread, anchor), "content": content, "doc_id": ids, "tie": ties, "place": place, "known": again})
 
     keys, texts, size = [], [], 0
     for batch in batches:
@@ -196,13 +208,12 @@ def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _settle_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of stretches sorted by anchor, content and place: repeats (``known``), and firsts whose anchor has other content too."""
     for table in _whole_groups(batches, 2**16):
-        anchor, content, doc_id, tie, place = (table[c].to_numpy() for c in ("anchor", "content", *_PLACE))
+        anchor, content, doc_id, tie, place, known = (table[c].to_numpy() for c in ("anchor", "content", *_PLACE, "known"))
+        again = known | _repeats(anchor, content, doc_id, tie, place)
         same_anchor = np.r_[False, anchor[1:] == anchor[:-1]]
         same = same_anchor & np.r_[False, content[1:] == content[:-1]]
-        first = np.maximum.accumulate(np.where(same, 0, np.arange(len(anchor))))
-        again = same & ((doc_id != doc_id[first]) | (tie != tie[first]) | (place != place[first]))
         group = np.cumsum(~same_anchor) - 1
-        contested = ~same & (np.bincount(group, ~same)[group] > 1)
+        contested = ~same & ~known & (np.bincount(group, ~same)[group] > 1)
         keep = np.flatnonzero(again | contested)
         yield pa.record_batch({"anchor": anchor[keep], "doc_id": doc_id[keep], "tie": tie[keep], "place": place[keep], "known": again[keep]})
 
@@ -238,7 +249,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     last = F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id")
     texts = docs.select(last, F.xxhash64("text").alias("tie"), text_or_empty().cast("binary").alias("bytes"))
-    found = texts.mapInArrow(_find_stretches, "anchor long, content long, doc_id long, tie long, place long")
+    found = texts.mapInArrow(_find_stretches, "anchor long, content long, doc_id long, tie long, place long, known boolean")
     found = found.repartition("anchor").sortWithinPartitions("anchor", "content", *_PLACE)
     settled = stored(found.mapInArrow(_settle_equal, "anchor long, doc_id long, tie long, place long, known boolean"), "stretches")
 
