@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import os
 import random
+import sys
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import pairwise
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -28,24 +31,39 @@ VOCABULARY = "word_bpe_49k.json"
 LOT_PIECES, ISLANDS, ROUNDS = 8192, 2, 2
 #: Packings per island and children per round.
 POPULATION, CHILDREN = 4, 12
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 500_000
+#: Words whose ids a Python worker remembers, and texts looked up at once.
+REMEMBERED_WORDS, GROUP_TEXTS = 1_000_000, 256
 
 
 class _WordIds(dict):
-    """Ids of single words as little-endian 32-bit integers. This vocabulary never joins words across white space."""
+    """Ids of words as little-endian 32-bit integers. This vocabulary never joins words across white space."""
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
         self.encode = Tokenizer.from_file(vocabulary).encode
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+    def learn(self, words: set[bytes]) -> None:
+        """Encode all words not yet known as one text, and cut its ids at the words' starts."""
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
-        ids = np.array(self.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
+        new = [w for w in words if w not in self]
+        if not new:
+            return
+        texts = [w.decode("utf-8", "replace") for w in new]
+        found = self.encode(" ".join(texts), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        cuts = (4 * np.searchsorted(np.fromiter((s for s, _ in found.offsets), np.int64, len(found)), starts)).tolist()
+        self.update(zip(new, (ids[i:j] for i, j in pairwise(cuts)), strict=True))
+
+
+def _word_ids(vocabulary: str) -> _WordIds:
+    """This worker's word ids. Spark reuses a Python worker for many tasks; a module of its own outlives each of them."""
+    kept = vars(sys.modules.setdefault("feedframe_word_ids", ModuleType("feedframe_word_ids")))
+    if vocabulary not in kept:
+        kept[vocabulary] = _WordIds(vocabulary)
+    return kept[vocabulary]
 
 
 def tokenize(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
@@ -57,13 +75,15 @@ def tokenize(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS,
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        word_ids = _WordIds(vocabulary)
+        known = _word_ids(vocabulary)
         for texts in batches:
             pieces = []
-            for text in texts:
-                words = (text.as_py() or "").encode("utf-8", "surrogatepass").lower().split()
-                ids = b"".join(map(word_ids.__getitem__, words)) + end
-                pieces.append([ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)])
+            for at in range(0, len(texts), GROUP_TEXTS):
+                split = [(t.as_py() or "").encode("utf-8", "surrogatepass").lower().split() for t in texts[at : at + GROUP_TEXTS]]
+                known.learn(set().union(*split))
+                for words in split:
+                    ids = b"".join(map(known.__getitem__, words)) + end
+                    pieces.append([ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)])
             yield pa.array(pieces, pa.list_(pa.binary()))
 
     cut.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

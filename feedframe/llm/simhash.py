@@ -14,7 +14,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedframe.llm.components import component_roots
@@ -124,11 +124,12 @@ def with_component(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one row of each component: that of the smallest doc_id, or any one of equal doc_ids."""
-    rows = stored(with_fingerprint(docs, words_per_shingle).withColumn("row_no", F.monotonically_increasing_id()), "simhashes")
-    grouped = with_component(rows.select("fp", "doc_id", "row_no"), radius)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_no"))
-    kept = grouped.groupBy("root").agg(first.alias("first")).select("first.row_no")
-    return rows.join(kept, "row_no", "left_semi").select("row.*")
+    key = F.xxhash64("doc_id", "text").alias("key")
+    prints = with_fingerprint(docs, words_per_shingle).select("doc_id", "fp", F.xxhash64("doc_id", "row.text").alias("key"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+    kept = with_component(stored(prints, "simhashes"), radius).groupBy("root").agg(first.alias("first")).select("first.key")
+    rows = docs.select(F.struct("*").alias("row"), key).join(kept, "key")
+    return rows.withColumn("nth", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("nth = 1").select("row.*")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
