@@ -18,8 +18,7 @@ from feedframe.llm.tables import documents, stored
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, with cutoffs learned from the labels table."""
-    measured = stored(quality_rules.measure(docs), "measured")
-    return quality_rules.judge(measured, spark.read.parquet(f"{sf_dir}/labels.parquet")).where("kept").select("row.*")
+    return quality_rules.judge(quality_rules.measure(docs), spark.read.parquet(f"{sf_dir}/labels.parquet")).where("kept").select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
