@@ -6,11 +6,13 @@ system is touched, so the checks can run before anything is read or deleted.
 
 from __future__ import annotations
 
+import getpass
 import os
 import posixpath
 import re
+from fnmatch import fnmatchcase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.\-]*:")
@@ -36,8 +38,16 @@ def resolve(path: str, base_uri: str | None = None) -> str:
     return base_uri.rstrip("/") + "/" + path.lstrip("/")
 
 
-def qualify(path: str) -> str:
-    """A comparable form of a path: scheme and authority kept, dots and slashes normalised."""
+def default_file_system(spark: SparkSession) -> str:
+    """The URI of the file system that a path without a scheme belongs to."""
+    return spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+
+
+def qualify(path: str, default_fs: str = "file:///") -> str:
+    """A comparable form of a path: scheme and authority kept or taken from ``default_fs``, dots and slashes normalised."""
+    if not has_scheme(path) and not default_fs.lower().startswith("file:"):
+        home = "" if path.startswith("/") else f"/user/{getpass.getuser()}/"
+        path = default_fs.rstrip("/") + home + path
     m = re.match(r"^([A-Za-z][A-Za-z0-9+.\-]*):(//[^/]*)?(.*)$", path)
     if m:
         scheme, authority, rest = m.group(1).lower(), m.group(2) or "//", m.group(3)
@@ -49,16 +59,25 @@ def qualify(path: str) -> str:
     return f"{scheme}:{authority}{rest}"
 
 
-def is_refused(source: str, destination: str) -> bool:
-    """True when writing ``destination`` would replace ``source`` or a folder above it."""
-    s, d = qualify(source), qualify(destination)
-    return s == d or s.startswith(d.rstrip("/") + "/")
+def is_refused(source: str, destination: str, default_fs: str = "file:///") -> bool:
+    """True when writing ``destination`` would replace ``source``, a file it matches, or a folder above it.
+
+    A source may hold wildcards; each of its segments is matched as a pattern. Alternatives in braces can span
+    segments, so from a brace on, anything is taken to match.
+    """
+    source_parts, parts = (qualify(p, default_fs).rstrip("/").split("/") for p in (source, destination))
+    for pattern, part in zip(source_parts, parts, strict=False):
+        if "{" in pattern:
+            return True
+        if pattern != part and not fnmatchcase(part, pattern.replace("[^", "[!")):
+            return False
+    return len(parts) <= len(source_parts)
 
 
-def check_destination(sources: list[str] | tuple[str, ...] | str, destination: str) -> None:
+def check_destination(sources: list[str] | tuple[str, ...] | str, destination: str, default_fs: str = "file:///") -> None:
     """Raise :class:`UnsafeDestinationError` before a job may read or delete anything."""
     for src in [sources] if isinstance(sources, str) else sources:
-        if is_refused(src, destination):
+        if is_refused(src, destination, default_fs):
             raise UnsafeDestinationError(
                 f"destination {destination!r} is the source {src!r} or a folder above it; "
                 "overwriting it would delete the input"

@@ -28,7 +28,7 @@ def measure(df: DataFrame, value: str) -> Column:
     text. Reading it with ``try_cast`` keeps the job running under ANSI mode,
     with the same result as a non-ANSI cast.
     """
-    field = df.schema[value] if value in df.columns else None
+    field = next((f for f in df.schema if f.name.lower() == value.lower()), None)  # as Spark resolves names
     col = F.col(value)
     if field is not None and isinstance(field.dataType, StringType):
         return col.try_cast("double")

@@ -52,12 +52,6 @@ def load_days(rows: DataFrame, table: str, days: Sequence[dt.date] | None) -> No
     )
 
 
-def delivery_days(rows: DataFrame) -> list[dt.date]:
-    """The distinct delivery days, in date order (one value per calendar day)."""
-    days = rows.select(day_folder_col("file_name").alias("d")).where("d IS NOT NULL").distinct()
-    return sorted(r.d for r in days.collect())
-
-
 def backfill(spark: SparkSession, rows: DataFrame, table: str, days: Sequence[dt.date] | None = None) -> None:
     """Load ``days`` (default: every row of every day) in one Spark job.
 
@@ -68,6 +62,21 @@ def backfill(spark: SparkSession, rows: DataFrame, table: str, days: Sequence[dt
     load_days(rows, table, days)
 
 
+def stage_by_day(rows: DataFrame, folder: str) -> list[str]:
+    """Lay ``rows`` out once in day folders, without repeats; returns the folders' names in date order.
+
+    Rows outside a day folder come last, in a partition of their own.
+    """
+    write_table(day_batch(rows, None), folder, "parquet", "overwrite", partition_by=("load_day",))
+    days = rows.sparkSession.read.parquet(folder).select(F.col("load_day").cast("date")).distinct()
+    return [f"load_day={r[0] or '__HIVE_DEFAULT_PARTITION__'}" for r in days.orderBy(F.col("load_day").asc_nulls_last()).collect()]
+
+
+def load_staged_day(spark: SparkSession, staged: str, table: str, day_folder: str) -> None:
+    """Add or replace one day of ``table``, reading only that day's staged folder."""
+    write_table(spark.read.parquet(f"{staged}/{day_folder}"), f"{table}/{day_folder}", "parquet", "overwrite")
+
+
 def read_loaded(spark: SparkSession, table: str) -> DataFrame:
     """The loaded table with ``load_day`` as a DATE column."""
     return spark.read.parquet(table).withColumn("load_day", F.col("load_day").cast("date"))

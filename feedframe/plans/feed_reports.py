@@ -294,6 +294,17 @@ def feed_group_totals_all_formats(spark: SparkSession, data_dir: str) -> DataFra
     return total_and_count_by(_all_formats(spark, data_dir), "group_key", "prix", "somme_prix", "n_records")
 
 
+def group_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group over all formats: lowest, highest and median price, to spot outlier quotes.
+
+    The median comes from a sketch whose rank error is at most a ten-thousandth of the group's prices, so a hot group
+    never has to fit in one task. A group without prices has NULL in all three columns.
+    """
+    prices = _all_formats(spark, data_dir).groupBy("group_key")
+    median = F.percentile_approx("prix", 0.5, 10_000)
+    return prices.agg(F.min("prix").alias("min_prix"), F.max("prix").alias("max_prix"), median.alias("mediane_approx"))
+
+
 def feed_problem_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file and problem kind, the number of quarantined records.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedframe.functions.text import decimal_from_text
 from feedframe.operators.aggregates import total, total_by
 from feedframe.operators.dedup import keep_one_per
-from feedframe.plans.daily_load import backfill, delivery_days, load_days, read_loaded
+from feedframe.plans.daily_load import load_staged_day, read_loaded, stage_by_day
 from feedframe.plans.feed_reports import csv_schema_validation, scan_csv
 from feedframe.plans.feeds import csv_cells, json_records
 from feedframe.plans.jobs import job_output, run_job, sorted_export, sorted_frame_export
@@ -143,16 +143,14 @@ def custom_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every delivery day into one table, then load the last two days again, one at a time.
+    """Load the delivery days into one table, one at a time in date order.
 
-    The backfill writes all days in one job; the day-by-day loads are what a
-    restart that reruns the tail does. Each load replaces only its own day.
+    The rows are laid out by day once, so no load scans another day. Each load replaces only its own day, so a run that
+    stopped can start again anywhere.
     """
-    rows = load(spark, data_dir, "price_rows")
-    table = new_folder(spark, "daily-load")
-    backfill(spark, rows, table)
-    for day in delivery_days(rows)[-2:]:
-        load_days(rows, table, [day])
+    staged, table = new_folder(spark, "staged-days"), new_folder(spark, "daily-load")
+    for day_folder in stage_by_day(load(spark, data_dir, "price_rows"), staged):
+        load_staged_day(spark, staged, table, day_folder)
     return read_loaded(spark, table)
 
 

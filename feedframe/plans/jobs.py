@@ -18,7 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from feedframe.functions.formats import format_from_name, format_from_path
-from feedframe.functions.paths import check_destination, resolve
+from feedframe.functions.paths import check_destination, default_file_system, resolve
 from feedframe.operators.aggregates import KEY, VALUE
 from feedframe.operators.transforms import Transform, apply_transform
 from feedframe.operators.ordering import number_partitions, number_stored_rows, sort_by, stable
@@ -61,7 +61,7 @@ def run_job(
     out_fmt = format_from_name(output_format)
     src = resolve(source, base_uri)
     dst = resolve(destination, base_uri)
-    check_destination(src, dst)
+    check_destination(src, dst, default_file_system(spark))
     if input_format is None:
         format_from_path(src)
     df = read_table(spark, src, input_format, sep=sep, json_layout=json_layout, options=read_options)
@@ -99,7 +99,7 @@ def sorted_export(
     """
     out_fmt = format_from_name(output_format)
     src, dst = resolve(source, base_uri), resolve(destination, base_uri)
-    check_destination(src, dst)
+    check_destination(src, dst, default_file_system(spark))
     sorted_rows = sort_by(read_table(spark, src), value, tie_break)
     if out_fmt == "parquet":
         # Parquet files know each row's place: number the stored rows, no extra copy.
@@ -158,7 +158,7 @@ def copy_dataset(
     is read in its detected layout and written one record per line. The
     source is never written, and a destination above it is refused.
     """
-    check_destination(source, destination)
+    check_destination(source, destination, default_file_system(spark))
     fmt = format_from_path(source) if format is None else format_from_name(format)
     read_opts: dict[str, str] = dict(_CSV_COPY_READ) if fmt == "csv" else {}
     write_opts: dict[str, str] = dict(_CSV_COPY_WRITE) if fmt == "csv" else {}

@@ -9,6 +9,7 @@ and the session's default file system is never changed.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from feedframe.functions.formats import (
     JSON_LAYOUTS,
     format_from_name,
     format_from_path,
-    json_layout_of_line,
 )
 from feedframe.functions.paths import resolve
 
@@ -40,15 +40,32 @@ def read_source(
     return reader.load(path)
 
 
-def detect_json_layout(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> str:
-    """``lines`` when the first non-blank line of the data is a complete JSON object.
+def files_by_json_layout(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> dict[str, list[str]]:
+    """The JSON files under ``path`` by layout, each judged by all of its lines.
 
-    Reads one line through Spark. A dataset is taken to have one layout; name
-    the layout explicitly for large minified documents.
+    A file is a ``document`` when a line opens an array or when most lines are not whole objects; else it has one
+    record per line, of which some may be damaged. Files without text are left out.
     """
     text = spark.read.options(**dict(options or {})).text(path)
-    first = text.where(F.trim("value") != "").limit(1).collect()
-    return json_layout_of_line(first[0][0]) if first else "lines"
+    line = F.btrim("value", F.lit(" \t\r\n\ufeff"))
+    whole = line.startswith("{") & line.endswith("}")
+    files = text.select(F.col("_metadata.file_path").alias("file"), line.alias("line"), whole.alias("whole")).where("line <> ''")
+    document = F.bool_or(F.col("line").startswith("[")) | (F.count_if(~F.col("whole")) > F.count_if("whole"))
+    found: dict[str, list[str]] = {}
+    for row in files.groupBy("file").agg(document.alias("document")).orderBy("file").collect():  # a row per file
+        found.setdefault("document" if row.document else "lines", []).append(unquote(row.file))
+    return found
+
+
+def _read_json_by_file(spark: SparkSession, path: str, options: Mapping[str, str], schema: StructType | str | None) -> DataFrame:
+    """All records of a folder whose JSON files may differ in layout."""
+    files = files_by_json_layout(spark, path, options)
+    if len(files) < 2:
+        layout = next(iter(files), "lines")
+        return read_source(spark, "json", path, {"multiLine": str(layout == "document").lower(), **options}, schema)
+    base = {} if any(c in path for c in "*?[{") else {"basePath": path}
+    parts = [read_source(spark, "json", names, {"multiLine": str(layout == "document").lower(), **base, **options}, schema) for layout, names in files.items()]
+    return parts[0].unionByName(parts[1], allowMissingColumns=True)
 
 
 def read_table(
@@ -69,7 +86,7 @@ def read_table(
     naming the supported formats. CSV is read with a header and inferred types
     unless ``schema`` is given. JSON is read per ``json_layout``: ``document``
     (one value per file, an array giving one row per element), ``lines`` (one
-    record per line) or ``auto`` (decided from the first non-blank line).
+    record per line) or ``auto`` (decided for each file).
     """
     path = resolve(path, base_uri)
     fmt = format_from_path(path) if format is None else format_from_name(format)
@@ -82,7 +99,7 @@ def read_table(
     elif fmt == "json":
         layout = json_layout or "auto"
         if layout == "auto":
-            layout = detect_json_layout(spark, path, options)
+            return _read_json_by_file(spark, path, dict(options or {}), schema)
         if layout not in JSON_LAYOUTS:
             raise ValueError(f"json_layout must be one of auto, {', '.join(JSON_LAYOUTS)}: {json_layout!r}")
         opts["multiLine"] = "true" if layout == "document" else "false"

@@ -15,14 +15,14 @@ from feedframe.operators.ordering import number_stored_rows, sort_by, sort_with_
 from feedframe.operators.transforms import apply_transform, named_transform
 
 # Three small sample price tables, as rows (field1, group_key, prix).
-F1 = [(1, "A", 10), (1, "A", 15), (1, "B", 12), (1, "B", 14), (1, "C", 20), (1, "C", 25)]
-F2 = [(1, "A", 100), (1, "A", 1445), (1, "B", 129), (1, "B", 164), (1, "C", 260), (1, "C", 125)]
-F3 = [(1, "A", 100.5), (2, "B", 150.0), (3, "A", 220.0), (4, "C", 122.5), (5, "B", 124.0)]
+F1 = [(2, "fruit", 7), (1, "fruit", 31), (1, "pain", 8), (4, "pain", 3), (1, "the", 44), (1, "the", 19)]
+F2 = [(1, "sel", 310), (2, "sel", 52), (1, "riz", 977), (1, "riz", 86), (3, "miel", 640)]
+F3 = [(7, "riz", 3.25), (1, "sel", 18.0), (2, "riz", 41.75), (1, "the", 9.5)]
 
 EXPECTED = {
-    "F1": (96, {"A": 25, "B": 26, "C": 45}, {"A": 12.5, "B": 13.0, "C": 22.5}, [10, 12, 14, 15, 20, 25]),
-    "F2": (2223, {"A": 1545, "B": 293, "C": 385}, {"A": 772.5, "B": 146.5, "C": 192.5}, [100, 125, 129, 164, 260, 1445]),
-    "F3": (717.0, {"A": 320.5, "B": 274.0, "C": 122.5}, {"A": 160.25, "B": 137.0, "C": 122.5}, [100.5, 122.5, 124.0, 150.0, 220.0]),
+    "F1": (112, {"fruit": 38, "pain": 11, "the": 63}, {"fruit": 19.0, "pain": 5.5, "the": 31.5}, [3, 7, 8, 19, 31, 44]),
+    "F2": (2065, {"sel": 362, "riz": 1063, "miel": 640}, {"sel": 181.0, "riz": 531.5, "miel": 640.0}, [52, 86, 310, 640, 977]),
+    "F3": (72.5, {"riz": 45.0, "sel": 18.0, "the": 9.5}, {"riz": 22.5, "sel": 18.0, "the": 9.5}, [3.25, 9.5, 18.0, 41.75]),
 }
 
 
@@ -46,7 +46,7 @@ def test_named_transformations_on_samples(spark, name):
 
 def test_names_are_lower_cased_not_trimmed_or_split(spark, caplog):
     df = _sample(spark, "F1")
-    assert apply_transform(df, "SUM").collect()[0][0] == 96
+    assert apply_transform(df, "SUM").collect()[0][0] == 112
     assert apply_transform(df, "GroupBy").count() == 3
     with caplog.at_level(logging.WARNING):
         for name in ("sum,sort", " sum", "count"):
@@ -167,3 +167,8 @@ def test_a_hot_sort_value_is_spread_over_partitions(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert max(sizes) < 10000 / 2
+
+
+def test_text_measure_is_found_in_any_case(spark):
+    df = spark.createDataFrame([("riz", "4"), ("riz", "abc")], "group_key string, PRIX string")
+    assert total(df).first()[0] == 4.0
