@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.llm.tables import documents, text_or_empty
+from feedframe.llm.tables import cut_points, documents, text_or_empty
 
 #: Shortest, usual and longest chunk in bytes.
 SHORTEST, USUAL, LONGEST = 8, 32, 128
@@ -95,9 +95,8 @@ def _in_order(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.approxQuantile("doc_id", [i / slices for i in range(1, slices)], 0.25 / slices)
     place = F.coalesce("doc_id", F.lit(-(2**63)))
-    slice_of = F.size(F.filter(F.lit([int(c) for c in cuts] or [-(2**63)]), lambda c: c > place))
+    slice_of = F.size(F.filter(F.lit(cut_points(docs, "doc_id", slices) or [-(2**63)]), lambda c: c > place))
     rows = docs.select("doc_id", text_or_empty().alias("text"), place.alias("place"), slice_of.alias("slice"))
     rows = rows.withColumn("tie", F.xxhash64("text"))
 

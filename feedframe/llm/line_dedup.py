@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.llm.tables import WHITE_SPACE, ascii_lower, documents, stored, text_or_empty
+from feedframe.llm.tables import WHITE_SPACE, ascii_lower, cut_points, documents, stored, text_or_empty
 
 #: Shorter lines are never dropped, nor are lines of fewer documents.
 MIN_CHARS, MIN_DOCUMENTS = 40, 5
@@ -83,10 +83,9 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
     without a doc_id are neither counted nor changed. An empty table gives an empty result.
     """
     long_keys = F.filter(F.transform(F.split(text_or_empty(), "\n"), line_key), lambda k: F.char_length(k) >= min_chars)
-    cuts = docs.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01)
     batch = F.lit(0)
-    for cut in cuts:
-        batch = batch + (F.col("doc_id") <= F.lit(int(cut))).cast("int")
+    for cut in cut_points(docs, "doc_id", batches):
+        batch = batch + (F.col("doc_id") <= F.lit(cut)).cast("int")
     lines = docs.where("doc_id IS NOT NULL").select("doc_id", batch.alias("batch"), F.explode(F.array_distinct(F.transform(long_keys, _hashes))).alias("hash"))
     lines = stored(lines.select("hash.*", "doc_id", "batch"), "lines", partition_by="batch")
     runs = LineRuns(fan_out)

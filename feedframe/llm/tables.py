@@ -26,6 +26,11 @@ def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def cut_points(df: DataFrame, column: str, parts: int) -> list[int]:
+    """Values of an integer column that cut its rows into about equal ``parts``; none for an empty table."""
+    return [int(c) for c in df.approxQuantile(column, [i / parts for i in range(1, parts)], 0.25 / parts)] if parts > 1 else []
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
