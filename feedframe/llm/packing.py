@@ -33,10 +33,15 @@ LOT_PIECES, ISLANDS, ROUNDS = 8192, 2, 2
 POPULATION, CHILDREN = 4, 12
 #: Words whose ids a Python worker remembers, and texts looked up at once.
 REMEMBERED_WORDS, GROUP_TEXTS = 1_000_000, 256
+#: Marks that may end a word. The apostrophe is not among them: it starts tokens such as 's.
+MARKS = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
 
 class _WordIds(dict):
-    """Ids of words as little-endian 32-bit integers. This vocabulary never joins words across white space."""
+    """Ids of words as little-endian 32-bit integers.
+
+    This vocabulary never joins words across white space, nor letters and digits with the marks after them.
+    """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
@@ -44,10 +49,22 @@ class _WordIds(dict):
         self.encode = Tokenizer.from_file(vocabulary).encode
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode all words not yet known as one text, and cut its ids at the words' starts."""
+        """Make all of ``words`` known; a word with marks at its end is put together from the two."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        new = [w for w in words if w not in self]
+        parts, new = {}, set()
+        for word in words.difference(self):
+            stem = word.rstrip(MARKS)
+            if len(stem) < len(word) and stem[-1:].isalnum() and b"<|" not in word:  # special tokens look like <|this|>
+                parts[word] = stem, word[len(stem) :]
+                new.update(parts[word])
+            else:
+                new.add(word)
+        self._encode(list(new.difference(self)))
+        self.update((word, self[stem] + self[marks]) for word, (stem, marks) in parts.items())
+
+    def _encode(self, new: list[bytes]) -> None:
+        """Encode words as one text, and cut its ids at the words' starts."""
         if not new:
             return
         texts = [w.decode("utf-8", "replace") for w in new]
