@@ -8,7 +8,7 @@ count rows as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedframe.functions.paths import day_folder_col
@@ -187,6 +187,13 @@ def late_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def seconds_between(earlier: str, later: str) -> Column:
+    """Whole seconds between two zone-free times, whatever clock changes the session's time zone has."""
+    of_day = lambda c: F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+    days = F.datediff(F.col(later).cast("date"), F.col(earlier).cast("date"))
+    return days.cast("long") * 86400 + of_day(later) - of_day(earlier)
+
+
 def sender_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sender: delivered price rows, those priced more than a day before arrival, and the longest delay.
 
@@ -198,9 +205,7 @@ def sender_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     arrived = load(spark, data_dir, "feed_files").select("file_name", "sender", "arrived_at")
     dated = rows.join(arrived, "file_name")
     late = F.col("priced_at") < F.col("arrived_at") - F.expr("INTERVAL 1 DAY")
-    delay = F.unix_timestamp(F.col("arrived_at").cast("timestamp")) - F.unix_timestamp(
-        F.col("priced_at").cast("timestamp")
-    )
+    delay = seconds_between("priced_at", "arrived_at")
     return dated.groupBy("sender").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(late, 1)).alias("n_late"),

@@ -172,3 +172,15 @@ def test_a_hot_sort_value_is_spread_over_partitions(spark):
 def test_text_measure_is_found_in_any_case(spark):
     df = spark.createDataFrame([("riz", "4"), ("riz", "abc")], "group_key string, PRIX string")
     assert total(df).first()[0] == 4.0
+
+
+def test_delay_ignores_clock_changes(spark):
+    from feedframe.plans.price_reports import seconds_between
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        times = "TIMESTAMP_NTZ'2026-03-28 23:00:00.9' AS a, TIMESTAMP_NTZ'2026-03-29 05:00:01' AS b"
+        assert spark.sql(f"SELECT {times}").select(seconds_between("a", "b")).first()[0] == 6 * 3600 + 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
