@@ -5,18 +5,21 @@ its own separator and its own header line, so one ``spark.read.csv`` over all
 of them would match columns by position and mix them up. Instead the records
 are rebuilt and split by Spark itself:
 
-1. A record starts on a non-blank line that begins outside quotes. Whether a
-   line begins inside quotes is the parity of the quote characters on all
-   earlier lines of its file (doubled quotes count twice, so they never flip
-   it). A record's number is the count of record starts up to its line.
-2. Both are running counts over a file in line order. Files are cut into
-   chunks of ``chunk_lines`` lines and each chunk is counted on its own. For
-   files longer than one chunk, the small table of per-chunk totals is summed
-   in order and the offsets are joined back. So no task ever holds a whole
-   file, however large one sender's file is.
-3. Only records that span several lines (a quoted line break) are grouped to
-   be joined again; single-line records go straight through.
-4. Cells are cut with one regular expression per separator and unquoted.
+1. A quote opens a quoted cell only at the start of a cell; elsewhere (``5" disc``)
+   it is text. So each line decides whether its end lies inside a quoted cell,
+   given whether its start does. Lines combine in order: one that ends the same
+   way from both starts sets the state, one that swaps them flips it. A record
+   starts on a non-blank line that begins outside; its number is the count of
+   record starts up to its line.
+2. These are running values over a file in line order. Files are cut into
+   chunks of ``chunk_lines`` lines and each chunk is worked through once, for
+   both possible starts. For files longer than one chunk, the small table of
+   per-chunk results is combined in order and joined back. So no task ever holds
+   a whole file, however large one sender's file is.
+3. The lines of a record lie in one chunk and are joined there; what runs on
+   into later chunks comes with the per-chunk table.
+4. Cells are cut with one regular expression per separator and unquoted. The
+   header travels from line 1 with the records of its file.
 
 A carriage return at the end of a line belongs to the line end. Blank lines
 outside quotes are no records. An empty unquoted cell is NULL, a quoted empty
@@ -28,135 +31,174 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedframe.operators.joins import broadcast_if_small
-from feedframe.workspace import checkpointed
-
-# Lines per chunk of a file for the running counts: large enough that the
+# Lines per chunk of a file for the running values: large enough that the
 # per-chunk table stays small, small enough that a chunk fits one task.
 CHUNK_LINES = 1 << 20
 
-# Running sums within a chunk of a file, in line order, up to the current line.
-_WITHIN_CHUNK = "PARTITION BY file_name, _chunk ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+# Regular expressions over a record or line; ``@`` stands for the separator. All parts are
+# possessive, so long cells never make them backtrack.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_TAIL = r"[^\Q@\E]*+"
+_CELL = rf'\G\Q@\E(?:{_QUOTED}(?:"{_TAIL}|\z)|{_TAIL})'
+_LEFT_OPEN = rf'(?:(?:{_QUOTED}"{_TAIL}|(?!"){_TAIL})\Q@\E)*+{_QUOTED}\z'
+_OPEN_FROM_OUTSIDE = rf"\A{_LEFT_OPEN}"
+_OPEN_FROM_INSIDE = rf'\A(?:[^"]++|"")*+(?:\z|"{_TAIL}\Q@\E{_LEFT_OPEN})'
+
+_CHUNK = "PARTITION BY file_name, _chunk"
+_FILE = "PARTITION BY file_name"
+_UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def _with_separator(pattern: str, sep: str) -> str:
+    """SQL text of a regular expression for the separator in column ``sep``."""
+    return "concat(" + f", {sep}, ".join(f"r'{part}'" for part in pattern.split("@")) + ")"
 
-# Running sums over the chunks of a file, before the current chunk.
-_EARLIER_CHUNKS = "PARTITION BY file_name ORDER BY _chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-# A line that starts a record if its chunk begins outside (0) or inside (1) quotes.
-_STARTS_IF = "CASE WHEN _cand AND _par = {} THEN 1 ELSE 0 END"
+def _with_states(rows: DataFrame, ordered: str) -> DataFrame:
+    """Whether each row begins inside a quoted cell, if its window begins outside (``_in0``) or inside (``_in1``).
+
+    ``_end0`` and ``_end1`` say the same of the row's end, if the row itself begins outside or inside.
+    """
+    flip = "CASE WHEN _end0 = 1 AND _end1 = 0 THEN 1 ELSE 0 END"
+    rows = rows.selectExpr("*", f"sum({flip}) OVER ({ordered} {_UP_TO_HERE}) AS _flips")
+    rows = rows.selectExpr(
+        "*",
+        f"_flips - {flip} AS _earlier",
+        f"last_value(CASE WHEN _end0 = _end1 THEN _end0 + _flips END, true) OVER ({ordered} {_BEFORE_HERE}) AS _set",
+    )
+    return rows.selectExpr(
+        "*", "(coalesce(_set, 0) + _earlier) % 2 AS _in0", "(coalesce(_set, 1) + _earlier) % 2 AS _in1"
+    ).drop("_flips", "_earlier", "_set")
 
 
 def _counted(lines: DataFrame, chunk_lines: int) -> DataFrame:
-    """Lines with their chunk and running counts within it.
+    """Lines with their chunk, their states and the record starts so far.
 
-    ``_odd`` is 1 when the line holds an odd number of quotes, ``_par`` the
-    quote parity before the line within its chunk, and ``_c0`` / ``_c1`` count
-    the record starts up to the line if the chunk begins outside or inside
-    quotes. Blank lines and line 1 (the header) start no record.
+    ``_c0`` / ``_c1`` count the record starts within the chunk up to the line,
+    if the chunk begins outside or inside quotes. Blank lines and line 1 (the
+    header) start no record.
     """
+    opens = "CASE WHEN instr(line, char(34)) = 0 THEN {} ELSE CAST(regexp_instr(line, {}) > 0 AS INT) END"
     lines = lines.selectExpr(
-        "file_name",
-        "line_no",
-        r"regexp_replace(line, r'\r\z', '') AS line",
-    ).selectExpr(
         "*",
-        """CAST((length(line) - length(replace(line, '"', ''))) % 2 AS INT) AS _odd""",
+        opens.format(0, _with_separator(_OPEN_FROM_OUTSIDE, "sep")) + " AS _end0",
+        opens.format(1, _with_separator(_OPEN_FROM_INSIDE, "sep")) + " AS _end1",
         f"floor((line_no - 1) / {int(chunk_lines)}) AS _chunk",
         "line_no > 1 AND line != '' AS _cand",
-    )
-    lines = lines.selectExpr("*", f"(sum(_odd) OVER ({_WITHIN_CHUNK}) - _odd) % 2 AS _par")
-    return lines.selectExpr(
+    ).repartition("file_name", "_chunk")
+    ordered = f"{_CHUNK} ORDER BY line_no"
+    return _with_states(lines, ordered).selectExpr(
         "*",
-        f"sum({_STARTS_IF.format(0)}) OVER ({_WITHIN_CHUNK}) AS _c0",
-        f"sum({_STARTS_IF.format(1)}) OVER ({_WITHIN_CHUNK}) AS _c1",
+        f"count_if(_cand AND _in0 = 0) OVER ({ordered} {_UP_TO_HERE}) AS _c0",
+        f"count_if(_cand AND _in1 = 0) OVER ({ordered} {_UP_TO_HERE}) AS _c1",
     )
 
 
+def _joined(condition: str, order: str, text: str, over: str = "") -> str:
+    """SQL text of an aggregate: the texts of the rows that meet a condition, in order, one to a line."""
+    found = f"collect_list(CASE WHEN {condition} THEN struct({order} AS i, {text} AS t) END) {over}"
+    return f"array_join(transform(sort_array({found}), p -> p.t), char(10))"
+
+
 def _chunk_offsets(lines: DataFrame, chunk_lines: int) -> DataFrame:
-    """Per chunk after a file's first: quote parity at its start and records before it.
+    """Per chunk of a long file: its first state, the records before and up to its end, and what its last record lacks.
 
-    Only files longer than one chunk need offsets. A narrow pass (file name
-    and line number, never the text) finds them, and only their lines are
-    counted per chunk; the result has one row per chunk.
+    Only files longer than one chunk need this. A narrow pass (file name and
+    line number, never the text) finds them, and only their lines are counted
+    per chunk; the result has one row per chunk.
     """
     last_line = lines.groupBy("file_name").agg(F.max("line_no").alias("_last"))
     long_files = last_line.where(f"_last > {int(chunk_lines)}").select("file_name")
     counted = _counted(lines.join(long_files, "file_name", "left_semi"), chunk_lines)
     chunks = counted.groupBy("file_name", "_chunk").agg(
-        F.expr("sum(_odd) % 2").alias("_codd"),
-        F.expr(f"sum({_STARTS_IF.format(0)})").alias("_n0"),
-        F.expr(f"sum({_STARTS_IF.format(1)})").alias("_n1"),
+        F.expr("max_by(CASE WHEN _in0 = 0 THEN _end0 ELSE _end1 END, line_no)").alias("_end0"),
+        F.expr("max_by(CASE WHEN _in1 = 0 THEN _end0 ELSE _end1 END, line_no)").alias("_end1"),
+        F.expr("count_if(_cand AND _in0 = 0)").alias("_n0"),
+        F.expr("count_if(_cand AND _in1 = 0)").alias("_n1"),
+        F.expr("first(header, true)").alias("_header"),
+        F.expr(_joined("_in1 = 1 AND _c1 = 0", "line_no", "line")).alias("_lead"),
     )
+    ordered = f"{_FILE} ORDER BY _chunk"
+    chunks = _with_states(chunks, ordered).selectExpr("*", "CASE WHEN _in0 = 0 THEN _n0 ELSE _n1 END AS _n")
     chunks = chunks.selectExpr(
-        "file_name", "_chunk", "_n0", "_n1", f"coalesce(sum(_codd) OVER ({_EARLIER_CHUNKS}) % 2, 0) AS _pin"
-    )
-    return chunks.selectExpr(
         "file_name",
         "_chunk",
-        "_pin",
-        f"coalesce(sum(CASE WHEN _pin = 0 THEN _n0 ELSE _n1 END) OVER ({_EARLIER_CHUNKS}), 0) AS _before",
+        "_lead",
+        "_in0 AS _pin",
+        f"sum(_n) OVER ({ordered} {_UP_TO_HERE}) AS _through",
+        f"sum(_n) OVER ({ordered} {_UP_TO_HERE}) - _n AS _before",
+        f"first_value(_header, true) OVER ({ordered} {_UP_TO_HERE}) AS _header",
     )
+    rests = chunks.where("_pin = 1").groupBy("file_name", "_before").agg(
+        F.expr("min(_chunk) - 1").alias("_chunk"), F.expr(_joined("true", "_chunk", "_lead")).alias("_rest")
+    )
+    return chunks.drop("_lead").join(rests.drop("_before"), ["file_name", "_chunk"], "left")
 
 
-def assemble_records(lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def assemble_records(lines: DataFrame, *, default_sep: str = ",", chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Join physical lines into records.
 
-    ``lines`` has ``file_name``, ``line_no`` and ``line``; line 1 of each file
-    is its header and yields no record. Returns ``file_name``, ``record_no``
-    (1-based among the file's records) and ``text`` (the record's lines joined
-    by ``\\n``).
+    ``lines`` has ``file_name``, ``line_no``, ``line`` and optionally ``sep``,
+    the file's separator; line 1 of each file is its header and yields no
+    record. Returns ``file_name``, ``record_no`` (1-based among the file's
+    records), ``text`` (the record's lines joined by ``\\n``), ``sep`` and
+    ``header``: the names in line 1, NULL for a file without that line.
     """
+    sep = F.coalesce("sep", F.lit(default_sep)) if "sep" in lines.columns else F.lit(default_sep)
+    lines = lines.select("file_name", "line_no", F.expr(_CLEAN_LINE).alias("line"), sep.alias("sep"))
+    lines = lines.withColumn("header", F.when(F.col("line_no") == 1, split_cells("line", "sep")))
     # A left join can only build on the small offsets side: Spark broadcasts it
     # when its measured size allows, and otherwise joins on (file, chunk), the
-    # partitioning the lines already have from their running counts.
-    offsets = _chunk_offsets(lines, chunk_lines)
-    placed = _counted(lines, chunk_lines).join(offsets, ["file_name", "_chunk"], "left")
+    # partitioning the lines already have from their running values.
+    placed = _counted(lines, chunk_lines).join(_chunk_offsets(lines, chunk_lines), ["file_name", "_chunk"], "left")
     placed = placed.selectExpr(
         "file_name",
+        "_chunk",
         "line_no",
         "line",
-        "_odd",
+        "sep",
+        f"coalesce(first_value(header, true) OVER ({_CHUNK} ORDER BY line_no {_UP_TO_HERE}), _header) AS header",
         "_cand",
-        "(_par + coalesce(_pin, 0)) % 2 = 1 AS _inside",
-        "CAST(coalesce(_before, 0) + CASE WHEN coalesce(_pin, 0) = 0 THEN _c0 ELSE _c1 END AS BIGINT) AS record_no",
-    ).selectExpr("*", "_cand AND NOT _inside AS _start")
-    placed = placed.where("line_no > 1 AND (_start OR _inside) AND record_no > 0")
-
-    single = placed.where("_start AND _odd = 0").selectExpr("file_name", "record_no", "line AS text")
-    multi = (
-        placed.where("NOT (_start AND _odd = 0)")
-        .groupBy("file_name", "record_no")
-        .agg(
-            F.expr(
-                "array_join(transform(sort_array(collect_list(struct(line_no, line))), p -> p.line), char(10))"
-            ).alias("text")
-        )
+        "CASE WHEN _pin = 1 THEN _in1 ELSE _in0 END = 1 AS _inside",
+        "CASE WHEN _pin = 1 THEN _c1 ELSE _c0 END AS _c",
+        "coalesce(_before, 0) AS _before",
+        "_through",
+        "_rest",
+    )
+    # Lines before the chunk's first record belong to the header or to a record of an earlier chunk.
+    placed = placed.where("_c > 0 AND (_inside OR _cand)").selectExpr("*", "_before + _c AS record_no")
+    record = f"OVER ({_CHUNK}, record_no)"
+    more = _joined("_inside", "line_no", "line", record)
+    records = placed.selectExpr("*", f"{more} AS _more", f"count_if(_inside) {record} AS _n_more")
+    return records.where("NOT _inside").selectExpr(
+        "file_name",
+        "record_no",
+        """concat(line, CASE WHEN _n_more > 0 THEN char(10) || _more ELSE '' END,
+                  CASE WHEN _rest IS NOT NULL AND record_no = _through THEN char(10) || _rest ELSE '' END) AS text""",
+        "sep",
+        "header",
     )
-    return single.unionByName(multi)
+
+
+# A physical line without its trailing carriage return and, in line 1, a leading byte-order mark.
+_CLEAN_LINE = r"regexp_replace(line, CASE WHEN line_no = 1 THEN r'^\x{FEFF}|\r\z' ELSE r'\r\z' END, '')"
 
 
 def header_lines(lines: DataFrame) -> DataFrame:
     """Line 1 of each file, without a leading byte-order mark or trailing carriage return."""
-    return lines.where("line_no = 1").selectExpr(
-        "file_name",
-        r"regexp_replace(regexp_replace(line, r'\r\z', ''), r'^\x{FEFF}', '') AS header_text",
-    )
-
+    return lines.where("line_no = 1").select("file_name", F.expr(_CLEAN_LINE).alias("header_text"))
 
-# One cell: a closed quoted field, a quoted field left open to the end, or plain text.
-_CELL_PATTERN = (
-    r"""concat(r'\G\Q', {sep}, r'\E(?:"(?:[^"]++|"")*+"(?=\Q', {sep}, r'\E|\z)|"(?:[^"]++|"")*+\z|[^\Q', """
-    r"""{sep}, r'\E]*+)')"""
-)
 
 _SPLIT_CELLS = r"""
 CASE WHEN instr({text}, '"') = 0
      THEN transform(split({text}, concat(r'\Q', {sep}, r'\E'), -1), c -> nullif(c, ''))
      ELSE transform(
             transform(regexp_extract_all(concat({sep}, {text}), {pattern}, 0), m -> substr(m, length({sep}) + 1)),
-            c -> CASE WHEN c RLIKE r'^"(?:[^"]++|"")*+"\z' THEN replace(substr(c, 2, length(c) - 2), '""', '"')
-                      WHEN c RLIKE r'^"(?:[^"]++|"")*+\z' THEN replace(substr(c, 2), '""', '"')
-                      WHEN c = '' THEN NULL
-                      ELSE c END)
+            c -> CASE WHEN startswith(c, '"')
+                      THEN concat(replace(regexp_extract(c, r'\A"((?:[^"]++|"")*+)', 1), '""', '"'),
+                                  regexp_replace(c, r'\A"(?:[^"]++|"")*+"?', ''))
+                      ELSE nullif(c, '') END)
 END
 """
 
@@ -165,14 +207,14 @@ def split_cells(text: str, sep: str) -> Column:
     """Cut one record into its cells (ARRAY<STRING>) at a one-character separator.
 
     ``text`` and ``sep`` name the record and separator columns. Quoted cells
-    may hold the separator, doubled quotes and line breaks; they are unquoted.
-    A quote left open runs to the end of the record. An empty unquoted cell is
+    may hold the separator, doubled quotes and line breaks; they are unquoted,
+    and text after the closing quote is added as it is. A quote left open runs
+    to the end of the record, and a quote inside an unquoted cell is text. An empty unquoted cell is
     NULL. Records without any quote are cut by a plain split, the common case;
     the others by one regular expression whose parts are all possessive, so
     long cells never make it backtrack.
     """
-    pattern = _CELL_PATTERN.format(sep=sep)
-    return F.expr(_SPLIT_CELLS.format(text=text, sep=sep, pattern=pattern))
+    return F.expr(_SPLIT_CELLS.format(text=text, sep=sep, pattern=_with_separator(_CELL, sep)))
 
 
 def read_delimited_lines(
@@ -190,28 +232,20 @@ def read_delimited_lines(
     (ARRAY<STRING>), ``names`` (the header's column names as written),
     ``sep``, and for each name in ``locate`` a column ``<name>_index``: the
     1-based position of that column in the file's header ignoring case, 0
-    when absent. Header positions are found once per file, not per record.
-    The per-file table is joined by file name, broadcast when a bounded count
-    shows it is small.
+    when absent. Records of a file without line 1 have no names.
     """
-    headers = header_split(lines, separators, default_sep=default_sep)
-    headers = headers.select(
-        "file_name",
-        "sep",
-        F.expr("transform(names, x -> coalesce(x, ''))").alias("names"),
-        *[column_index("names", name).alias(f"{name}_index") for name in locate],
-    )
-    # One row per file, materialised once and broadcast when small, so the
-    # cutting of cells runs in the tasks that hold the records.
-    headers = broadcast_if_small(checkpointed(headers))
-    records = assemble_records(lines, chunk_lines=chunk_lines)
-    return records.join(headers, "file_name").select(
+    lines = lines.select("file_name", "line_no", "line")
+    if separators is not None:
+        lines = lines.join(separators.select("file_name", "sep"), "file_name", "left")
+    records = assemble_records(lines, default_sep=default_sep, chunk_lines=chunk_lines)
+    records = records.withColumn("names", F.expr("transform(coalesce(header, array()), x -> coalesce(x, ''))"))
+    return records.select(
         "file_name",
         "record_no",
         split_cells("text", "sep").alias("cells"),
         "names",
         "sep",
-        *[f"{name}_index" for name in locate],
+        *[column_index("names", name).alias(f"{name}_index") for name in locate],
     )
 
 

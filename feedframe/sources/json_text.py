@@ -35,47 +35,37 @@ def with_layout(docs: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     ).drop("json_layout")
 
 
-def _parse(text: Column) -> dict[str, Column]:
+def parsed(text: Column) -> Column:
+    """The text as VARIANT when it is one JSON object, else NULL."""
     t = F.trim(text, F.lit(" \t\r\n"))
-    looks_whole = t.startswith("{") & t.endswith("}")
-    return {"_v": F.when(looks_whole, F.try_parse_json(t))}
+    return F.when(t.startswith("{") & t.endswith("}"), F.try_parse_json(t))
 
 
 def line_records(docs: DataFrame) -> DataFrame:
     """Records of JSON Lines files: one per non-blank physical line.
 
-    Returns ``file_name``, ``record_no`` (the physical line number), ``text``
-    and ``_v``, the line parsed as VARIANT when it is a complete JSON object.
+    Returns ``file_name``, ``record_no`` (the physical line number) and ``text``.
     """
     lines = docs.select("file_name", F.posexplode(F.split("body", "\n")).alias("pos", "line"))
-    lines = lines.select(
+    return lines.select(
         "file_name",
         (F.col("pos") + 1).cast("bigint").alias("record_no"),
         F.regexp_replace("line", r"\r\z", "").alias("text"),
     ).where(F.trim(F.col("text"), F.lit(" \t\r\n")) != "")
-    return lines.withColumns(_parse(F.col("text")))
 
 
 def document_records(docs: DataFrame) -> DataFrame:
     """Records of JSON documents: the elements of a top-level array, or a lone object.
 
-    A document that is neither yields one unparsed record holding its text.
+    A document that is neither yields one record holding its text, which is no object.
     The document is cut into its elements as text first, so only single
     records are parsed into VARIANT values.
     """
     body = F.trim(F.col("body"), F.lit(" \t\r\n"))
     elements = F.when(body.startswith("["), F.from_json(body, "array<string>"))
     lone = F.when(is_complete_object(body), F.array(body))
-    docs = docs.select("file_name", F.coalesce(elements, lone).alias("_items"), "body")
-    items = docs.select(
-        "file_name",
-        F.posexplode(F.coalesce("_items", F.array("body"))).alias("pos", "text"),
-        F.col("_items").isNotNull().alias("_ok"),
-    )
-    items = items.select("file_name", (F.col("pos") + 1).cast("bigint").alias("record_no"), "text", "_ok")
-    return items.withColumns(_parse(F.col("text"))).withColumn(
-        "_v", F.when(F.col("_ok"), F.col("_v"))
-    ).drop("_ok")
+    items = docs.select("file_name", F.posexplode(F.coalesce(elements, lone, F.array("body"))).alias("pos", "text"))
+    return items.select("file_name", (F.col("pos") + 1).cast("bigint").alias("record_no"), "text")
 
 
 def _kind(v: Column, key: str) -> Column:
@@ -116,9 +106,9 @@ def read_json_docs(docs: DataFrame, layouts: DataFrame | None = None) -> DataFra
     documents = document_records(docs.where(F.col("layout") == "document")).withColumn(
         "layout", F.lit("document")
     )
-    # A file arrives as one row; its records are spread over tasks before the
-    # per-record parsing, so one large file is not parsed by a single task.
-    records = lines.unionByName(documents).repartition("file_name", "record_no")
+    # A file arrives as one row; the text of its records is spread over tasks
+    # before it is parsed, so one large file is not parsed by a single task.
+    records = lines.unionByName(documents).repartition("file_name", "record_no").withColumn("_v", parsed(F.col("text")))
     fields = record_fields(F.col("_v"))
     return records.select(
         "file_name",
