@@ -13,7 +13,7 @@ import random
 import sys
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 from types import ModuleType
 
 import numpy as np
@@ -53,14 +53,14 @@ class _WordIds(dict):
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         parts, new = {}, set()
-        for word in words.difference(self):
+        for word in filterfalse(self.__contains__, words):
             stem = word.rstrip(MARKS)
             if len(stem) < len(word) and stem[-1:].isalnum() and b"<|" not in word:  # special tokens look like <|this|>
                 parts[word] = stem, word[len(stem) :]
                 new.update(parts[word])
             else:
                 new.add(word)
-        self._encode(list(new.difference(self)))
+        self._encode(list(filterfalse(self.__contains__, new)))
         self.update((word, self[stem] + self[marks]) for word, (stem, marks) in parts.items())
 
     def _encode(self, new: list[bytes]) -> None:
