@@ -137,7 +137,9 @@ def write_with_quarantine(records: DataFrame, root: str) -> tuple[str, str]:
     Overwriting makes a rerun after a stop leave each record once.
     """
     kind = F.when(F.col("problem").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    records.withColumn(KIND, kind).write.mode("overwrite").partitionBy(KIND).parquet(root)
+    # Static, so that a rerun without problems also removes an earlier quarantine.
+    writer = records.withColumn(KIND, kind).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(KIND).parquet(root)
     return f"{root}/{KIND}=clean", f"{root}/{KIND}=quarantine"
 
 

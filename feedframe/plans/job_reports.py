@@ -7,6 +7,8 @@ job wrote as a lazy DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,23 @@ from feedframe.functions.text import decimal_from_text
 from feedframe.operators.aggregates import total, total_by
 from feedframe.operators.dedup import keep_one_per
 from feedframe.plans.daily_load import load_staged_day, read_loaded, stage_by_day
-from feedframe.plans.feed_reports import csv_schema_validation, scan_csv
-from feedframe.plans.feeds import csv_cells, json_records
-from feedframe.plans.jobs import job_output, run_job, sorted_export, sorted_frame_export
+from feedframe.plans.feed_reports import scan_csv
+from feedframe.plans.feeds import REQUIRED_COLUMNS, csv_cells
+from feedframe.plans.jobs import (
+    DEFAULT_OUTPUT_FORMAT,
+    job_output,
+    job_write_options,
+    run_job,
+    sorted_export,
+    sorted_frame_export,
+)
 from feedframe.plans.tables import load, table_path
 from feedframe.workspace import new_folder
-from feedframe.sinks.writers import CSV_EXACT_OPTIONS, write_table
+from feedframe.sinks.writers import write_table
+from feedframe.sources.delimited import header_split
+from feedframe.sources.json_text import read_json_docs
+
+log = logging.getLogger(__name__)
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what each job writes.
@@ -80,44 +93,58 @@ def format_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_output(spark, out, "json", schema=spark.read.parquet(source).schema)
 
 
-def csv_feed_group_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_feed_group_total_job(
+    spark: SparkSession, data_dir: str, destination: str | None = None, output_format: str = DEFAULT_OUTPUT_FORMAT
+) -> DataFrame:
     """Group totals over every delimited file read with its own separator and header.
 
     Files whose header lacks prix or group_key are left out, and recorded as
     a Parquet table beside the output (see :func:`csv_files_left_out`).
     """
+    out = destination or new_folder(spark, "csv-feed-group-total")
     cells = csv_cells(load(spark, data_dir, "csv_lines"), load(spark, data_dir, "feed_files"))
     usable = cells.where("has_required").select("group_key", decimal_from_text("prix_text").alias("prix"))
-    out = new_folder(spark, "csv-feed-group-total")
     write_table(csv_files_left_out(spark, data_dir), out + "-left-out", "parquet")
-    write_table(total_by(usable), out, "csv", options=_exact_csv())
-    return job_output(spark, out, schema="group_key STRING, somme_prix DOUBLE")
+    write_table(total_by(usable), out, output_format, options=job_write_options(output_format))
+    return job_output(spark, out, output_format, schema="group_key STRING, somme_prix DOUBLE")
 
 
 def csv_files_left_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delimited files a group-total job leaves out because a needed column is missing."""
-    checked = csv_schema_validation(spark, data_dir)
-    return checked.where(F.size("missing") > 0)
+    """Delimited files a group-total job leaves out because a needed column is missing.
+
+    Headers are read as the total reads them, quoted names included.
+    """
+    heads = header_split(load(spark, data_dir, "csv_lines"), load(spark, data_dir, "feed_files"))
+    names = F.transform("names", lambda name: F.coalesce(name, F.lit("")))
+    missing = F.array_except(F.array(*map(F.lit, REQUIRED_COLUMNS)), F.transform(names, F.lower))
+    return heads.select("file_name", names.alias("header"), missing.alias("missing")).where(F.size("missing") > 0)
 
 
-def json_feed_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_feed_total_job(
+    spark: SparkSession, data_dir: str, destination: str | None = None, output_format: str = DEFAULT_OUTPUT_FORMAT
+) -> DataFrame:
     """Total prix over every record of every JSON file, each read in its own layout.
 
-    Lines that do not parse are no records; they are kept aside as a Parquet
-    table beside the output (see :func:`json_corrupt_lines`).
+    Text that does not parse is no record. It is kept aside in the folder
+    ``<output>-records/kind=corrupt``, and its count is logged. The files are
+    parsed once; the total reads the stored records.
     """
-    recs = json_records(load(spark, data_dir, "json_docs"), load(spark, data_dir, "feed_files"))
-    good = recs.where(F.col("problem").isNull() | (F.col("problem") == "bad_prix"))
-    out = new_folder(spark, "json-feed-total")
-    write_table(json_corrupt_lines(spark, data_dir), out + "-corrupt", "parquet")
-    write_table(total(good), out, "csv", options=_exact_csv())
-    return job_output(spark, out, schema="somme_prix DOUBLE")
+    out = destination or new_folder(spark, "json-feed-total")
+    recs = read_json_docs(load(spark, data_dir, "json_docs"), load(spark, data_dir, "feed_files"))
+    kind = F.when(F.col("corrupt_record").isNull(), F.lit("record")).otherwise(F.lit("corrupt"))
+    recs = recs.select("file_name", "record_no", "prix", F.col("corrupt_record").alias("text"), kind.alias("kind"))
+    whole = {"partitionOverwriteMode": "static"}
+    write_table(recs, out + "-records", "parquet", "overwrite", whole, partition_by=("kind",))
+    kept = spark.read.schema(recs.schema).parquet(out + "-records")
+    log.info("%d JSON records do not parse and are kept aside", kept.where("kind = 'corrupt'").count())
+    write_table(total(kept.where("kind = 'record'")), out, output_format, options=job_write_options(output_format))
+    return job_output(spark, out, output_format, schema="somme_prix DOUBLE")
 
 
 def json_corrupt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON records that do not parse, kept aside by :func:`json_feed_total_job`."""
-    recs = json_records(load(spark, data_dir, "json_docs"), load(spark, data_dir, "feed_files"))
-    return recs.where(F.col("problem") == "corrupt").select("file_name", "record_no")
+    """The JSON records that do not parse, with their text, as :func:`json_feed_total_job` keeps them aside."""
+    recs = read_json_docs(load(spark, data_dir, "json_docs"), load(spark, data_dir, "feed_files"))
+    return recs.where("corrupt_record IS NOT NULL").selectExpr("file_name", "record_no", "corrupt_record AS text")
 
 
 def csv_sorted_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +179,3 @@ def daily_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for day_folder in stage_by_day(load(spark, data_dir, "price_rows"), staged):
         load_staged_day(spark, staged, table, day_folder)
     return read_loaded(spark, table)
-
-
-def _exact_csv() -> dict[str, str]:
-    return dict(CSV_EXACT_OPTIONS)
-

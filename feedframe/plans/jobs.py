@@ -66,12 +66,12 @@ def run_job(
         format_from_path(src)
     df = read_table(spark, src, input_format, sep=sep, json_layout=json_layout, options=read_options)
     result = apply_transform(df, transform, key=key, value=value)
-    return write_table(result, dst, out_fmt, "overwrite", _job_write_options(out_fmt, write_options))
+    return write_table(result, dst, out_fmt, "overwrite", job_write_options(out_fmt, write_options))
 
 
-def _job_write_options(fmt: str, options: Mapping[str, str] | None) -> dict[str, str]:
+def job_write_options(fmt: str, options: Mapping[str, str] | None = None) -> dict[str, str]:
     """Job CSV keeps text exact (no trimming, NULL apart from empty, microseconds)."""
-    opts = dict(CSV_EXACT_OPTIONS) if fmt == "csv" else {}
+    opts = dict(CSV_EXACT_OPTIONS) if format_from_name(fmt) == "csv" else {}
     opts.update(options or {})
     return opts
 
@@ -106,7 +106,7 @@ def sorted_export(
         write_table(sorted_rows, dst, out_fmt, "overwrite", write_options)
         return number_stored_rows(spark.read.parquet(dst), position)
     ordered = stable(sorted_rows)
-    write_table(ordered, dst, out_fmt, "overwrite", _job_write_options(out_fmt, write_options))
+    write_table(ordered, dst, out_fmt, "overwrite", job_write_options(out_fmt, write_options))
     return number_partitions(ordered, position)
 
 
@@ -121,7 +121,7 @@ def sorted_frame_export(
     """:func:`sorted_export` for a table already loaded as a DataFrame."""
     out_fmt = format_from_name(output_format)
     ordered = stable(sort_by(df, value))
-    write_table(ordered, destination, out_fmt, "overwrite", _job_write_options(out_fmt, None))
+    write_table(ordered, destination, out_fmt, "overwrite", job_write_options(out_fmt, None))
     return number_partitions(ordered, position)
 
 

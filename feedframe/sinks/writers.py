@@ -7,10 +7,11 @@ The format and the save mode are checked before anything is written.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from feedframe.functions.formats import format_from_name
 from feedframe.functions.paths import resolve
@@ -23,12 +24,13 @@ CSV_WRITE_PRESET = {"header": "true", "sep": ","}
 
 # Options that make CSV round-trip exactly when used on both sides: doubled
 # quotes, a NULL marker distinct from the empty string, no trimming, and
-# timestamps with microseconds. A text equal to the marker reads back as NULL.
+# timestamps with microseconds.
+NULL_MARKER = "\\N"
 CSV_EXACT_OPTIONS = {
     "header": "true",
     "sep": ",",
     "escape": '"',
-    "nullValue": "\\N",
+    "nullValue": NULL_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -39,6 +41,20 @@ CSV_EXACT_OPTIONS = {
 CSV_EXACT_READ_OPTIONS = {**CSV_EXACT_OPTIONS, "multiLine": "true"}
 
 
+def escape_null_marker(df: DataFrame) -> DataFrame:
+    """Texts that look like the NULL marker, with one more backslash before them."""
+    return _each_text(df, lambda c: F.when(c.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def unescape_null_marker(df: DataFrame) -> DataFrame:
+    """Undo :func:`escape_null_marker` after reading."""
+    return _each_text(df, lambda c: F.when(c.rlike(r"\A\\{2,}N\z"), F.substr(c, F.lit(2))).otherwise(c))
+
+
+def _each_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.withColumns({f.name: change(F.col(f"`{f.name}`")) for f in df.schema if isinstance(f.dataType, StringType)})
+
+
 class UnsupportedColumnError(TypeError):
     """Raised when a column type cannot be stored in the chosen format."""
 
@@ -79,6 +95,8 @@ def write_table(
     ``format`` is ``csv``, ``json`` or ``parquet`` in any case; any other name
     raises before anything is written, naming the three. CSV gets a header and
     commas; JSON is written one record per line with NULL fields left out.
+    When NULL is written as ``\\N``, a text ``\\N`` gets one more backslash,
+    which ``read_table`` takes off again under the same option.
     """
     fmt = format_from_name(format)
     m = check_mode(mode)
@@ -86,6 +104,8 @@ def write_table(
     target = resolve(path, base_uri)
     opts = dict(CSV_WRITE_PRESET) if fmt == "csv" else {}
     opts.update(options or {})
+    if fmt == "csv" and opts.get("nullValue") == NULL_MARKER:
+        df = escape_null_marker(df)
     writer = df.write.format(fmt).mode(m).options(**opts)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

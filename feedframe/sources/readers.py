@@ -21,6 +21,7 @@ from feedframe.functions.formats import (
     format_from_path,
 )
 from feedframe.functions.paths import resolve
+from feedframe.sinks.writers import NULL_MARKER, unescape_null_marker
 
 # CSV files carry a header line; column types are inferred unless a schema is given.
 CSV_PRESET = {"header": "true", "inferSchema": "true"}
@@ -104,7 +105,8 @@ def read_table(
             raise ValueError(f"json_layout must be one of auto, {', '.join(JSON_LAYOUTS)}: {json_layout!r}")
         opts["multiLine"] = "true" if layout == "document" else "false"
     opts.update(options or {})
-    return read_source(spark, fmt, path, opts, schema)
+    df = read_source(spark, fmt, path, opts, schema)
+    return unescape_null_marker(df) if fmt == "csv" and opts.get("nullValue") == NULL_MARKER else df
 
 
 def read_by_format(

@@ -2,7 +2,7 @@
 
 Progress lives in each query's checkpoint folder, so a stopped query restarts
 where it stopped: the file source remembers which files it has read, and the
-state store remembers seen record keys and running totals.
+state store remembers running totals.
 
 The delimited ingest reads landed files line by line in parallel splits, so
 no file is read whole, and numbers the lines of each micro-batch from
@@ -22,12 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from feedframe.operators.dedup import RECORD_KEY
+from feedframe.functions.paths import day_folder_col
+from feedframe.operators.dedup import RECORD_KEY, keep_one_per
 from feedframe.plans.feeds import csv_records, json_records, split_problems
 from feedframe.sinks.writers import write_table
 from feedframe.sources.text_files import number_lines, tag_lines
 
 BATCH_COLUMN = "batch_id"
+DAY_COLUMN = "load_day"
+
+# Columns of an ingested record, and of a quarantined one.
+RECORD_SCHEMA = "file_name STRING, record_no BIGINT, field1 BIGINT, group_key STRING, prix DOUBLE"
+QUARANTINE_SCHEMA = RECORD_SCHEMA + ", problem STRING"
 
 
 def landed_files(
@@ -81,7 +87,7 @@ def _write_batch(records: DataFrame, batch_id: int, table_dir: str, quarantine_d
 def start_csv_ingest(
     spark: SparkSession,
     landing_dir: str,
-    catalogue: DataFrame,
+    read_catalogue: Callable[[], DataFrame],
     table_dir: str,
     quarantine_dir: str,
     checkpoint_dir: str,
@@ -90,12 +96,16 @@ def start_csv_ingest(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Load delimited files as they land; ``catalogue`` gives each file's separator."""
+    """Load delimited files as they land.
+
+    ``read_catalogue`` loads the table of files with their separators. It is
+    called for each micro-batch, so files catalogued while the stream runs are known.
+    """
     lines = landed_lines(spark, landing_dir, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         numbered = number_lines(tag_lines(batch, name_from_path))
-        _write_batch(csv_records(numbered, catalogue), batch_id, table_dir, quarantine_dir)
+        _write_batch(csv_records(numbered, read_catalogue()), batch_id, table_dir, quarantine_dir)
 
     return _start(lines, each_batch, checkpoint_dir, available_now)
 
@@ -103,7 +113,7 @@ def start_csv_ingest(
 def start_json_ingest(
     spark: SparkSession,
     landing_dir: str,
-    catalogue: DataFrame,
+    read_catalogue: Callable[[], DataFrame],
     table_dir: str,
     quarantine_dir: str,
     checkpoint_dir: str,
@@ -112,11 +122,11 @@ def start_json_ingest(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Load JSON files as they land, each in its declared or detected layout."""
+    """Load JSON files as they land, each in its declared or detected layout (see :func:`start_csv_ingest`)."""
     files = landed_files(spark, landing_dir, name_from_path, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(json_records(batch, catalogue), batch_id, table_dir, quarantine_dir)
+        _write_batch(json_records(batch, read_catalogue()), batch_id, table_dir, quarantine_dir)
 
     return _start(files, each_batch, checkpoint_dir, available_now)
 
@@ -147,20 +157,25 @@ def start_dedup_ingest(
 ) -> StreamingQuery:
     """Append price rows to a Parquet table, dropping rows whose record key was already seen.
 
-    Seen keys live in the state store (no watermark: a repeat may come at any
-    time); use the RocksDB state store provider for large key sets. The file
-    sink commits each batch once, so a restart never writes a row twice.
+    The table itself is the memory of seen keys, so nothing piles up in a state
+    store. It is partitioned by the delivery day in the file name; a repeat
+    names the same file, so each micro-batch is compared only with the days it
+    holds. A replayed batch replaces its own rows.
     """
-    rows = _price_stream(spark, source_dir, schema, max_files_per_trigger).dropDuplicates(list(RECORD_KEY))
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    stored_schema = spark.createDataFrame([], schema).schema.add(DAY_COLUMN, "date").add(BATCH_COLUMN, "long")
+    layout = (DAY_COLUMN, BATCH_COLUMN)
+    write_table(spark.createDataFrame([], stored_schema), table_dir, "parquet", "append", partition_by=layout)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn(DAY_COLUMN, day_folder_col("file_name")).withColumn(BATCH_COLUMN, F.lit(batch_id))
+        days = [r[0] for r in rows.select(DAY_COLUMN).distinct().collect()]  # one value per calendar day
+        same_day = F.col(DAY_COLUMN).isin([d for d in days if d]) | (F.col(DAY_COLUMN).isNull() & F.lit(None in days))
+        earlier = spark.read.schema(stored_schema).parquet(table_dir).where(same_day & (F.col(BATCH_COLUMN) != batch_id))
+        fresh = keep_one_per(rows).join(earlier.select(*RECORD_KEY), list(RECORD_KEY), "left_anti")
+        dynamic = {"partitionOverwriteMode": "dynamic"}
+        write_table(fresh.select(*stored_schema.names), table_dir, "parquet", "overwrite", dynamic, partition_by=layout)
+
+    return _start(_price_stream(spark, source_dir, schema, max_files_per_trigger), each_batch, checkpoint_dir, available_now)
 
 
 def start_group_totals(
@@ -197,6 +212,6 @@ def start_group_totals(
     return writer.start()
 
 
-def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The rows an ingest wrote, without its batch partition column."""
-    return spark.read.parquet(table_dir).drop(BATCH_COLUMN)
+def read_ingested(spark: SparkSession, table_dir: str, schema: StructType | str = RECORD_SCHEMA) -> DataFrame:
+    """The rows an ingest wrote (none yet: an empty table), without its partition columns."""
+    return spark.read.schema(schema).parquet(table_dir).drop(BATCH_COLUMN, DAY_COLUMN)

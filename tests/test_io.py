@@ -342,3 +342,24 @@ def test_staged_days_load_one_at_a_time(spark, scratch):
         load_staged_day(spark, f"{scratch}/staged", f"{scratch}/table", day)
     got = sorted((r.file_name, r.row_in_file, str(r.load_day)) for r in read_loaded(spark, f"{scratch}/table").collect())
     assert got == sorted((n, i, d) for n, d in zip(names, ["2026-01-02", "2026-01-01", "None"]) for i in (1, 2))
+
+
+def test_text_equal_to_the_null_marker_survives_exact_csv(spark, scratch):
+    rows = [("\\N",), ("\\\\N",), (None,), ("",), ("N",), ("x\\N",)]
+    df = spark.createDataFrame(rows, "note string")
+    out = write_table(df, f"{scratch}/exact", "csv", options=CSV_EXACT_OPTIONS)
+    back = read_table(spark, out, "csv", schema=df.schema, options=CSV_EXACT_READ_OPTIONS)
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_rerun_without_problems_removes_the_earlier_quarantine(spark, scratch):
+    from feedframe.plans.feeds import write_with_quarantine
+
+    columns = "file_name string, record_no bigint, problem string"
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_with_quarantine(spark.createDataFrame([("a.csv", 1, "bad_prix")], columns), f"{scratch}/t")
+        write_with_quarantine(spark.createDataFrame([("a.csv", 1, None)], columns), f"{scratch}/t")
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [r.kind for r in spark.read.parquet(f"{scratch}/t").collect()] == ["clean"]

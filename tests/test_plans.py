@@ -7,6 +7,8 @@ import io
 import os
 import re
 
+import pytest
+
 from feedframe.operators.aggregates import mean_by, total, total_by
 from feedframe.operators.ordering import sort_by
 from feedframe.plans.feeds import csv_records, json_records
@@ -69,3 +71,42 @@ def test_daily_load_uses_one_range_shuffle(spark, data_root):
 
     plan = _formatted(day_batch(_rows(spark, data_root), None))
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1 and "rangepartitioning(load_day" in plan
+
+
+def _feed(spark, folder, lines=(), docs=()):
+    """Write the tables of a few made-up delivered files."""
+    files = sorted({r[0] for r in [*lines, *docs]})
+    tables = {
+        "csv_lines": (list(lines), "file_name string, line_no int, line string"),
+        "json_docs": (list(docs), "file_name string, body string"),
+        "feed_files": ([(f, None, None) for f in files], "file_name string, sep string, json_layout string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+
+
+@pytest.mark.parametrize("output_format", ["csv", "json", "parquet"])
+def test_delimited_feed_totals_and_files_left_out(spark, scratch, output_format):
+    from feedframe.plans.job_reports import csv_feed_group_total_job
+
+    texts = {
+        "a.csv": ['"group_key","PRIX"', "A,1.5", '"B,b",2', "A,x"],
+        "b.csv": ["prix,group_key", "3,A", "4,"],
+        "c.csv": ["price,group_key", "100,A"],
+    }
+    _feed(spark, scratch, lines=[(f, i, t) for f, ts in texts.items() for i, t in enumerate(ts, 1)])
+    got = csv_feed_group_total_job(spark, scratch, f"{scratch}/out", output_format).collect()
+    assert {r.group_key: r.somme_prix for r in got} == {"A": 4.5, "B,b": 2.0, None: 4.0}
+    left_out = spark.read.parquet(f"{scratch}/out-left-out").collect()
+    assert [(r.file_name, r.header, r.missing) for r in left_out] == [("c.csv", ["price", "group_key"], ["prix"])]
+
+
+@pytest.mark.parametrize("output_format", ["csv", "parquet"])
+def test_json_feed_total_keeps_corrupt_text(spark, scratch, output_format):
+    from feedframe.plans.job_reports import json_corrupt_lines, json_feed_total_job
+
+    docs = [("a.json", '[{"prix": 1}, {"prix": "7"}, {"prix": 2.5}]'), ("b.json", '{"prix": 4}\n{"prix": 8\n')]
+    _feed(spark, scratch, docs=docs)
+    assert json_feed_total_job(spark, scratch, f"{scratch}/out", output_format).first().somme_prix == 7.5
+    aside = spark.read.parquet(f"{scratch}/out-records/kind=corrupt").select("file_name", "record_no", "text").collect()
+    assert aside == json_corrupt_lines(spark, scratch).collect() == [("b.json", 2, '{"prix": 8')]

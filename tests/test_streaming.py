@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from feedframe.streaming.ingest import (
+    QUARANTINE_SCHEMA,
     read_ingested,
     start_csv_ingest,
     start_dedup_ingest,
@@ -35,7 +36,7 @@ def test_dedup_and_totals_across_restarts(spark, scratch):
         spark.createDataFrame(wave, SCHEMA).write.mode("append").parquet(source)
         start_dedup_ingest(spark, source, SCHEMA, f"{scratch}/dedup", f"{scratch}/ck-dedup").awaitTermination()
         start_group_totals(spark, source, SCHEMA, f"{scratch}/totals", f"{scratch}/ck-totals").awaitTermination()
-    kept = spark.read.parquet(f"{scratch}/dedup").collect()
+    kept = read_ingested(spark, f"{scratch}/dedup", SCHEMA).collect()
     assert sorted((r.file_name, r.row_in_file) for r in kept) == [("f1", 1), ("f1", 2), ("f1", 3), ("f2", 1), ("f2", 2)]
     totals = {r.group_key: r.somme_prix for r in spark.read.parquet(f"{scratch}/totals").collect()}
     assert totals["B"] == 4.0 and totals[None] == 5.0 and totals["C"] is None and math.isnan(totals["A"])
@@ -54,23 +55,47 @@ def test_file_ingests_load_each_file_once(spark, scratch):
     with open(f"{landing}/in/d1/a.csv", "w") as fh:
         fh.write('field1;group_key;prix\n1;A;1,5\n2;"B\nb";2\n')
     start_csv_ingest(
-        spark, landing, catalogue, f"{scratch}/t", f"{scratch}/q", f"{scratch}/ck", _name_from(landing)
+        spark, landing, lambda: catalogue, f"{scratch}/t", f"{scratch}/q", f"{scratch}/ck", _name_from(landing)
     ).awaitTermination()
     with open(f"{landing}/in/d1/b.csv", "w") as fh:
         fh.write("group_key,prix\nC,3\n")
     start_csv_ingest(
-        spark, landing, catalogue, f"{scratch}/t", f"{scratch}/q", f"{scratch}/ck", _name_from(landing)
+        spark, landing, lambda: catalogue, f"{scratch}/t", f"{scratch}/q", f"{scratch}/ck", _name_from(landing)
     ).awaitTermination()
     clean = sorted((r.file_name, r.record_no, r.group_key, r.prix) for r in read_ingested(spark, f"{scratch}/t").collect())
     assert clean == [("in/d1/a.csv", 2, "B\nb", 2.0), ("in/d1/b.csv", 1, "C", 3.0)]
-    bad = read_ingested(spark, f"{scratch}/q").collect()
+    bad = read_ingested(spark, f"{scratch}/q", QUARANTINE_SCHEMA).collect()
     assert [(r.file_name, r.problem) for r in bad] == [("in/d1/a.csv", "bad_prix")]
 
     with open(f"{jlanding}/in/c.json", "w") as fh:
         fh.write('{"field1": 1, "group_key": "J", "prix": 4}\n{"broken\n')
     for _ in range(2):
         start_json_ingest(
-            spark, jlanding, catalogue, f"{scratch}/jt", f"{scratch}/jq", f"{scratch}/jck", _name_from(jlanding)
+            spark, jlanding, lambda: catalogue, f"{scratch}/jt", f"{scratch}/jq", f"{scratch}/jck", _name_from(jlanding)
         ).awaitTermination()
     assert [(r.group_key, r.prix) for r in read_ingested(spark, f"{scratch}/jt").collect()] == [("J", 4.0)]
-    assert [r.problem for r in read_ingested(spark, f"{scratch}/jq").collect()] == ["corrupt"]
+    assert [r.problem for r in read_ingested(spark, f"{scratch}/jq", QUARANTINE_SCHEMA).collect()] == ["corrupt"]
+
+
+def test_running_ingest_sees_new_catalogue_rows(spark, scratch):
+    # Made-up files: the first has only a bad price; the second is catalogued and lands while the stream runs.
+    landing, listed = f"{scratch}/landing", f"{scratch}/catalogue"
+    os.makedirs(landing)
+    columns = "file_name string, sep string"
+    spark.createDataFrame([("a.csv", None)], columns).write.parquet(listed)
+    with open(f"{landing}/a.csv", "w") as fh:
+        fh.write("group_key,prix\nA,abc\n")
+    query = start_csv_ingest(
+        spark, landing, lambda: spark.read.parquet(listed), f"{scratch}/t", f"{scratch}/q", f"{scratch}/ck",
+        _name_from(landing), available_now=False,
+    )
+    try:
+        query.processAllAvailable()
+        assert read_ingested(spark, f"{scratch}/t").collect() == []
+        spark.createDataFrame([("b.csv", ";")], columns).write.mode("append").parquet(listed)
+        with open(f"{landing}/b.csv", "w") as fh:
+            fh.write("group_key;prix\nB;2\n")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [(r.group_key, r.prix) for r in read_ingested(spark, f"{scratch}/t").collect()] == [("B", 2.0)]
