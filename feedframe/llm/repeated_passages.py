@@ -257,7 +257,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     whole = settled.where("known").select("doc_id", "tie", (at - before).alias("first"), (at - before + windows - 1 + WINDOW).alias("last"))
 
     contested = settled.where("NOT known").groupBy("doc_id", "tie").agg(F.collect_list(F.struct("anchor", "place")).alias("stretch"))
-    pieces = texts.join(contested, ["doc_id", "tie"]).select("doc_id", "tie", "bytes", F.explode("stretch").alias("s")).select("doc_id", "tie", "s.*", "bytes")
+    once = texts.groupBy("doc_id", "tie").agg(F.first("bytes").alias("bytes"))  # equal rows must not repeat each other
+    pieces = once.join(contested, ["doc_id", "tie"]).select("doc_id", "tie", "bytes", F.explode("stretch").alias("s")).select("doc_id", "tie", "s.*", "bytes")
     cut = F.substring(F.col("bytes"), (at - before + 1).cast("int"), (windows - 1 + WINDOW).cast("int"))
     pieces = pieces.select("anchor", *_PLACE, cut.alias("bytes")).repartition("anchor").sortWithinPartitions("anchor", *_PLACE)
     spans = whole.unionByName(pieces.mapInArrow(_settle_contested, _SPANS))

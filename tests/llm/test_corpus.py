@@ -72,6 +72,16 @@ def test_repeated_passages_equal_brute_force(docs, rows, odd):
     assert repeated_passages.remove_repeats(odd).count() == odd.count()
 
 
+def test_repeated_rows_keep_what_occurs_nowhere_earlier(spark):
+    chance = random.Random(7)
+    prose = lambda n: "".join(chance.choices("abcdefgh ", k=n))
+    passage, parts = prose(300), [f"{i}{prose(150)}{i}" for i in range(6)]  # digits end the shared bytes at the passage
+    first, second, last = (parts[i] + passage + parts[i + 1] for i in (0, 2, 4))
+    table = spark.createDataFrame([(1, first)] * 3 + [(2, second)] * 2 + [(None, last)] * 2, "doc_id long, text string").repartition(3)
+    got = Counter((r.doc_id, bytes(r.kept).decode()) for r in repeated_passages.remove_repeats(table).collect())
+    assert got == {(1, first): 3, (2, parts[2] + parts[3]): 2, (None, parts[4] + parts[5]): 2}
+
+
 def test_suffixes_are_sorted_within_groups():
     chance = random.Random(1)
     texts = ["".join(chance.choices("ab", k=chance.randint(0, 30))).encode() for _ in range(200)]
