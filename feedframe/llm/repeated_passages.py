@@ -7,11 +7,15 @@ hashes: all but the first go whole. Where equal anchors have different surroundi
 after the anchors and, reversed, before them are suffix-sorted. Prefix polynomial hashes and binary search give the
 common length of two suffixes in logarithmic time, mergesort puts them in order, and the bytes of neighbours verify
 the hashes. Two windows are equal just when both sorts place them in one class at the depth each side needs.
+
+At the edge of a passage that very many texts hold, one anchor has as many surroundings. Such crowded anchors are never
+sorted together: each of their windows is dealt out by a digest of its own bytes, so that no task holds them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -155,6 +159,9 @@ def repeated_windows(groups: np.ndarray, before: np.ndarray, windows: np.ndarray
 
 _PLACE = ["doc_id", "tie", "place"]
 _SPANS = "doc_id long, tie long, first long, last long"
+_FOUND = "anchor long, content long, doc_id long, tie long, place long, state byte"
+#: What is known of a stretch: nothing yet, that all its windows occur earlier, or that its anchor is crowded.
+_OPEN, _REPEAT, _CROWDED = range(3)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Table]:
@@ -181,16 +188,21 @@ def _repeats(anchor: np.ndarray, content: np.ndarray, doc_id: np.ndarray, tie: n
     return same & ((doc_id != doc_id[first]) | (tie != tie[first]) | (place != place[first]))
 
 
-def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spread(anchor: np.ndarray, content: np.ndarray, doc_id: np.ndarray, tie: np.ndarray, place: np.ndarray, state: np.ndarray) -> pa.RecordBatch:
+    """Rows of stretches. A random anchor spreads those that are not open, so that they do not meet in one task."""
+    random = _mixed(np.arange(len(anchor)).astype(np.uint64) + content.view(np.uint64)).view(np.int64)
+    anchor = np.where(state == _OPEN, anchor, random)
+    return pa.record_batch({"anchor": anchor, "content": content, "doc_id": doc_id, "tie": tie, "place": place, "state": state.astype(np.int8)})
+
+
+def _find_stretches(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     def rows(keys: list, texts: list[bytes]) -> pa.RecordBatch:
         number, anchor, content, place = stretches(texts)
         ids, ties = (np.array(k, np.int64)[number] for k in zip(*keys, strict=True))
         order = np.lexsort((place, ties, ids, content, anchor))
         anchor, content, ids, ties, place = (x[order] for x in (anchor, content, ids, ties, place))
         again = _repeats(anchor, content, ids, ties, place)
-        # settled already: a random anchor spreads these, so that a passage of many copies does not meet in one task
-        spread = _mixed(np.arange(len(anchor)).astype(np.uint64) + content.view(np.uint64)).view(np.int64)
-        return pa.record_batch({"anchor": np.where(again, spread, anchor), "content": content, "doc_id": ids, "tie": ties, "place": place, "known": again})
+        return _spread(anchor, content, ids, ties, place, np.where(again, _REPEAT, np.where(np.isin(anchor, crowded), _CROWDED, _OPEN)))
 
     keys, texts, size = [], [], 0
     for batch in batches:
@@ -205,17 +217,36 @@ def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield rows(keys, texts)
 
 
+def _part_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window of the given stretches as a stretch of its own, anchored by its digest; runs that occur earlier in the batch stay whole."""
+    for batch in batches:
+        doc_id, tie, place = (batch[c].to_numpy() for c in _PLACE)
+        windows, begin = place % _SHIFT + 1, place // _SHIFT**2 - place // _SHIFT % _SHIFT
+        texts = batch["bytes"].to_pylist()
+        digests = b"".join(blake2b(t[i : i + WINDOW], digest_size=16).digest() for t, n in zip(texts, windows.tolist(), strict=True) for i in range(n))
+        anchor, content = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        row = np.repeat(np.arange(len(texts)), windows)
+        start = begin[row] + np.arange(len(row)) - (np.cumsum(windows) - windows)[row]
+        order = np.lexsort((start, tie[row], doc_id[row], content, anchor))
+        again = np.empty(len(row), bool)
+        again[order] = _repeats(*(x[order] for x in (anchor, content, doc_id[row], tie[row], start)))
+        first = np.flatnonzero(~(again & np.r_[False, again[:-1] & (row[1:] == row[:-1])]))
+        more = np.diff(np.r_[first, len(row)]) - 1
+        row, again = row[first], again[first]
+        yield _spread(anchor[first], content[first], doc_id[row], tie[row], start[first] * _SHIFT**2 + more, np.where(again, _REPEAT, _OPEN))
+
+
 def _settle_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of stretches sorted by anchor, content and place: repeats (``known``), and firsts whose anchor has other content too."""
+    """Of stretches sorted by anchor, content and place: repeats, crowded ones, and open ones whose anchor has other content too."""
     for table in _whole_groups(batches, 2**16):
-        anchor, content, doc_id, tie, place, known = (table[c].to_numpy() for c in ("anchor", "content", *_PLACE, "known"))
-        again = known | _repeats(anchor, content, doc_id, tie, place)
+        anchor, content, doc_id, tie, place, state = (table[c].to_numpy() for c in ("anchor", "content", *_PLACE, "state"))
+        state = np.where(_repeats(anchor, content, doc_id, tie, place), _REPEAT, state)
         same_anchor = np.r_[False, anchor[1:] == anchor[:-1]]
         same = same_anchor & np.r_[False, content[1:] == content[:-1]]
         group = np.cumsum(~same_anchor) - 1
-        contested = ~same & ~known & (np.bincount(group, ~same)[group] > 1)
-        keep = np.flatnonzero(again | contested)
-        yield pa.record_batch({"anchor": anchor[keep], "doc_id": doc_id[keep], "tie": tie[keep], "place": place[keep], "known": again[keep]})
+        contested = ~same & (np.bincount(group, ~same)[group] > 1)
+        keep = np.flatnonzero((state != _OPEN) | contested)
+        yield pa.record_batch({"anchor": anchor[keep], "doc_id": doc_id[keep], "tie": tie[keep], "place": place[keep], "state": state[keep].astype(np.int8)})
 
 
 def _settle_contested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,28 +271,50 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def find_stretches(texts: DataFrame, sample: int, crowd: int) -> DataFrame:
+    """The stretches of ``texts``. An anchor is crowded if one in ``sample`` texts shows over ``crowd`` contents of it."""
+
+    def find(texts: DataFrame, crowded: np.ndarray) -> DataFrame:
+        shared = texts.sparkSession.sparkContext.broadcast(crowded)
+        return texts.mapInArrow(lambda batches: _find_stretches(batches, shared.value), _FOUND)
+
+    some = find(texts.where(F.pmod(F.xxhash64("doc_id", "tie"), F.lit(sample)) == 0), np.zeros(0, np.int64))
+    contents = some.where(F.col("state") == _OPEN).select("anchor", "content").distinct().groupBy("anchor").count()
+    return find(texts, contents.where(F.col("count") > crowd).select("anchor").toArrow()["anchor"].to_numpy())
+
+
+def remove_repeats(docs: DataFrame, sample: int = 64, crowd: int = 256) -> DataFrame:
     """doc_id, ``kept`` (the bytes that stay) and ``removed`` (maximal spans of bytes) of each document.
 
     Earlier means a smaller doc_id, or an earlier start in the same document. Overlaps count, and windows are judged on
     the input. A null text is empty. Null doc_ids come last; different texts of one doc_id are ordered by a hash, and
-    equal rows get equal results. An empty table gives an empty result.
+    equal rows get equal results. An empty table gives an empty result. ``sample`` and ``crowd`` say which anchors are
+    crowded; they change how the work is dealt out, not the result.
     """
     last = F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id")
     texts = docs.select(last, F.xxhash64("text").alias("tie"), text_or_empty().cast("binary").alias("bytes"))
-    found = texts.mapInArrow(_find_stretches, "anchor long, content long, doc_id long, tie long, place long, known boolean")
-    found = found.repartition("anchor").sortWithinPartitions("anchor", "content", *_PLACE)
-    settled = stored(found.mapInArrow(_settle_equal, "anchor long, doc_id long, tie long, place long, known boolean"), "stretches")
 
-    at, before, windows = (F.floor(F.col("place") / _SHIFT**2), F.floor(F.col("place") / _SHIFT) % _SHIFT, F.col("place") % _SHIFT + 1)
-    whole = settled.where("known").select("doc_id", "tie", (at - before).alias("first"), (at - before + windows - 1 + WINDOW).alias("last"))
+    def settle(found: DataFrame) -> DataFrame:
+        found = found.repartition("anchor").sortWithinPartitions("anchor", "content", *_PLACE)
+        return found.mapInArrow(_settle_equal, "anchor long, doc_id long, tie long, place long, state byte")
 
-    contested = settled.where("NOT known").groupBy("doc_id", "tie").agg(F.collect_list(F.struct("anchor", "place")).alias("stretch"))
+    settled = stored(settle(find_stretches(texts, sample, crowd)), "stretches")
     once = texts.groupBy("doc_id", "tie").agg(F.first("bytes").alias("bytes"))  # equal rows must not repeat each other
-    pieces = once.join(contested, ["doc_id", "tie"]).select("doc_id", "tie", "bytes", F.explode("stretch").alias("s")).select("doc_id", "tie", "s.*", "bytes")
-    cut = F.substring(F.col("bytes"), (at - before + 1).cast("int"), (windows - 1 + WINDOW).cast("int"))
-    pieces = pieces.select("anchor", *_PLACE, cut.alias("bytes")).repartition("anchor").sortWithinPartitions("anchor", *_PLACE)
-    spans = whole.unionByName(pieces.mapInArrow(_settle_contested, _SPANS))
+    at, before, windows = (F.floor(F.col("place") / _SHIFT**2), F.floor(F.col("place") / _SHIFT) % _SHIFT, F.col("place") % _SHIFT + 1)
+
+    def pieces(state: int) -> DataFrame:
+        """The stretches of a state with their bytes."""
+        of_text = settled.where(F.col("state") == state).groupBy("doc_id", "tie").agg(F.collect_list(F.struct("anchor", "place")).alias("stretch"))
+        rows = once.join(of_text, ["doc_id", "tie"]).select("doc_id", "tie", "bytes", F.explode("stretch").alias("s")).select("doc_id", "tie", "s.*", "bytes")
+        cut = F.substring(F.col("bytes"), (at - before + 1).cast("int"), (windows - 1 + WINDOW).cast("int"))
+        return rows.select("anchor", *_PLACE, cut.alias("bytes"))
+
+    whole = settled
+    if not settled.where(F.col("state") == _CROWDED).isEmpty():
+        whole = whole.unionByName(settle(pieces(_CROWDED).mapInArrow(_part_windows, _FOUND)))
+    whole = whole.where(F.col("state") == _REPEAT).select("doc_id", "tie", (at - before).alias("first"), (at - before + windows - 1 + WINDOW).alias("last"))
+    contested = pieces(_OPEN).repartition("anchor").sortWithinPartitions("anchor", *_PLACE)
+    spans = whole.unionByName(contested.mapInArrow(_settle_contested, _SPANS))
 
     spans = spans.groupBy("doc_id", "tie").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 

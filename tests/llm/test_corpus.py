@@ -66,8 +66,9 @@ def test_repeated_passages_equal_brute_force(docs, rows, odd):
                 gone[i : i + 100] = True
             seen.add(window)
         want[doc_id] = bytes(np.frombuffer(data, np.uint8)[~gone])
+    crowded = repeated_passages.remove_repeats(docs, sample=1, crowd=1).collect()
     got = repeated_passages.remove_repeats(docs).collect()
-    assert {r.doc_id: bytes(r.kept) for r in got} == want
+    assert {r.doc_id: bytes(r.kept) for r in got} == want == {r.doc_id: bytes(r.kept) for r in crowded}
     assert sum(s["last"] - s["first"] for r in got for s in r.removed) == sum(len((r[1] or "").encode()) for r in rows) - sum(map(len, want.values()))
     assert repeated_passages.remove_repeats(odd).count() == odd.count()
 
@@ -82,6 +83,15 @@ def test_repeated_rows_keep_what_occurs_nowhere_earlier(spark):
     assert got == {(1, first): 3, (2, parts[2] + parts[3]): 2, (None, parts[4] + parts[5]): 2}
 
 
+def test_edges_of_a_common_passage_do_not_meet_in_one_group(spark):
+    chance = random.Random(8)
+    prose = lambda n: "".join(chance.choices("abcdefgh ", k=n))
+    passage = prose(300)
+    table = spark.createDataFrame([(i, i, (prose(150) + passage + prose(150)).encode()) for i in range(200)], "doc_id long, tie long, bytes binary")
+    largest = lambda crowd: repeated_passages.find_stretches(table, 1, crowd).groupBy("anchor").count().agg(F.max("count")).first()[0]
+    assert largest(1000) > 100 and largest(20) <= 20 + table.rdd.getNumPartitions()
+
+
 def test_suffixes_are_sorted_within_groups():
     chance = random.Random(1)
     texts = ["".join(chance.choices("ab", k=chance.randint(0, 30))).encode() for _ in range(200)]
