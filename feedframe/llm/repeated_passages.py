@@ -2,8 +2,8 @@
 
 A window of ``WINDOW`` bytes goes if it also starts earlier. The suffix array is sampled: among the grams of a window
 the one with the least hash is its anchor, so equal windows have equal anchors at equal offsets, and only suffixes at
-anchors need sorting. An anchor stands for a stretch of windows. Stretches with equal content are settled by their
-hashes: all but the first go whole. Where equal anchors have different surroundings, the text decides: the texts
+anchors need sorting. An anchor stands for a stretch of windows. Stretches with equal content are settled by a hash and
+an independent cryptographic digest of their bytes: all but the first go whole. Where equal anchors have different surroundings, the text decides: the texts
 after the anchors and, reversed, before them are suffix-sorted. Prefix polynomial hashes and binary search give the
 common length of two suffixes in logarithmic time, mergesort puts them in order, and the bytes of neighbours verify
 the hashes. Two windows are equal just when both sorts place them in one class at the depth each side needs.
@@ -56,11 +56,12 @@ def _mixed(h: np.ndarray) -> np.ndarray:
 
 
 def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Stretches of windows with a common anchor: text number, anchor hash, content hash and packed place."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    """Stretches of windows with a common anchor: text number, anchor hash, content hash, digest and packed place."""
+    joined = b"".join(texts)
+    data = np.frombuffer(joined, np.uint8)
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     if len(data) < WINDOW:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     hashes = PrefixHashes(data)
     grams = _mixed(hashes.of(np.arange(len(data) - GRAM + 1), GRAM))
     least, where, reach = grams, np.arange(len(grams)), 1
@@ -73,15 +74,16 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     number = np.repeat(np.arange(len(texts)), np.maximum(0, lengths))
     starts = np.flatnonzero(np.arange(len(where)) + WINDOW <= ends[number[: len(where)]])  # windows inside one text
     if not len(starts):
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     anchors, of_text = where[starts], number[starts]
     first = np.r_[0, np.flatnonzero((np.diff(anchors) != 0) | (np.diff(of_text) != 0)) + 1]
     windows = np.diff(np.r_[first, len(starts)])
     begin, anchor, of_text = starts[first], anchors[first], of_text[first]
     before = anchor - begin
     content = _mixed(hashes.of(begin, windows - 1 + WINDOW) + (before * _SHIFT + windows).astype(np.uint64))
+    digests = b"".join(blake2b(joined[a:b], digest_size=8).digest() for a, b in zip(begin.tolist(), (begin + windows - 1 + WINDOW).tolist(), strict=True))
     place = ((anchor - (ends - lengths)[of_text]) * _SHIFT + before) * _SHIFT + windows - 1
-    return of_text, grams[anchor].view(np.int64), content.view(np.int64), place
+    return of_text, grams[anchor].view(np.int64), content.view(np.int64), np.frombuffer(digests, np.int64), place
 
 
 def suffix_sort(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +161,8 @@ def repeated_windows(groups: np.ndarray, before: np.ndarray, windows: np.ndarray
 
 _PLACE = ["doc_id", "tie", "place"]
 _SPANS = "doc_id long, tie long, first long, last long"
-_FOUND = "anchor long, content long, doc_id long, tie long, place long, state byte"
+_CONTENT = ["anchor", "content", "digest"]
+_FOUND = "anchor long, content long, digest long, doc_id long, tie long, place long, state byte"
 #: What is known of a stretch: nothing yet, that all its windows occur earlier, or that its anchor is crowded.
 _OPEN, _REPEAT, _CROWDED = range(3)
 
@@ -181,28 +184,35 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.
         yield pa.Table.from_batches(held)
 
 
-def _repeats(anchor: np.ndarray, content: np.ndarray, doc_id: np.ndarray, tie: np.ndarray, place: np.ndarray) -> np.ndarray:
+def _same_content(anchor: np.ndarray, content: np.ndarray, digest: np.ndarray) -> np.ndarray:
+    """Which stretches have the content of the one before."""
+    same = np.zeros(len(anchor), bool)
+    same[1:] = (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1]) & (digest[1:] == digest[:-1])
+    return same
+
+
+def _repeats(anchor: np.ndarray, content: np.ndarray, digest: np.ndarray, doc_id: np.ndarray, tie: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Of stretches in this order of columns: which have an equal one at an earlier place."""
-    same = np.r_[False, (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])] if len(anchor) else np.zeros(0, bool)
+    same = _same_content(anchor, content, digest)
     first = np.maximum.accumulate(np.where(same, 0, np.arange(len(anchor))))
     return same & ((doc_id != doc_id[first]) | (tie != tie[first]) | (place != place[first]))
 
 
-def _spread(anchor: np.ndarray, content: np.ndarray, doc_id: np.ndarray, tie: np.ndarray, place: np.ndarray, state: np.ndarray) -> pa.RecordBatch:
+def _spread(anchor: np.ndarray, content: np.ndarray, digest: np.ndarray, doc_id: np.ndarray, tie: np.ndarray, place: np.ndarray, state: np.ndarray) -> pa.RecordBatch:
     """Rows of stretches. A random anchor spreads those that are not open, so that they do not meet in one task."""
     random = _mixed(np.arange(len(anchor)).astype(np.uint64) + content.view(np.uint64)).view(np.int64)
     anchor = np.where(state == _OPEN, anchor, random)
-    return pa.record_batch({"anchor": anchor, "content": content, "doc_id": doc_id, "tie": tie, "place": place, "state": state.astype(np.int8)})
+    return pa.record_batch({"anchor": anchor, "content": content, "digest": digest, "doc_id": doc_id, "tie": tie, "place": place, "state": state.astype(np.int8)})
 
 
 def _find_stretches(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     def rows(keys: list, texts: list[bytes]) -> pa.RecordBatch:
-        number, anchor, content, place = stretches(texts)
+        number, anchor, content, digest, place = stretches(texts)
         ids, ties = (np.array(k, np.int64)[number] for k in zip(*keys, strict=True))
-        order = np.lexsort((place, ties, ids, content, anchor))
-        anchor, content, ids, ties, place = (x[order] for x in (anchor, content, ids, ties, place))
-        again = _repeats(anchor, content, ids, ties, place)
-        return _spread(anchor, content, ids, ties, place, np.where(again, _REPEAT, np.where(np.isin(anchor, crowded), _CROWDED, _OPEN)))
+        order = np.lexsort((place, ties, ids, digest, content, anchor))
+        anchor, content, digest, ids, ties, place = (x[order] for x in (anchor, content, digest, ids, ties, place))
+        again = _repeats(anchor, content, digest, ids, ties, place)
+        return _spread(anchor, content, digest, ids, ties, place, np.where(again, _REPEAT, np.where(np.isin(anchor, crowded), _CROWDED, _OPEN)))
 
     keys, texts, size = [], [], 0
     for batch in batches:
@@ -223,26 +233,26 @@ def _part_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         doc_id, tie, place = (batch[c].to_numpy() for c in _PLACE)
         windows, begin = place % _SHIFT + 1, place // _SHIFT**2 - place // _SHIFT % _SHIFT
         texts = batch["bytes"].to_pylist()
-        digests = b"".join(blake2b(t[i : i + WINDOW], digest_size=16).digest() for t, n in zip(texts, windows.tolist(), strict=True) for i in range(n))
-        anchor, content = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        digests = b"".join(blake2b(t[i : i + WINDOW], digest_size=24).digest() for t, n in zip(texts, windows.tolist(), strict=True) for i in range(n))
+        anchor, content, digest = np.frombuffer(digests, np.int64).reshape(-1, 3).T
         row = np.repeat(np.arange(len(texts)), windows)
         start = begin[row] + np.arange(len(row)) - (np.cumsum(windows) - windows)[row]
-        order = np.lexsort((start, tie[row], doc_id[row], content, anchor))
+        order = np.lexsort((start, tie[row], doc_id[row], digest, content, anchor))
         again = np.empty(len(row), bool)
-        again[order] = _repeats(*(x[order] for x in (anchor, content, doc_id[row], tie[row], start)))
+        again[order] = _repeats(*(x[order] for x in (anchor, content, digest, doc_id[row], tie[row], start)))
         first = np.flatnonzero(~(again & np.r_[False, again[:-1] & (row[1:] == row[:-1])]))
         more = np.diff(np.r_[first, len(row)]) - 1
         row, again = row[first], again[first]
-        yield _spread(anchor[first], content[first], doc_id[row], tie[row], start[first] * _SHIFT**2 + more, np.where(again, _REPEAT, _OPEN))
+        yield _spread(anchor[first], content[first], digest[first], doc_id[row], tie[row], start[first] * _SHIFT**2 + more, np.where(again, _REPEAT, _OPEN))
 
 
 def _settle_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of stretches sorted by anchor, content and place: repeats, crowded ones, and open ones whose anchor has other content too."""
     for table in _whole_groups(batches, 2**16):
-        anchor, content, doc_id, tie, place, state = (table[c].to_numpy() for c in ("anchor", "content", *_PLACE, "state"))
-        state = np.where(_repeats(anchor, content, doc_id, tie, place), _REPEAT, state)
+        anchor, content, digest, doc_id, tie, place, state = (table[c].to_numpy() for c in (*_CONTENT, *_PLACE, "state"))
+        state = np.where(_repeats(anchor, content, digest, doc_id, tie, place), _REPEAT, state)
         same_anchor = np.r_[False, anchor[1:] == anchor[:-1]]
-        same = same_anchor & np.r_[False, content[1:] == content[:-1]]
+        same = _same_content(anchor, content, digest)
         group = np.cumsum(~same_anchor) - 1
         contested = ~same & (np.bincount(group, ~same)[group] > 1)
         keep = np.flatnonzero((state != _OPEN) | contested)
@@ -279,7 +289,7 @@ def find_stretches(texts: DataFrame, sample: int, crowd: int) -> DataFrame:
         return texts.mapInArrow(lambda batches: _find_stretches(batches, shared.value), _FOUND)
 
     some = find(texts.where(F.pmod(F.xxhash64("doc_id", "tie"), F.lit(sample)) == 0), np.zeros(0, np.int64))
-    contents = some.where(F.col("state") == _OPEN).select("anchor", "content").distinct().groupBy("anchor").count()
+    contents = some.where(F.col("state") == _OPEN).select(*_CONTENT).distinct().groupBy("anchor").count()
     return find(texts, contents.where(F.col("count") > crowd).select("anchor").toArrow()["anchor"].to_numpy())
 
 
@@ -295,7 +305,7 @@ def remove_repeats(docs: DataFrame, sample: int = 64, crowd: int = 256) -> DataF
     texts = docs.select(last, F.xxhash64("text").alias("tie"), text_or_empty().cast("binary").alias("bytes"))
 
     def settle(found: DataFrame) -> DataFrame:
-        found = found.repartition("anchor").sortWithinPartitions("anchor", "content", *_PLACE)
+        found = found.repartition("anchor").sortWithinPartitions(*_CONTENT, *_PLACE)
         return found.mapInArrow(_settle_equal, "anchor long, doc_id long, tie long, place long, state byte")
 
     settled = stored(settle(find_stretches(texts, sample, crowd)), "stretches")

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,15 @@ def test_edges_of_a_common_passage_do_not_meet_in_one_group(spark):
     assert largest(1000) > 100 and largest(20) <= 20 + table.rdd.getNumPartitions()
 
 
+def test_equal_hashes_of_different_bytes_are_no_repeat():
+    """The colliding hashes are made up for the test."""
+    same, zero = [5, 5, 5], [0, 0, 0]
+    columns = {"anchor": same, "content": same, "digest": [1, 1, 2], "doc_id": [1, 2, 3], "tie": zero, "place": zero}
+    batch = pa.record_batch({k: pa.array(v, pa.int64()) for k, v in columns.items()} | {"state": pa.array(zero, pa.int8())})
+    (settled,) = repeated_passages._settle_equal(iter([batch]))
+    assert dict(zip(settled["doc_id"].to_pylist(), settled["state"].to_pylist(), strict=True)) == {1: 0, 2: 1, 3: 0}
+
+
 def test_suffixes_are_sorted_within_groups():
     chance = random.Random(1)
     texts = ["".join(chance.choices("ab", k=chance.randint(0, 30))).encode() for _ in range(200)]
