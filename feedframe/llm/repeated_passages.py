@@ -309,13 +309,15 @@ def remove_repeats(docs: DataFrame, sample: int = 64, crowd: int = 256) -> DataF
         return found.mapInArrow(_settle_equal, "anchor long, doc_id long, tie long, place long, state byte")
 
     settled = stored(settle(find_stretches(texts, sample, crowd)), "stretches")
-    once = texts.groupBy("doc_id", "tie").agg(F.first("bytes").alias("bytes"))  # equal rows must not repeat each other
+    # equal rows must not repeat each other, so they are one until the end
+    once = texts.groupBy("doc_id", "tie").agg(F.first("bytes").alias("bytes"), F.count("*").alias("copies"))
     at, before, windows = (F.floor(F.col("place") / _SHIFT**2), F.floor(F.col("place") / _SHIFT) % _SHIFT, F.col("place") % _SHIFT + 1)
 
     def pieces(state: int) -> DataFrame:
         """The stretches of a state with their bytes."""
         of_text = settled.where(F.col("state") == state).groupBy("doc_id", "tie").agg(F.collect_list(F.struct("anchor", "place")).alias("stretch"))
-        rows = once.join(of_text, ["doc_id", "tie"]).select("doc_id", "tie", "bytes", F.explode("stretch").alias("s")).select("doc_id", "tie", "s.*", "bytes")
+        some = once.where("copies > 0")  # always so; with the same columns in use, all joins share one shuffle of the texts
+        rows = some.join(of_text, ["doc_id", "tie"]).select("doc_id", "tie", "bytes", F.explode("stretch").alias("s")).select("doc_id", "tie", "s.*", "bytes")
         cut = F.substring(F.col("bytes"), (at - before + 1).cast("int"), (windows - 1 + WINDOW).cast("int"))
         return rows.select("anchor", *_PLACE, cut.alias("bytes"))
 
@@ -340,8 +342,8 @@ def remove_repeats(docs: DataFrame, sample: int = 64, crowd: int = 256) -> DataF
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, kind)], ["kept", "removed"])
 
     result = F.arrow_udf(keep, "kept binary, removed array<struct<first: long, last: long>>")("bytes", "spans").alias("r")
-    rows = texts.join(spans, ["doc_id", "tie"], "left").select(F.nullif("doc_id", F.lit(2**63 - 1)).alias("doc_id"), result)
-    return rows.select("doc_id", "r.*")
+    rows = once.join(spans, ["doc_id", "tie"], "left").select(F.nullif("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "copies", result)
+    return rows.select("doc_id", "r", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc_id", "r.*")
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
