@@ -4,8 +4,8 @@ Encoding starts from single characters. An agenda holds every pair of neighbouri
 the pair of the best score is merged first, of equal ones the leftmost, until no pair is left. No piece reaches across
 the start of white space, so a text is cut there, and each distinct chunk goes through the agenda once per task.
 
-Each batch of texts is also encoded and decoded by the sentencepiece library. Should the two ever differ (a vocabulary
-with user-defined symbols, say), the library's result is returned and the row is marked.
+In each batch, the new chunks are also encoded and decoded by the sentencepiece library. Should the two ever differ (a
+vocabulary with user-defined symbols, say), the library encodes the whole texts instead, and their rows are marked.
 """
 
 from __future__ import annotations
@@ -81,12 +81,22 @@ class PieceVocabulary:
             return [known]
         return [self.byte_ids[b] for b in symbol.encode("utf-8")] if self.byte_ids else [self.unknown]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``; each byte that isn't part of a character becomes U+FFFD."""
+    def characters(self, ids: list[int]) -> str:
+        """The characters that ``ids`` stand for; each byte that isn't part of one becomes U+FFFD."""
         text = b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "surrogateescape")
-        text = re.sub("[\udc80-\udcff]", "�", text) if not text.isascii() else text
+        return text if text.isascii() else re.sub("[\udc80-\udcff]", "�", text)
+
+    def decode(self, ids: list[int]) -> str:
+        """The text of ``ids``, without the space that encoding put before it."""
         first = next((self.text[i] for i in ids if self.bytes[i]), "")
-        return text[1:] if self.leads_with_space and first.startswith(" ") else text
+        return self.characters(ids)[self.leads_with_space and first.startswith(" ") :]
+
+    def confirms(self, found: dict[str, list[int]]) -> bool:
+        """Whether the library gives all these chunks the ids found for them, and the same text back."""
+        if self.leads_with_space:  # the library puts a space before each text, but an empty one
+            found = {c[1:]: ids for c, ids in found.items() if c[0] == " " and c != " "} | {c: self.encode(" " + c) for c in found if c[0] != " "}
+        right = self.library.encode(list(found), num_threads=1)
+        return right == list(found.values()) and self.library.decode(right) == list(map(self.decode, right))
 
 
 def in_groups(texts: Iterator[str], most: int = GROUP_CHARS) -> Iterator[list[str]]:
@@ -106,7 +116,7 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     """Per row of ``docs``: doc_id, n_tokens, ids, decoded and agreed.
 
     ``ids`` lists the ids in decimal, joined by single spaces and closed by the end id; ``decoded`` is their text;
-    ``agreed`` tells that the agenda found what the library finds. A null text counts as empty and has only the end id.
+    ``agreed`` is false where the library's result had to replace the agenda's. A null text counts as empty and has only the end id.
     Null keys, repeated rows and extra columns make no difference; an empty table gives an empty result.
     """
 
@@ -114,29 +124,31 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
         known = PieceVocabulary(model)
         names = list(map(str, range(len(known.text))))
         spell = lambda ids: " ".join(map(names.__getitem__, ids))
-        remembered: dict[str, str] = {}
-
-        def by_agenda(text: str) -> str:
-            chunks = known.chunks.findall(text.replace("▁", " "))
-            for chunk in set(chunks).difference(remembered):
-                remembered[chunk] = spell(known.encode(chunk))
-            return " ".join([*map(remembered.__getitem__, chunks), names[known.end]])
-
+        ids_of: dict[str, str] = {}
+        text_of: dict[str, str] = {}
         for batch in batches:
             at = 0
             for texts in in_groups(text.as_py() or "" for text in batch.column(1)):
-                if len(remembered) > REMEMBERED_CHUNKS:
-                    remembered.clear()
-                ids = [by_agenda(text) for text in known.library.normalize(texts)]
-                checked = known.library.encode(texts, add_eos=True, num_threads=1)
-                right, decoded = list(map(spell, checked)), known.library.decode(checked)
-                agreed = [a == b and known.decode(c) == d for a, b, c, d in zip(ids, right, checked, decoded, strict=True)]
+                if len(ids_of) > REMEMBERED_CHUNKS:
+                    ids_of.clear()
+                    text_of.clear()
+                split = [known.chunks.findall(text.replace("▁", " ")) for text in known.library.normalize(texts)]
+                new = {chunk: known.encode(chunk) for chunk in set().union(*split).difference(ids_of)}
+                agreed = known.confirms(new)
+                if agreed:
+                    ids_of.update((chunk, spell(ids)) for chunk, ids in new.items())
+                    text_of.update((chunk, known.characters(ids)) for chunk, ids in new.items())
+                    ids = [" ".join([*map(ids_of.__getitem__, chunks), names[known.end]]) for chunks in split]
+                    decoded = ["".join(map(text_of.__getitem__, chunks))[known.leads_with_space :] for chunks in split]
+                else:
+                    right = known.library.encode(texts, add_eos=True, num_threads=1)
+                    ids, decoded = list(map(spell, right)), known.library.decode(right)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column(0).slice(at, len(texts)),
-                    "n_tokens": pa.array(map(len, checked), pa.int64()),
-                    "ids": pa.array(right, pa.string()),
+                    "n_tokens": pa.array([x.count(" ") + 1 for x in ids], pa.int64()),
+                    "ids": pa.array(ids, pa.string()),
                     "decoded": pa.array(decoded, pa.string()),
-                    "agreed": pa.array(agreed, pa.bool_()),
+                    "agreed": pa.array([agreed] * len(texts), pa.bool_()),
                 })
                 at += len(texts)
 

@@ -180,3 +180,12 @@ def test_an_empty_table_gives_empty_results(spark, scratch):
     assert periodic_runs.run_report(empty).collect() == []
     assert piece_encoding.encode_texts(empty, f"{FOLDER}/{piece_encoding.VOCABULARY}").collect() == []
     assert token_alignment.alignment_report(spark, scratch).collect() == []
+
+
+def test_the_library_decides_where_the_agenda_differs(docs, rows, monkeypatch):
+    model = f"{FOLDER}/{piece_encoding.VOCABULARY}"
+    wanted = piece_encoding.encode_texts(docs, model).drop("agreed").collect()
+    monkeypatch.setattr(piece_encoding.PieceVocabulary, "confirms", lambda self, found: False)
+    found = piece_encoding.encode_texts(docs, model)
+    assert found.select("agreed").distinct().collect() == [(False,)]
+    _equal(found.drop("agreed").collect(), map(tuple, wanted))
