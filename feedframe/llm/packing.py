@@ -13,7 +13,9 @@ import random
 import sys
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import filterfalse, pairwise
+from threading import Timer
 from types import ModuleType
 
 import numpy as np
@@ -31,8 +33,8 @@ VOCABULARY = "word_bpe_49k.json"
 LOT_PIECES, ISLANDS, ROUNDS = 8192, 2, 2
 #: Packings per island and children per round.
 POPULATION, CHILDREN = 4, 12
-#: Words whose ids a Python worker remembers, and texts looked up at once.
-REMEMBERED_WORDS, GROUP_TEXTS = 1_000_000, 256
+#: Words whose ids a Python worker remembers, for how many idle seconds it does, and texts looked up at once.
+REMEMBERED_WORDS, REMEMBERED_SECONDS, GROUP_TEXTS = 1_000_000, 3, 256
 #: Marks that may end a word. The apostrophe is not among them: it starts tokens such as 's.
 MARKS = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
@@ -75,12 +77,24 @@ class _WordIds(dict):
         self.update(zip(new, (ids[i:j] for i, j in pairwise(cuts)), strict=True))
 
 
-def _word_ids(vocabulary: str) -> _WordIds:
-    """This worker's word ids. Spark reuses a Python worker for many tasks; a module of its own outlives each of them."""
+@contextmanager
+def _word_ids(vocabulary: str) -> Iterator[_WordIds]:
+    """This worker's word ids, for the length of a task.
+
+    Spark reuses a Python worker for many tasks, so a module of its own keeps the ids for the next one. If none comes
+    soon, they are dropped: the worker may then serve other jobs, which need the memory.
+    """
     kept = vars(sys.modules.setdefault("feedframe_word_ids", ModuleType("feedframe_word_ids")))
-    if vocabulary not in kept:
-        kept[vocabulary] = _WordIds(vocabulary)
-    return kept[vocabulary]
+    if timer := kept.pop("timer", None):
+        timer.cancel()
+    known = kept.pop(vocabulary, None) or _WordIds(vocabulary)
+    try:
+        yield known
+    finally:
+        kept[vocabulary] = known
+        kept["timer"] = timer = Timer(REMEMBERED_SECONDS, kept.pop, (vocabulary, None))
+        timer.daemon = True
+        timer.start()
 
 
 def tokenize(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
@@ -92,16 +106,16 @@ def tokenize(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS,
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = _word_ids(vocabulary)
-        for texts in batches:
-            pieces = []
-            for at in range(0, len(texts), GROUP_TEXTS):
-                split = [(t.as_py() or "").encode("utf-8", "surrogatepass").lower().split() for t in texts[at : at + GROUP_TEXTS]]
-                known.learn(set().union(*split))
-                for words in split:
-                    ids = b"".join(map(known.__getitem__, words)) + end
-                    pieces.append([ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)])
-            yield pa.array(pieces, pa.list_(pa.binary()))
+        with _word_ids(vocabulary) as known:
+            for texts in batches:
+                pieces = []
+                for at in range(0, len(texts), GROUP_TEXTS):
+                    split = [(t.as_py() or "").encode("utf-8", "surrogatepass").lower().split() for t in texts[at : at + GROUP_TEXTS]]
+                    known.learn(set().union(*split))
+                    for words in split:
+                        ids = b"".join(map(known.__getitem__, words)) + end
+                        pieces.append([ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)])
+                yield pa.array(pieces, pa.list_(pa.binary()))
 
     cut.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     rows = docs.select("doc_id", F.posexplode(F.arrow_udf(cut, "array<binary>")("text")).alias("piece", "ids"))
