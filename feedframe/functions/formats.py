@@ -18,6 +18,9 @@ SUPPORTED_FORMATS = ("csv", "json", "parquet")
 # The JSON layouts: one document per file, or one record per line.
 JSON_LAYOUTS = ("document", "lines")
 
+# Parser options for JSON as its standard defines it.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # A leading scheme and authority, such as hdfs://namenode:9000 or file://.
 _SCHEME_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*"
 
@@ -93,17 +96,22 @@ def first_nonblank_line(body: Column | str) -> Column:
     return F.regexp_extract(_col(body), r"^\s*([^\n]*)", 1)
 
 
-def is_complete_object(text: Column | str) -> Column:
-    """True when the text, on its own, is one complete JSON object.
+def is_one_json_value(text: Column | str) -> Column:
+    """True when the whole text is one valid JSON value of any kind.
 
-    A valid JSON value that starts with ``{`` and ends with ``}`` once outer
-    white space is removed is an object with nothing after it.
+    Spark's parser stops after the first value. So the text is parsed twice, as the only element of a list and as
+    a field of an object: whatever follows a value fits into one of the two at most. Repeated keys are valid.
     """
+    t = _col(text)
+    listed = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<string>", STRICT_JSON)
+    named = F.from_json(F.concat(F.lit('{"v":'), t, F.lit("}")), "v string", STRICT_JSON)["v"]
+    return F.coalesce((F.size(listed) == 1) & (named.isNotNull() | F.get(listed, F.lit(0)).isNull()), F.lit(False))
+
+
+def is_complete_object(text: Column | str) -> Column:
+    """True when the text, on its own, is one complete JSON object."""
     t = F.trim(_col(text), F.lit(" \t\r\n"))
-    return F.coalesce(
-        t.startswith("{") & t.endswith("}") & F.try_parse_json(t).isNotNull(),
-        F.lit(False),
-    )
+    return F.when(t.startswith("{") & t.endswith("}"), is_one_json_value(t)).otherwise(F.lit(False))
 
 
 def json_layout_col(body: Column | str) -> Column:

@@ -43,6 +43,12 @@ def default_file_system(spark: SparkSession) -> str:
     return spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system its path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def qualify(path: str, default_fs: str = "file:///") -> str:
     """A comparable form of a path: scheme and authority kept or taken from ``default_fs``, dots and slashes normalised."""
     if not has_scheme(path) and not default_fs.lower().startswith("file:"):

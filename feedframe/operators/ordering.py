@@ -86,16 +86,18 @@ def sort_with_position(
     return number_partitions(stable(sort_by(df, value, tie_break)), out)
 
 
-def number_stored_rows(df: DataFrame, out: str = "position") -> DataFrame:
-    """Number rows of a stored Parquet dataset by part-file name, then row order in the file.
+def number_stored_rows(df: DataFrame, out: str = "position", whole_files: bool = False) -> DataFrame:
+    """Number rows of a stored dataset by part-file name, then row order in the file.
 
-    Uses the hidden file metadata columns; the per-file table of counts is one
-    row per part file.
+    Parquet tells each row's place in its file. Text formats don't; with ``whole_files`` the place comes from the running
+    ids of a scan that never splits a file. The per-file table of counts is one row per part file.
     """
-    rows = df.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_idx"))
-    counts = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    place = F.monotonically_increasing_id() if whole_files else F.col("_metadata.row_index")
+    rows = df.select("*", F.col("_metadata.file_name").alias("_file"), place.alias("_idx"))
+    counts = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
     offsets = counts.select(
         "_file",
+        "_first",
         F.coalesce(
             F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
@@ -103,7 +105,6 @@ def number_stored_rows(df: DataFrame, out: str = "position") -> DataFrame:
     )
     return (
         rows.join(F.broadcast(offsets), "_file")
-        .withColumn(out, (F.col("_offset") + F.col("_idx") + 1).cast("bigint"))
-        .drop("_file", "_idx", "_offset")
+        .withColumn(out, (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("bigint"))
+        .drop("_file", "_idx", "_first", "_offset")
     )
-

@@ -7,12 +7,12 @@ lazy DataFrame; the loads also write their clean and quarantine tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedframe.functions.formats import format_from_name_col, format_from_path_col, json_layout_col
 from feedframe.functions.paths import refused_col
-from feedframe.functions.text import decimal_from_text, whole_from_text
+from feedframe.functions.text import canonical_text, decimal_from_text, whole_from_text
 from feedframe.operators.aggregates import total_and_count_by
 from feedframe.plans.feeds import (
     KIND,
@@ -336,3 +336,33 @@ def sender_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     senders = load(spark, data_dir, "feed_files").select("file_name", "sender")
     records = _all_formats(spark, data_dir).join(senders, "file_name", "left")
     return total_and_count_by(records, ["sender", "group_key"], "prix", "somme_prix", "n_records")
+
+
+def sender_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sender's mean price per group beside the mean of all other senders, to find prices in a wrong unit.
+
+    The others' mean adds up the sums of the senders before and after, so a sender's own prices never touch it, not
+    even NaN. A group's prices are summed per sender first; only those sums meet.
+    """
+    senders = load(spark, data_dir, "feed_files").select("file_name", "sender")
+    priced = _all_formats(spark, data_dir).where("prix IS NOT NULL").join(senders, "file_name", "left")
+    sums = priced.groupBy("sender", "group_key").agg(F.count("*").alias("n_prix"), F.sum("prix").alias("total"))
+    group = Window.partitionBy("group_key").rowsBetween(Window.unboundedPreceding, -1)
+    before, after = group.orderBy(F.asc_nulls_first("sender")), group.orderBy(F.desc_nulls_last("sender"))
+    others = lambda c: F.coalesce(F.sum(c).over(before), F.lit(0)) + F.coalesce(F.sum(c).over(after), F.lit(0))
+    rows = sums.withColumns({"n_autres": others("n_prix"), "total_autres": others("total")})
+    return rows.select(
+        "sender", "group_key", "n_prix", (F.col("total") / F.col("n_prix")).alias("moyenne_prix"),
+        "n_autres", F.when(F.col("n_autres") > 0, F.col("total_autres") / F.col("n_autres")).alias("moyenne_autres"),
+    )
+
+
+def group_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group keys that differ only in case, outer white space or Unicode form, since they split a group's totals.
+
+    Only the distinct keys are brought into their canonical form, which Spark has no function for.
+    """
+    keys = _all_formats(spark, data_dir).where("group_key IS NOT NULL").groupBy("group_key").agg(F.count("*").alias("n_records"))
+    forms = keys.select("group_key", canonical_text("group_key").alias("canonical_key"), "n_records")
+    alike = F.count("*").over(Window.partitionBy("canonical_key"))
+    return forms.withColumn("alike", alike).where("alike > 1").drop("alike")

@@ -14,7 +14,8 @@ the clean table and the quarantine to the caller (see :func:`split_problems`).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 from feedframe.functions.text import bad_number_text, decimal_from_text, whole_from_text
 from feedframe.operators.dedup import keep_one_per
 from feedframe.sources.delimited import cell_at, read_delimited_lines
-from feedframe.sources.json_text import read_json_docs
+from feedframe.sources.json_text import read_json_docs, read_json_folder
 from feedframe.sources.text_files import read_lines
 
+log = logging.getLogger(__name__)
+
 # Columns of a loaded price record, in order.
 RECORD_COLUMNS = ("file_name", "record_no", "field1", "group_key", "prix")
 
@@ -71,8 +74,8 @@ def csv_records_from_files(
     return csv_records(read_lines(spark, paths, name=name), files)
 
 
-def csv_records(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """Typed records of every delimited file, with ``problem``.
+def csv_records(lines: DataFrame, files: DataFrame | None = None, *, spelling: bool = False) -> DataFrame:
+    """Typed records of every delimited file, with ``problem``; with ``spelling``, ``prix_text`` is the price's cell.
 
     ``field1`` is the cell as a whole number, ``prix`` the cell as a plain
     decimal (digits, optional sign, dot), both NULL otherwise. ``problem`` is
@@ -93,16 +96,20 @@ def csv_records(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
         "group_key",
         decimal_from_text("prix_text").alias("prix"),
         problem.alias("problem"),
+        *(["prix_text"] if spelling else []),
     )
 
 
-def json_records(docs: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """Typed records of every JSON file, with ``problem``: ``corrupt`` or ``bad_prix``."""
+def json_records(docs: DataFrame, files: DataFrame | None = None, *, spelling: bool = False) -> DataFrame:
+    """Typed records of every JSON file, with ``problem``: ``corrupt`` or ``bad_prix``.
+
+    With ``spelling``, ``prix_text`` is a price given as text, else NULL.
+    """
     recs = read_json_docs(docs, files)
     problem = F.when(F.col("corrupt_record").isNotNull(), F.lit("corrupt")).when(
         F.col("bad_prix"), F.lit("bad_prix")
     )
-    return recs.select(*RECORD_COLUMNS, problem.alias("problem"))
+    return recs.select(*RECORD_COLUMNS, problem.alias("problem"), *(["prix_text"] if spelling else []))
 
 
 def parquet_records(price_rows: DataFrame) -> DataFrame:
@@ -143,6 +150,39 @@ def write_with_quarantine(records: DataFrame, root: str) -> tuple[str, str]:
     return f"{root}/{KIND}=clean", f"{root}/{KIND}=quarantine"
 
 
+def store_json_records(records: DataFrame, root: str) -> DataFrame:
+    """Store JSON records in one job, those that do not parse apart with their text; return them as stored.
+
+    ``records`` holds ``corrupt_record``, the text of a record that does not parse, else NULL. The records are the table
+    ``<root>/kind=record``, the others ``<root>/kind=corrupt``, and their number is logged.
+    """
+    kind = F.when(F.col("corrupt_record").isNull(), F.lit("record")).otherwise(F.lit("corrupt"))
+    records = records.withColumn(KIND, kind).withColumnRenamed("corrupt_record", "text")
+    records.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(KIND).parquet(root)
+    kept = records.sparkSession.read.schema(records.schema).parquet(root)
+    log.info("%d JSON records do not parse and are kept aside", kept.where("kind = 'corrupt'").count())
+    return kept
+
+
+def load_json_folder(
+    spark: SparkSession,
+    path: str,
+    root: str,
+    *,
+    name: Callable[[Column], Column] | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Load a folder of JSON files, each in its own layout, into the table ``<root>/kind=record``.
+
+    No catalogue is needed: each file's content decides its layout, so other files never change its rows. Text that is
+    no record is kept in ``<root>/kind=corrupt``. Returns every record with ``corrupt``; ``name`` turns a file's full
+    path into its ``file_name``.
+    """
+    records = read_json_folder(spark, path, name=name, options=options)
+    kept = store_json_records(records.select(*RECORD_COLUMNS, "corrupt_record"), root)
+    return kept.select(*RECORD_COLUMNS, (F.col(KIND) == "corrupt").alias("corrupt"))
+
+
 def all_formats(
     lines: DataFrame, docs: DataFrame, price_rows: DataFrame, files: DataFrame | None = None
 ) -> DataFrame:

@@ -7,8 +7,6 @@ job wrote as a lazy DataFrame.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from feedframe.operators.aggregates import total, total_by
 from feedframe.operators.dedup import keep_one_per
 from feedframe.plans.daily_load import load_staged_day, read_loaded, stage_by_day
 from feedframe.plans.feed_reports import scan_csv
-from feedframe.plans.feeds import REQUIRED_COLUMNS, csv_cells
+from feedframe.plans.feeds import RECORD_COLUMNS, REQUIRED_COLUMNS, csv_cells, csv_records, json_records, store_json_records
 from feedframe.plans.jobs import (
     DEFAULT_OUTPUT_FORMAT,
     job_output,
@@ -26,15 +24,13 @@ from feedframe.plans.jobs import (
     sorted_export,
     sorted_frame_export,
 )
+from feedframe.plans.quarantine import LOAD, clean_records, replay, respelled_price, store_first_load
 from feedframe.plans.tables import load, table_path
 from feedframe.workspace import new_folder
 from feedframe.sinks.writers import write_table
 from feedframe.sources.delimited import header_split
 from feedframe.sources.json_text import read_json_docs
 
-log = logging.getLogger(__name__)
-
-
 # Reference SQL (DuckDB, tables as views under their names) stating what each job writes.
 
 PRICE_TOTAL_SQL = "SELECT SUM(prix) AS somme_prix FROM price_rows"
@@ -131,12 +127,7 @@ def json_feed_total_job(
     """
     out = destination or new_folder(spark, "json-feed-total")
     recs = read_json_docs(load(spark, data_dir, "json_docs"), load(spark, data_dir, "feed_files"))
-    kind = F.when(F.col("corrupt_record").isNull(), F.lit("record")).otherwise(F.lit("corrupt"))
-    recs = recs.select("file_name", "record_no", "prix", F.col("corrupt_record").alias("text"), kind.alias("kind"))
-    whole = {"partitionOverwriteMode": "static"}
-    write_table(recs, out + "-records", "parquet", "overwrite", whole, partition_by=("kind",))
-    kept = spark.read.schema(recs.schema).parquet(out + "-records")
-    log.info("%d JSON records do not parse and are kept aside", kept.where("kind = 'corrupt'").count())
+    kept = store_json_records(recs.select("file_name", "record_no", "prix", "corrupt_record"), out + "-records")
     write_table(total(kept.where("kind = 'record'")), out, output_format, options=job_write_options(output_format))
     return job_output(spark, out, output_format, schema="somme_prix DOUBLE")
 
@@ -179,3 +170,18 @@ def daily_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for day_folder in stage_by_day(load(spark, data_dir, "price_rows"), staged):
         load_staged_day(spark, staged, table, day_folder)
     return read_loaded(spark, table)
+
+
+def quarantine_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delimited and JSON files, then recover the records whose price only needed another reading.
+
+    A price with a decimal comma (``12,50``) or given as JSON text moves its record from the quarantine to the clean
+    table. Returns the recovered records.
+    """
+    root, files = new_folder(spark, "replayed-feed"), load(spark, data_dir, "feed_files")
+    from_csv = csv_records(load(spark, data_dir, "csv_lines"), files, spelling=True)
+    from_json = json_records(load(spark, data_dir, "json_docs"), files, spelling=True)
+    tagged = [from_csv.withColumn("source_format", F.lit("csv")), from_json.withColumn("source_format", F.lit("json"))]
+    store_first_load(tagged[0].unionByName(tagged[1]), root)
+    number = replay(spark, root, respelled_price)
+    return clean_records(spark, root).where(F.col(LOAD) == number).select("source_format", *RECORD_COLUMNS)

@@ -21,7 +21,7 @@ from feedframe.functions.formats import format_from_name, format_from_path
 from feedframe.functions.paths import check_destination, default_file_system, resolve
 from feedframe.operators.aggregates import KEY, VALUE
 from feedframe.operators.transforms import Transform, apply_transform
-from feedframe.operators.ordering import number_partitions, number_stored_rows, sort_by, stable
+from feedframe.operators.ordering import number_stored_rows, sort_by
 from feedframe.sinks.writers import CSV_EXACT_OPTIONS, CSV_EXACT_READ_OPTIONS, write_table
 from feedframe.sources.readers import read_table
 
@@ -91,23 +91,14 @@ def sorted_export(
     """The sort job: write the table ordered by ``value`` as several ordered part files.
 
     Returns the written rows with ``position``, each row's 1-based place when
-    part files are taken in name order and rows in file order. Parquet output
-    is numbered from the stored files themselves. For text output the sorted
-    table is first materialised in the checkpoint folder, so the written files
-    and the positions come from the same rows, and part ``i`` is written from
-    partition ``i`` of the range-partitioned sort.
+    part files are taken in name order and rows in file order. The rows are
+    written once and numbered from the stored files.
     """
-    out_fmt = format_from_name(output_format)
     src, dst = resolve(source, base_uri), resolve(destination, base_uri)
     check_destination(src, dst, default_file_system(spark))
-    sorted_rows = sort_by(read_table(spark, src), value, tie_break)
-    if out_fmt == "parquet":
-        # Parquet files know each row's place: number the stored rows, no extra copy.
-        write_table(sorted_rows, dst, out_fmt, "overwrite", write_options)
-        return number_stored_rows(spark.read.parquet(dst), position)
-    ordered = stable(sorted_rows)
-    write_table(ordered, dst, out_fmt, "overwrite", job_write_options(out_fmt, write_options))
-    return number_partitions(ordered, position)
+    return sorted_frame_export(
+        read_table(spark, src), dst, value=value, tie_break=tie_break, output_format=output_format, write_options=write_options, position=position
+    )
 
 
 def sorted_frame_export(
@@ -115,14 +106,21 @@ def sorted_frame_export(
     destination: str,
     *,
     value: str = VALUE,
+    tie_break: tuple[str, ...] = (),
     output_format: str = DEFAULT_OUTPUT_FORMAT,
+    write_options: Mapping[str, str] | None = None,
     position: str = "position",
 ) -> DataFrame:
     """:func:`sorted_export` for a table already loaded as a DataFrame."""
-    out_fmt = format_from_name(output_format)
-    ordered = stable(sort_by(df, value))
-    write_table(ordered, destination, out_fmt, "overwrite", job_write_options(out_fmt, None))
-    return number_partitions(ordered, position)
+    spark, out_fmt = df.sparkSession, format_from_name(output_format)
+    options = job_write_options(out_fmt, write_options)
+    # Part i is written from partition i of the range-partitioned sort.
+    write_table(sort_by(df, value, tie_break), destination, out_fmt, "overwrite", options)
+    if out_fmt == "parquet":
+        return number_stored_rows(spark.read.parquet(destination), position)
+    # Read a file at a time, as quoted cells may hold line breaks.
+    stored = job_output(spark, destination, out_fmt, schema=df.schema, options={**options, "multiLine": str(out_fmt == "csv").lower()})
+    return number_stored_rows(stored, position, whole_files=True)
 
 
 def job_output(

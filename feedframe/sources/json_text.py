@@ -4,21 +4,34 @@ A delivered JSON file is one row ``(file_name, body)``. Its layout is either a
 *document* (one JSON value: an array whose elements are the records, or a lone
 object) or *lines* (one record per line). The layout comes from the sender when
 declared, else from the first non-blank line: a complete object on its own
-means lines. Both layouts are parsed by Spark's JSON and VARIANT functions, so
-a record's field types are checked exactly: a JSON number is a number, the text
-``"12,50"`` is not.
+means lines. A folder of JSON files without a catalogue is read by
+:func:`read_json_folder`, which judges each file as a whole.
+
+Both layouts are parsed by Spark's JSON and VARIANT functions, so a record's
+field types are checked exactly: a JSON number is a number, the text ``"12,50"``
+is not. A key that a record repeats is valid JSON; its last value counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.functions.formats import is_complete_object, json_layout_col
+from feedframe.functions.formats import STRICT_JSON, is_complete_object, json_layout_col
+from feedframe.sources.readers import files_by_json_layout
+from feedframe.sources.text_files import read_lines
 
 # Nested object some senders add to a record.
 META_TYPE = "struct<canal:string,tags:array<string>>"
 
+# The fields of a record, each with the type that its JSON text gives it.
+_FIELDS = "field1 variant, group_key variant, prix variant, meta variant"
+
+# A string in a list of records that may look like a record once it is unquoted.
+_QUOTED_BRACE = r'"\s*(\{|\\)'
+
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
@@ -36,9 +49,8 @@ def with_layout(docs: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
 
 
 def parsed(text: Column) -> Column:
-    """The text as VARIANT when it is one JSON object, else NULL."""
-    t = F.trim(text, F.lit(" \t\r\n"))
-    return F.when(t.startswith("{") & t.endswith("}"), F.try_parse_json(t))
+    """The known fields of a text that is one JSON object, else NULL."""
+    return F.when(is_complete_object(text), F.from_json(text, _FIELDS, STRICT_JSON))
 
 
 def line_records(docs: DataFrame) -> DataFrame:
@@ -47,11 +59,13 @@ def line_records(docs: DataFrame) -> DataFrame:
     Returns ``file_name``, ``record_no`` (the physical line number) and ``text``.
     """
     lines = docs.select("file_name", F.posexplode(F.split("body", "\n")).alias("pos", "line"))
-    return lines.select(
-        "file_name",
-        (F.col("pos") + 1).cast("bigint").alias("record_no"),
-        F.regexp_replace("line", r"\r\z", "").alias("text"),
-    ).where(F.trim(F.col("text"), F.lit(" \t\r\n")) != "")
+    return _text_records(lines.select("file_name", (F.col("pos") + 1).alias("line_no"), "line"))
+
+
+def _text_records(lines: DataFrame) -> DataFrame:
+    text = F.regexp_replace("line", r"\r\z", "").alias("text")
+    records = lines.select("file_name", F.col("line_no").cast("bigint").alias("record_no"), text)
+    return records.where(F.trim(F.col("text"), F.lit(" \t\r\n")) != "")
 
 
 def document_records(docs: DataFrame) -> DataFrame:
@@ -61,34 +75,33 @@ def document_records(docs: DataFrame) -> DataFrame:
     The document is cut into its elements as text first, so only single
     records are parsed into VARIANT values.
     """
-    body = F.trim(F.col("body"), F.lit(" \t\r\n"))
-    elements = F.when(body.startswith("["), F.from_json(body, "array<string>"))
+    body = F.trim(F.col("body"), F.lit(" \t\r\n\ufeff"))
+    typed = F.when(body.rlike(_QUOTED_BRACE), F.transform(F.from_json(body, "array<variant>", STRICT_JSON), lambda x: F.to_json(x)))
+    elements = F.when(body.startswith("["), F.coalesce(typed, F.from_json(body, "array<string>", STRICT_JSON)))
     lone = F.when(is_complete_object(body), F.array(body))
     items = docs.select("file_name", F.posexplode(F.coalesce(elements, lone, F.array("body"))).alias("pos", "text"))
     return items.select("file_name", (F.col("pos") + 1).cast("bigint").alias("record_no"), "text")
 
 
-def _kind(v: Column, key: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{key}", "variant"))
-
-
 def record_fields(v: Column) -> dict[str, Column]:
-    """Typed fields of one parsed record (VARIANT, NULL when it did not parse).
+    """Typed fields of one record given by :func:`parsed`.
 
     ``field1``: a whole JSON number, else NULL. ``group_key``: a JSON string,
-    else NULL. ``prix``: a JSON number, else NULL. ``meta``: the nested object.
+    else NULL. ``prix``: a JSON number, else NULL. ``prix_text``: a price given
+    as a JSON string, else NULL. ``meta``: the nested object.
     ``bad_prix``: prix is present, not null and not a number.
     """
-    k_f1, k_gk, k_px = _kind(v, "field1"), _kind(v, "group_key"), _kind(v, "prix")
-    f1_d = F.try_variant_get(v, "$.field1", "double")
+    k_f1, k_gk, k_px = (F.schema_of_variant(v[key]) for key in ("field1", "group_key", "prix"))
+    f1_d = F.try_variant_get(v["field1"], "$", "double")
     return {
         "field1": F.when(
             k_f1.rlike(_NUMERIC) & (f1_d == F.floor(f1_d)),
-            F.try_variant_get(v, "$.field1", "bigint"),
+            F.try_variant_get(v["field1"], "$", "bigint"),
         ),
-        "group_key": F.when(k_gk == "STRING", F.try_variant_get(v, "$.group_key", "string")),
-        "prix": F.when(k_px.rlike(_NUMERIC), F.try_variant_get(v, "$.prix", "double")),
-        "meta": F.try_variant_get(v, "$.meta", META_TYPE),
+        "group_key": F.when(k_gk == "STRING", F.try_variant_get(v["group_key"], "$", "string")),
+        "prix": F.when(k_px.rlike(_NUMERIC), F.try_variant_get(v["prix"], "$", "double")),
+        "prix_text": F.when(k_px == "STRING", F.try_variant_get(v["prix"], "$", "string")),
+        "meta": F.try_variant_get(v["meta"], "$", META_TYPE),
         "bad_prix": F.coalesce(k_px.isNotNull() & (k_px != "VOID") & ~k_px.rlike(_NUMERIC), F.lit(False)),
     }
 
@@ -98,7 +111,7 @@ def read_json_docs(docs: DataFrame, layouts: DataFrame | None = None) -> DataFra
 
     Returns ``file_name``, ``layout``, ``record_no`` (array position for
     documents, physical line for lines), ``field1``, ``group_key``, ``prix``,
-    ``meta``, ``bad_prix`` and ``corrupt_record`` (the text of a record that
+    ``prix_text``, ``meta``, ``bad_prix`` and ``corrupt_record`` (the text of a record that
     does not parse as an object, else NULL).
     """
     docs = with_layout(docs.select("file_name", "body"), layouts)
@@ -108,7 +121,38 @@ def read_json_docs(docs: DataFrame, layouts: DataFrame | None = None) -> DataFra
     )
     # A file arrives as one row; the text of its records is spread over tasks
     # before it is parsed, so one large file is not parsed by a single task.
-    records = lines.unionByName(documents).repartition("file_name", "record_no").withColumn("_v", parsed(F.col("text")))
+    return _typed_records(lines.unionByName(documents).repartition("file_name", "record_no"))
+
+
+def read_json_folder(
+    spark: SparkSession,
+    path: str,
+    *,
+    name: Callable[[Column], Column] | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Every record of the JSON files stored under ``path``, each file read in its own layout.
+
+    A file that is one JSON value as a whole is a document; any other has one record per line, so a damaged line
+    costs no other record. Columns as in :func:`read_json_docs`; ``name`` turns a file's full path into its
+    ``file_name``. Files of lines are read in parallel splits, documents one per task.
+    """
+    opts = {"recursiveFileLookup": "true", **dict(options or {})}
+    files = files_by_json_layout(spark, path, opts)
+    file_name = name(F.col("_metadata.file_path")) if name else F.col("_metadata.file_path")
+    parts = []
+    if by_line := files.get("lines"):
+        parts.append(_text_records(read_lines(spark, by_line, name=name, options=opts)).withColumn("layout", F.lit("lines")))
+    if whole := files.get("document", []):
+        docs = spark.read.options(**opts).text(whole, wholetext=True).select(file_name.alias("file_name"), F.col("value").alias("body"))
+        parts.append(document_records(docs).withColumn("layout", F.lit("document")).repartition("file_name", "record_no"))
+    if not parts:
+        parts.append(spark.createDataFrame([], "file_name string, record_no bigint, text string, layout string"))
+    return _typed_records(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]))
+
+
+def _typed_records(records: DataFrame) -> DataFrame:
+    records = records.withColumn("_v", parsed(F.col("text")))
     fields = record_fields(F.col("_v"))
     return records.select(
         "file_name",

@@ -8,6 +8,7 @@ and the session's default file system is never changed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from urllib.parse import unquote
 
@@ -19,6 +20,7 @@ from feedframe.functions.formats import (
     JSON_LAYOUTS,
     format_from_name,
     format_from_path,
+    is_one_json_value,
 )
 from feedframe.functions.paths import resolve
 from feedframe.sinks.writers import NULL_MARKER, unescape_null_marker
@@ -41,27 +43,39 @@ def read_source(
     return reader.load(path)
 
 
-def files_by_json_layout(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> dict[str, list[str]]:
-    """The JSON files under ``path`` by layout, each judged by all of its lines.
+def files_by_json_layout(spark: SparkSession, path: str | list[str], options: Mapping[str, str] | None = None) -> dict[str, list[str]]:
+    """The JSON files under ``path`` by layout, as paths that can be read again.
 
-    A file is a ``document`` when a line opens an array or when most lines are not whole objects; else it has one
-    record per line, of which some may be damaged. Files without text are left out.
+    A file that is one JSON value as a whole is a ``document``; any other has one record per line (``lines``). When
+    the first line is a whole value and more lines follow, the file can't be a document, so only the others are read
+    as a whole. Files without text are left out. The driver holds a row per file, as it does to plan any scan.
     """
-    text = spark.read.options(**dict(options or {})).text(path)
-    line = F.btrim("value", F.lit(" \t\r\n\ufeff"))
-    whole = line.startswith("{") & line.endswith("}")
-    files = text.select(F.col("_metadata.file_path").alias("file"), line.alias("line"), whole.alias("whole")).where("line <> ''")
-    document = F.bool_or(F.col("line").startswith("[")) | (F.count_if(~F.col("whole")) > F.count_if("whole"))
-    found: dict[str, list[str]] = {}
-    for row in files.groupBy("file").agg(document.alias("document")).orderBy("file").collect():  # a row per file
-        found.setdefault("document" if row.document else "lines", []).append(unquote(row.file))
-    return found
+    reader = spark.read.options(**dict(options or {}))
+    blank = F.lit(" \t\r\n\ufeff")
+    lines = reader.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"),
+        F.btrim("value", blank).alias("line"),
+    ).where("line <> ''")
+    first = F.min_by(F.when(F.col("place").isNotNull(), is_one_json_value("line")), "place")
+    files = lines.groupBy("file").agg(((F.count("*") > 1) & F.coalesce(first, F.lit(False))).alias("by_line")).orderBy("file").collect()
+    found = {"lines": [_as_path(r.file) for r in files if r.by_line], "document": []}
+    if rest := [_as_path(r.file) for r in files if not r.by_line]:
+        whole = reader.text(rest, wholetext=True).select(F.col("_metadata.file_path").alias("file"), is_one_json_value(F.btrim("value", blank)).alias("one"))
+        for row in whole.orderBy("file").collect():
+            found["document" if row.one else "lines"].append(_as_path(row.file))
+    return {layout: names for layout, names in found.items() if names}
+
+
+def _as_path(file: str) -> str:
+    """The path of a file given by its URI, with the characters escaped that would make it a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file))
 
 
 def _read_json_by_file(spark: SparkSession, path: str, options: Mapping[str, str], schema: StructType | str | None) -> DataFrame:
     """All records of a folder whose JSON files may differ in layout."""
     files = files_by_json_layout(spark, path, options)
-    if len(files) < 2:
+    if len(files) < 2:  # one layout: the path itself also keeps its partition columns
         layout = next(iter(files), "lines")
         return read_source(spark, "json", path, {"multiLine": str(layout == "document").lower(), **options}, schema)
     base = {} if any(c in path for c in "*?[{") else {"basePath": path}

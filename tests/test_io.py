@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedframe.functions.formats import UnsupportedFormatError
 from feedframe.functions.paths import UnsafeDestinationError
+from feedframe.plans import jobs
 from feedframe.plans.jobs import copy_dataset, job_output, run_job, sorted_export
 from feedframe.sinks.writers import (
     CSV_EXACT_OPTIONS,
@@ -363,3 +364,65 @@ def test_rerun_without_problems_removes_the_earlier_quarantine(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert [r.kind for r in spark.read.parquet(f"{scratch}/t").collect()] == ["clean"]
+
+
+def test_one_damaged_line_costs_no_other_record(spark, scratch):
+    folder = os.path.join(scratch, "damaged")
+    os.makedirs(folder)
+    lines = lambda first: "".join(f'{{"group_key":"g","prix":{i}}}\n' for i in range(first, first + 10))
+    damaged = _put(folder, "a.json", lines(0) + "[broken\n")
+    assert read_table(spark, damaged).where("prix IS NOT NULL").count() == 10
+    _put(folder, "x[1].json", "[broken\n" + lines(10))
+    assert sorted(r.prix for r in read_table(spark, folder, "json").where("prix IS NOT NULL").collect()) == list(range(20))
+    out = run_job(spark, folder, f"{scratch}/damaged-sum", transform="sum", input_format="json")
+    assert job_output(spark, out).first()[0] == 190
+    copy = copy_dataset(spark, folder, f"{scratch}/damaged-copy", "json")
+    assert read_table(spark, copy, "json").agg(F.sum("prix")).first()[0] == 190
+
+
+def test_json_folder_reads_each_file_in_its_own_layout(spark, scratch):
+    from feedframe.plans.feeds import load_json_folder
+
+    folder = os.path.join(scratch, "folder")
+    os.makedirs(folder)
+    texts = {
+        "doc.json": '[\n {"prix": 1, "field1": 2.0},\n "{}", null, {"prix": "3"}\n]',
+        "lone.json": '\ufeff{\n "group_key": " é"\n}',
+        "lines.json": '\n{"prix":1,"prix":2}\r\n[{"prix":3}]\n{"prix":4} {"prix":5}\n{"field1":1.5}',
+        "x{1}*.json": '{"prix":6}\n{"prix":7}',
+        "number.json": "12",
+        "empty.json": " \n",
+    }
+    for name, text in texts.items():
+        _put(folder, name, text)
+    name = lambda path: F.regexp_extract(F.url_decode(path), "([^/]*)$", 1)
+    want = {
+        "doc.json": [(1, 2, None, 1.0, False), (2, None, None, None, True), (3, None, None, None, True), (4, None, None, None, False)],
+        "lone.json": [(1, None, " é", None, False)],
+        "lines.json": [(2, None, None, 2.0, False), (3, None, None, None, True), (4, None, None, None, True), (5, None, None, None, False)],
+        "x{1}*.json": [(1, None, None, 6.0, False), (2, None, None, 7.0, False)],
+        "number.json": [(1, None, None, None, True)],
+    }
+    got = load_json_folder(spark, folder, f"{scratch}/loaded", name=name)
+    assert sorted(map(tuple, got.collect())) == sorted((f, *r) for f, rows in want.items() for r in rows)
+    texts_aside = spark.read.parquet(f"{scratch}/loaded/kind=corrupt").where("file_name = 'lines.json'")
+    assert sorted(r.text for r in texts_aside.collect()) == ['[{"prix":3}]', '{"prix":4} {"prix":5}']
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json", "parquet"])
+def test_sorted_export_is_written_once_and_numbered_as_stored(spark, scratch, fmt, monkeypatch):
+    rows = [(i * 37 % 101 / 4 if i % 9 else None, f'line "{i}"\nnext, \\N' if i % 5 else None, i) for i in range(400)]
+    source = f"{scratch}/in.parquet"
+    spark.createDataFrame(rows, "prix double, note string, id int").repartition(5).write.parquet(source)
+    written = []
+    monkeypatch.setattr(jobs, "write_table", lambda df, path, *args, **kw: written.append(path) or write_table(df, path, *args, **kw))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = sorted_export(spark, source, f"{scratch}/out", output_format=fmt).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert written == [f"{scratch}/out"] and sorted((r.id, r.prix, r.note) for r in got) == sorted((i, p, n) for p, n, i in rows)
+    parts = sorted(f for f in os.listdir(f"{scratch}/out") if f.startswith("part-"))
+    stored = [r.id for part in parts for r in job_output(spark, f"{scratch}/out/{part}", fmt, schema="prix double, note string, id int").collect()]
+    assert len(parts) > 1 and stored == [r.id for r in sorted(got, key=lambda r: r.position)]
+    assert [r.position for r in sorted(got, key=lambda r: (r.prix is not None, r.prix, r.position))] == list(range(1, 401))

@@ -15,9 +15,9 @@ import re
 
 import pytest
 
-from feedframe.plans import feed_reports, job_reports, price_reports, storage_reports
+from feedframe.plans import feed_reports, job_reports, price_reports, price_trends, storage_reports
 
-MODULES = (price_reports, feed_reports, job_reports, storage_reports)
+MODULES = (price_reports, price_trends, feed_reports, job_reports, storage_reports)
 QUERIES = {
     name: fn
     for m in MODULES

@@ -14,6 +14,7 @@ import pytest
 from feedframe.plans import feed_reports as fr
 from feedframe.plans import job_reports as jr
 from feedframe.plans import price_reports as pr
+from feedframe.plans import price_trends as pt
 from feedframe.plans import storage_reports as sr
 
 TABLES = ("feed_files", "csv_lines", "json_docs", "price_rows", "price_details")
@@ -31,6 +32,10 @@ CASES = {
     "deduplicated totals by day": (pr.daily_folder_group_totals, pr.DEDUPLICATED_TOTALS_BY_DAY_SQL),
     "late prices by day": (pr.late_price_report, pr.LATE_PRICES_BY_DAY_SQL),
     "lateness by sender": (pr.sender_lateness, pr.LATENESS_BY_SENDER_SQL),
+    "quotes against last week": (pt.quote_check_job, pt.QUOTES_AGAINST_LAST_WEEK_SQL),
+    "mean price by month": (pt.monthly_price_trend, pt.MEAN_PRICE_BY_MONTH_SQL),
+    "price index by month": (pt.monthly_price_index, pt.PRICE_INDEX_BY_MONTH_SQL),
+    "valid quotes by day": (pt.valid_quote_calendar, pt.VALID_QUOTES_BY_DAY_SQL),
     "format by extension": (fr.scan_by_extension, fr.FORMAT_BY_EXTENSION_SQL),
     "format by declared name": (fr.scan_by_format, fr.FORMAT_BY_DECLARED_NAME_SQL),
     "json layout": (fr.json_layout_detection, fr.JSON_LAYOUT_SQL),
