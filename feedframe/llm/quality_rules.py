@@ -6,8 +6,8 @@ Labelled documents choose the cutoff. Going from lenient to strict, a cutoff is
 binomial (Clopper-Pearson) upper bound on the share of good documents it rejects stays within the allowed
 risk. The walk ends at the first failure, so testing many cutoffs costs no confidence; the error rate is
 divided by the number of strata (Bonferroni), so all strata hold together. Among the certified cutoffs the one
-that best separates bad from good documents is used. Strata with too few labels to certify anything are pooled
-into one; if the pool has too few as well, nothing in it is rejected.
+that best separates bad from good documents is used. A stratum with too few labels to certify anything rejects
+nothing beyond the base rules, so the bound holds in every stratum.
 """
 
 from __future__ import annotations
@@ -130,11 +130,6 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = MAX_FALSE_
     counts = known.groupBy("stratum").agg(*(c.alias(n) for c, n in zip([F.count_if(good), F.count_if(~good), *rejected], names, strict=True)))
     counts = stored(counts, "label-counts")
     share = error / max(1, counts.count())
-    fewest = math.log(share) / math.log1p(-risk)  # with fewer good documents not even zero rejections are certain enough
-
-    counts = counts.withColumn("pooled", F.col("good") < fewest)
-    group = ["pooled", F.when(~F.col("pooled"), F.col("stratum")).alias("own")]
-    groups = counts.groupBy(*group).agg(F.collect_list(F.struct("stratum")).alias("strata"), *(F.sum(n).alias(n) for n in names))
     listed = lambda kind: F.array(*(f"{kind}_{i}" for i in range(len(CUTOFFS))))
 
     @F.pandas_udf("double")
@@ -142,8 +137,7 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = MAX_FALSE_
         rows = zip(good, bad, good_rejected, bad_rejected, strict=True)
         return pd.Series([choose_cutoff(*row, risk, share) for row in rows], dtype="float64")
 
-    groups = groups.select("strata", cutoff("good", "bad", listed("good"), listed("bad")).alias("cutoff"))
-    return groups.select(F.explode("strata").alias("s"), "cutoff").select("s.stratum", "cutoff")
+    return counts.select("stratum", cutoff("good", "bad", listed("good"), listed("bad")).alias("cutoff"))
 
 
 def judge(measured: DataFrame, labels: DataFrame, risk: float = MAX_FALSE_REJECTION, error: float = ERROR_RATE) -> DataFrame:

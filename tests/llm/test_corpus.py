@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from feedframe.llm import fingerprints, language_model, line_dedup, packing, quality_rules
 from feedframe.llm import repeated_passages, sharding, simhash, source_mix, web_archives
 from feedframe.llm.components import component_roots
+from feedframe.llm.tables import WORD
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, row string, hash string"
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), packing.VOCABULARY)
@@ -205,12 +207,29 @@ def test_quality_counts_and_bounds(spark, docs, odd):
         assert judged.count() == table.count() and judged.where("kept AND base_failed").count() == 0
 
 
+def test_quality_counts_equal_brute_force(docs, rows):
+    measured = {r.doc_id: r for r in quality_rules.measure(docs).collect()}
+    for doc_id, text, *_ in rows:
+        text = text or ""
+        words, lines = re.findall(WORD, text), [x for x in text.split("\n") if re.search(WORD, x)]
+        seen, marked = Counter(zip(words, words[1:], words[2:])), set()
+        for i, window in enumerate(zip(words, words[1:], words[2:])):
+            marked.update({i, i + 1, i + 2} if seen[window] > 1 else ())
+        want = (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), sum(n - 1 for n in Counter(lines).values()), len(marked))
+        got = measured[doc_id]
+        assert (got.n_words, got.word_chars, got.n_symbols, got.n_dup_lines, got.n_repeat_words) == want
+        assert got.base_failed == (want[0] < 50 or 100 * want[4] > 50 * want[0])
+
+
 def test_cutoffs_reject_bad_and_spare_good(spark):
+    # of the small stratum, only good documents are labelled, and they strain more than the others' bad ones
     rows = [(i, "en" if i % 2 else None, False, 0.5 if i % 10 else 2.0) for i in range(4000)]
+    few = spark.createDataFrame([(5000 + i, "xx", False, 2.5) for i in range(10)], "doc_id long, stratum string, base_failed boolean, strain double")
     measured = spark.createDataFrame(rows, "doc_id long, stratum string, base_failed boolean, strain double")
-    labels = measured.select("doc_id", (F.col("strain") < 1).cast("int").alias("quality"))
-    judged = quality_rules.judge(measured, labels)
-    assert judged.where("kept <> (strain < 1)").count() == 0
+    labels = measured.select("doc_id", (F.col("strain") < 1).cast("int").alias("quality")).union(few.selectExpr("doc_id", "1"))
+    judged = quality_rules.judge(measured.union(few), labels)
+    assert judged.where("stratum IS DISTINCT FROM 'xx' AND kept <> (strain < 1)").count() == 0
+    assert judged.where("stratum = 'xx' AND kept").count() == 10
 
 
 def test_packing_round_trip(docs, rows, odd):
