@@ -6,7 +6,8 @@ against the stored runs (an anti join finds the lines they lack) and then added
 level holds ``fan_out`` runs they are compacted into one run of the next level, so a batch never rewrites
 the whole store and the number of runs stays logarithmic.
 
-Batches go from the largest doc_id to the smallest, so the first sighting is the document that keeps the line.
+Batches go from the largest doc_id to the smallest, so the first sighting is the document that keeps the line. Only a
+first sighting names its document: the anti join decides which line stays.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from feedframe.llm.tables import WHITE_SPACE, ascii_lower, cut_points, documents
 MIN_CHARS, MIN_DOCUMENTS = 40, 5
 #: The corpus is added in so many batches; a level is compacted when it holds so many runs.
 BATCHES, FAN_OUT = 4, 2
+#: A line that makes up more than this share of all lines is looked up by a broadcast, so there are at most so many.
+COMMON_SHARE = 1 / 1000
 
 HASH = ["line_hash", "line_check"]
 
@@ -31,9 +34,9 @@ def line_key(line: Column) -> Column:
     return ascii_lower(F.btrim(line, F.lit(WHITE_SPACE)))
 
 
-def _hashes(key: Column) -> Column:
+def _hashes(key: str) -> list[Column]:
     """Two hashes: 128 bits keep different lines apart at any corpus size."""
-    return F.struct(F.xxhash64(key).alias(HASH[0]), F.xxhash64(F.lit("check"), key).alias(HASH[1]))
+    return [F.xxhash64(key).alias(HASH[0]), F.xxhash64(F.lit("check"), key).alias(HASH[1])]
 
 
 class LineRuns:
@@ -67,11 +70,24 @@ class LineRuns:
 
     @staticmethod
     def _merged(runs: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, runs).groupBy(HASH).agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
+        # of all sightings just one, the first, has a keeper
+        return reduce(DataFrame.unionByName, runs).groupBy(HASH).agg(F.sum("n_docs").alias("n_docs"), F.min("keeper").alias("keeper"))
 
     def shared_by(self, min_documents: int) -> DataFrame:
-        """(line_hash, line_check, keeper) of the lines that at least ``min_documents`` documents hold."""
-        return self._merged(self.runs()).where(F.col("n_docs") >= min_documents).select(*HASH, "keeper")
+        """(line_hash, line_check, n_docs, keeper) of the lines that at least ``min_documents`` documents hold."""
+        return self._merged(self.runs()).where(F.col("n_docs") >= min_documents)
+
+
+def _with_keeper(lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """``lines`` that are ``shared``, with their keeper. A very common line stays spread over the tasks."""
+    shared = stored(shared, "shared-lines")
+    common = F.col("n_docs") > lines.count() * COMMON_SHARE
+    found = lines.join(F.broadcast(shared.where(common).select(*HASH, F.col("keeper").alias("common_keeper"))), HASH, "left")
+    # lines that are found already are dealt out by their place, under which no line is stored
+    open_hash = F.when(F.col("common_keeper").isNull(), F.col(HASH[0])).otherwise(F.xxhash64("doc_id", "place"))
+    rest = shared.where(~common).select(F.col(HASH[0]).alias("of"), F.col(HASH[1]).alias("of_check"), "keeper")
+    found = found.withColumn("open", open_hash).join(rest, (F.col("open") == F.col("of")) & (F.col(HASH[1]) == F.col("of_check")), "left")
+    return found.withColumn("keeper", F.coalesce("common_keeper", "keeper")).where("keeper IS NOT NULL")
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES, fan_out: int = FAN_OUT) -> DataFrame:
@@ -82,23 +98,31 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
     line. A null or empty text is one empty line. Rows with the same doc_id count as one document; rows
     without a doc_id are neither counted nor changed. An empty table gives an empty result.
     """
-    long_keys = F.filter(F.transform(F.split(text_or_empty(), "\n"), line_key), lambda k: F.char_length(k) >= min_chars)
+    all_lines = F.split(text_or_empty(), "\n")
+    version = F.xxhash64("text").alias("version")  # rows with the same doc_id may have different texts
     batch = F.lit(0)
     for cut in cut_points(docs, "doc_id", batches):
         batch = batch + (F.col("doc_id") <= F.lit(cut)).cast("int")
-    lines = docs.where("doc_id IS NOT NULL").select("doc_id", batch.alias("batch"), F.explode(F.array_distinct(F.transform(long_keys, _hashes))).alias("hash"))
-    lines = stored(lines.select("hash.*", "doc_id", "batch"), "lines", partition_by="batch")
+    lines = docs.where("doc_id IS NOT NULL").select("doc_id", version, batch.alias("batch"), F.posexplode(all_lines).alias("place", "line"))
+    lines = lines.withColumn("line", line_key(F.col("line"))).where(F.char_length("line") >= min_chars)
+    lines = stored(lines.select(*_hashes("line"), "doc_id", "version", "place", "batch"), "lines", partition_by="batch")
     runs = LineRuns(fan_out)
     for i in range(batches):
         runs.add(lines.where(F.col("batch") == i).select(*HASH, "doc_id").distinct())
 
-    extra = lines.join(runs.shared_by(min_documents), HASH).where("doc_id <> keeper")
-    extra = extra.groupBy("doc_id").agg(F.collect_set(F.struct(*HASH)).alias("extra"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text").join(extra, "doc_id", "left")
-    all_lines = F.split(text_or_empty(), "\n")
-    stay = F.filter(all_lines, lambda x: ~F.array_contains("extra", _hashes(line_key(x))))
-    rows = rows.select("row", F.size(all_lines).cast("long").alias("n_lines"), F.when(F.col("extra").isNull(), all_lines).otherwise(stay).alias("stay"))
-    return rows.select("row", F.array_join("stay", "\n").alias("kept"), "n_lines", (F.col("n_lines") - F.size("stay")).alias("n_dropped"))
+    extra = _with_keeper(lines, runs.shared_by(min_documents)).where("doc_id <> keeper")
+    extra = extra.groupBy("doc_id", "version").agg(F.collect_set("place").alias("extra"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", version).join(extra, ["doc_id", "version"], "left")
+    n_lines, dropped = F.size(all_lines), F.coalesce(F.size("extra"), F.lit(0))
+    stay = F.array_except(F.sequence(F.lit(0), n_lines - 1), F.col("extra"))
+    kept = F.when(F.col("extra").isNull(), text_or_empty()).otherwise(F.array_join(_lines_at(all_lines, stay), "\n"))
+    return rows.select("row", kept.alias("kept"), n_lines.cast("long").alias("n_lines"), dropped.cast("long").alias("n_dropped"))
+
+
+def _lines_at(lines: Column, places: Column) -> Column:
+    """The lines at ``places``; both are worked out once per text, not once per line."""
+    both = F.transform(F.array(F.struct(lines.alias("lines"), places.alias("places"))), lambda x: F.transform(x["places"], lambda i: F.get(x["lines"], i)))
+    return F.get(both, F.lit(0))
 
 
 def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,6 +131,23 @@ def test_shared_lines_equal_brute_force(docs, rows, odd):
     assert line_dedup.drop_shared_lines(odd).count() == odd.count()
 
 
+def test_the_first_sighting_keeps_a_line(spark, monkeypatch):
+    line = "a line that five documents share, made up for the test"
+    table = spark.createDataFrame([(i, f"{i}\n{line}") for i in range(12)], "doc_id long, text string")
+    holders = lambda: [r.row.doc_id for r in line_dedup.drop_shared_lines(table).where("n_dropped = 0").collect()]
+    assert holders() == [11]
+    join = type(table).join
+    monkeypatch.setattr(type(table), "join", lambda a, b, on=None, how=None: a if how == "left_anti" else join(a, b, on, how))
+    assert holders() != [11]
+
+
+def test_rows_of_one_doc_id_lose_their_own_lines(spark):
+    line = "a line that many documents share, made up for the test"
+    table = spark.createDataFrame([(i, line) for i in range(9)] + [(0, f"x\n{line}\ny\n{line}"), (0, "x\ny\nz")], "doc_id long, text string")
+    got = Counter((r.row.doc_id, r.kept, r.n_dropped) for r in line_dedup.drop_shared_lines(table).collect())
+    assert got == {(0, "x\ny", 2): 1, (0, "x\ny\nz", 0): 1, (8, line, 0): 1, **{(i, "", 1): 1 for i in range(8)}}
+
+
 def test_near_duplicates_equal_brute_force(docs, rows, odd):
     prints = {r[0]: simhash.fingerprint(r[1]) % 2**64 for r in rows}
     parent = {i: i for i in prints}
