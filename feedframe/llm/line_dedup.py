@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.llm.tables import WHITE_SPACE, ascii_lower, cut_points, documents, stored, text_or_empty
+from feedframe.llm.tables import WHITE_SPACE, ascii_lower, cut_points, documents, look_up, stored, text_or_empty
 
 #: Shorter lines are never dropped, nor are lines of fewer documents.
 MIN_CHARS, MIN_DOCUMENTS = 40, 5
@@ -78,18 +78,6 @@ class LineRuns:
         return self._merged(self.runs()).where(F.col("n_docs") >= min_documents)
 
 
-def _with_keeper(lines: DataFrame, shared: DataFrame) -> DataFrame:
-    """``lines`` that are ``shared``, with their keeper. A very common line stays spread over the tasks."""
-    shared = stored(shared, "shared-lines")
-    common = F.col("n_docs") > lines.count() * COMMON_SHARE
-    found = lines.join(F.broadcast(shared.where(common).select(*HASH, F.col("keeper").alias("common_keeper"))), HASH, "left")
-    # lines that are found already are dealt out by their place, under which no line is stored
-    open_hash = F.when(F.col("common_keeper").isNull(), F.col(HASH[0])).otherwise(F.xxhash64("doc_id", "place"))
-    rest = shared.where(~common).select(F.col(HASH[0]).alias("of"), F.col(HASH[1]).alias("of_check"), "keeper")
-    found = found.withColumn("open", open_hash).join(rest, (F.col("open") == F.col("of")) & (F.col(HASH[1]) == F.col("of_check")), "left")
-    return found.withColumn("keeper", F.coalesce("common_keeper", "keeper")).where("keeper IS NOT NULL")
-
-
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES, fan_out: int = FAN_OUT) -> DataFrame:
     """``row`` (the whole row of ``docs``), ``kept`` (its text without shared lines), n_lines and n_dropped.
 
@@ -110,7 +98,9 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
     for i in range(batches):
         runs.add(lines.where(F.col("batch") == i).select(*HASH, "doc_id").distinct())
 
-    extra = _with_keeper(lines, runs.shared_by(min_documents)).where("doc_id <> keeper")
+    by_hash = lambda df: df.withColumn("hash", F.struct(*HASH)).drop(*HASH)
+    shared = stored(by_hash(runs.shared_by(min_documents)), "shared-lines")
+    extra = look_up(by_hash(lines), shared, "hash", F.col("n_docs") > lines.count() * COMMON_SHARE).where("doc_id <> keeper")
     extra = extra.groupBy("doc_id", "version").agg(F.collect_set("place").alias("extra"))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", version).join(extra, ["doc_id", "version"], "left")
     n_lines, dropped = F.size(all_lines), F.coalesce(F.size("extra"), F.lit(0))

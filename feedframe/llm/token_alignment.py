@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedframe.llm.piece_encoding import in_groups
-from feedframe.llm.tables import documents, stored
+from feedframe.llm.tables import documents, look_up, stored
 
 RANKS, PIECES = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 #: How the byte-level vocabulary splits a text before it merges bytes.
@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Pairs that every task knows by themselves (16 bytes each); links that a task counts before it sends their sums on.
 KNOWN_PAIRS, COUNTED_LINKS = 2**19, 2**22
 #: A text that holds more than this share of all documents is joined by a broadcast, so there are at most so many.
-HOT_SHARE = 1 / 1000
+COMMON_SHARE = 1 / 1000
 
 
 class Tokenizers:
@@ -187,24 +187,6 @@ def measure_fit(aligned: DataFrame, known_pairs: int = KNOWN_PAIRS) -> DataFrame
     return both.groupBy("text_key").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
 
 
-def join_to_documents(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """doc_id of every row of ``docs`` with the columns of its text in ``texts`` (text_key, copies and more), else nulls.
-
-    Texts that many documents share are few, so they are broadcast; no task then gets all of their documents.
-    """
-    total = texts.agg(F.sum("copies")).first()[0] or 0
-    common = F.col("copies") > total * HOT_SHARE
-    columns = [c for c in texts.columns if c != "text_key"]
-    packed = lambda name: texts.select(F.col("text_key").alias(f"{name}_key"), F.struct(*columns).alias(name), "copies")
-    rows = docs.select("doc_id", F.when(F.col("text") != "", _text_key()).alias("text_key"))
-    rows = rows.join(F.broadcast(packed("common").where(common).drop("copies")), F.col("text_key") == F.col("common_key"), "left")
-    # rows that need no second look-up are spread by a key that no text has
-    open_key = F.when(F.col("common_key").isNull(), F.col("text_key"))
-    rows = rows.withColumn("text_key", F.coalesce(open_key, F.monotonically_increasing_id().cast("string")))
-    rows = rows.join(packed("own").where(~common).drop("copies"), F.col("text_key") == F.col("own_key"), "left")
-    return rows.select("doc_id", F.coalesce("common", "own").alias("of")).select("doc_id", "of.*")
-
-
 def alignment_report(spark: SparkSession, data_dir: str, known_pairs: int = KNOWN_PAIRS) -> DataFrame:
     """Per document: tokens, groups and links of its text, how well they fit the corpus, and a digest of the groups.
 
@@ -218,4 +200,6 @@ def alignment_report(spark: SparkSession, data_dir: str, known_pairs: int = KNOW
     aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-texts")
     texts = stored(aligned.drop("links", "counts").join(measure_fit(aligned, known_pairs), "text_key"), "text-measures")
     numbers = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in (*_MEASURES, "n_best", "count_sum")]
-    return join_to_documents(docs, texts).select("doc_id", *numbers, F.coalesce("groups_sha256", F.lit("")).alias("groups_sha256"))
+    rows = docs.select("doc_id", F.when(F.col("text") != "", _text_key()).alias("text_key"))
+    common = F.col("copies") > (texts.agg(F.sum("copies")).first()[0] or 0) * COMMON_SHARE
+    return look_up(rows, texts, "text_key", common).select("doc_id", *numbers, F.coalesce("groups_sha256", F.lit("")).alias("groups_sha256"))

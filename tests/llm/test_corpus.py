@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -315,6 +316,44 @@ def test_archives_convert_and_read_back(spark, scratch):
     assert got["http://a b/"].payload_digest == hashlib.sha256(big).hexdigest() and bytes(got["http://c/"].payload) == big
 
 
+def test_damaged_archives_lose_only_the_damaged_records(spark):
+    good = _arc(1, [("http://a/", "20020101000000", b"one"), ("http://b/", "20020101000000", b"two")])
+    damaged = good.replace(b"http://a/ 1.2.3.4 20020101000000 text/html 3", b"http://a/ 1.2.3.4 no date")  # made up for the test
+    short = good[:-2]
+    arcs = spark.createDataFrame([("1", bytearray(damaged)), ("2", bytearray(short)), ("3", bytearray(b"no archive"))], "path string, content binary")
+    got = Counter((r.record_type, r.uri, bytes(r.payload)) for r in web_archives.read_arcs(arcs).collect() if r.record_type != "warcinfo")
+    assert got == {
+        ("unreadable", None, b"http://a/ 1.2.3.4 no date\none\n"): 1, ("resource", "http://b/", b"two"): 1,
+        ("resource", "http://a/", b"one"): 1, ("resource", "http://b/", b"tw"): 1, ("unreadable", None, b"no archive"): 1,
+    }
+
+
+def test_warc_files_with_a_gzip_member_per_record(spark, scratch):
+    record = lambda kind, block: f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Date:2020-01-01T00:00:00Z\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode()
+    os.makedirs(f"{scratch}/standard")
+    with open(f"{scratch}/standard/crawl.warc.gz", "wb") as f:
+        f.write(b"".join(gzip.compress(record(kind, block)) for kind, block in (("warcinfo", "x: y"), ("response", "HTTP/1.1 200 OK\r\n\r\nbody"), ("metadata", ""))))
+    got = [(r.record_type, bytes(r.payload)) for r in web_archives.read_warcs(spark, f"{scratch}/standard").collect()]
+    assert got == [("warcinfo", b"x: y"), ("response", b"body"), ("metadata", b"")]
+
+
+def test_pages_refer_to_the_smallest_page_with_their_payload(spark):
+    chance = random.Random(6)
+    bodies = [b"", b"tiny", *(chance.randbytes(chance.randint(99, 101)) for _ in range(8))]
+    ids = [None, -5, 0, 10**12, 2**63 - 1, *chance.sample(range(10**6), 200)]
+    pages = [(i, chance.choice(bodies)) for i in ids]
+    head = lambda i: f"HTTP/1.1 200 OK\r\n{web_archives.PAGE_HEADER}: {'' if i is None else i}\r\n\r\n".encode()
+    arcs = [(str(k), bytearray(_arc(1 + k % 2, [("http://x/", "2001", head(i) + body) for i, body in pages[k::3]]))) for k in range(3)]
+    order = lambda i: (i is None, i)
+    first = {body: min((i for i, b in pages if b == body), key=order) for _, body in pages}
+    want = Counter()
+    for i, body in pages:
+        again = len(body) >= 100 and i != first[body]
+        want[i, len(body), hashlib.sha256(body).hexdigest(), "revisit" if again else "response", first[body] if again else None] += 1
+    assert Counter(map(tuple, web_archives.archive_report(spark.createDataFrame(arcs, "path string, content binary")).collect())) == want
+    assert web_archives.archive_report(spark.createDataFrame([], "path string, content binary")).collect() == []
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none, labels = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "doc_id long, quality int")
     held = none.withColumn("held_out", F.lit(True))
