@@ -296,6 +296,32 @@ def test_language_model_beats_word_counts(docs, odd, rows):
     assert language_model.score_documents(odd, odd.limit(0)).count() == odd.count()
 
 
+def test_word_probabilities_add_up_to_one(spark, docs):
+    counts = language_model.count_words(docs)
+    known = language_model.build_vocabulary(counts)
+    vocabulary = spark.sparkContext.broadcast(known._asdict())
+    model = language_model.train(language_model.count_events(docs, vocabulary), known, vocabulary)
+    numbers = np.arange(len(known.counts))  # number 0 stands for all other words together
+    for row in range(0, len(known.widths), 7):
+        for skip in range(language_model.SKIPS):
+            odds = model.log_odds(known, np.full_like(numbers, row), np.full_like(numbers, skip), numbers)
+            assert np.exp(odds).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_language_model_learns_which_word_follows(spark):
+    chance = random.Random(9)
+    pairs = lambda n: " ".join(f"a{k} b{k}" for k in chance.choices(range(150), k=n))
+    rows = [(i, pairs(60), "en", i >= 400) for i in range(500)] + [(1000, "a100 b100", "en", True), (1001, "a100 b101", "en", True)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, held_out boolean")
+    means = []
+    for n in (20, 100, 400):
+        scores = language_model.score_documents(table.repartition(7), table.where(f"doc_id < {n}")).toPandas()
+        assert sorted(scores["doc_id"]) == sorted(r[0] for r in rows)  # a shuffled input keeps all its rows
+        held = scores[scores["held_out"]].set_index("doc_id")
+        means.append(held["score"].sum() / held["n_tokens"].sum())
+    assert means == sorted(means) and held.loc[1000, "score"] > held.loc[1001, "score"] + 2
+
+
 def _arc(version: int, captures: list[tuple[str, str, bytes]]) -> bytes:
     """An ARC file made up for the test."""
     more = " 200 - - 0 f.arc" if version == 2 else ""
