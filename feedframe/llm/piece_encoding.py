@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,12 @@ from pyspark.sql import functions as F
 
 from feedframe.llm.tables import documents
 
-#: Chunks that a task remembers, and characters of text that it encodes at a time.
-REMEMBERED_CHUNKS, GROUP_CHARS = 2**18, 2**20
+#: Chunks that a task remembers (about 200 bytes each), characters of text that it encodes at a time, and chunks that the
+#: library checks together.
+REMEMBERED_CHUNKS, GROUP_CHARS, CHECKED_CHUNKS = 2**19, 2**20, 50
 VOCABULARY = "piece_bpe_32k.model"
+#: Up to this length, searching a list for the best pair is faster than keeping a heap.
+SHORT_CHUNK, NEVER = 40, float("inf")
 
 #: Other white space, and the sign that stands for a space in pieces: they stay inside a chunk, as tokens may join them.
 _GLUE = "▁\r\x0b\x0c\x1c-\x1f\x85\xa0  -     　"
@@ -56,6 +60,29 @@ class PieceVocabulary:
 
     def encode(self, chunk: str) -> list[int]:
         """The ids of a stretch of normalised text."""
+        symbols = self._merge(chunk) if len(chunk) <= SHORT_CHUNK else self._merge_long(chunk)
+        try:
+            return list(map(self.ids.__getitem__, symbols))
+        except KeyError:  # characters without a piece
+            return [i for symbol in symbols for i in self._ids_of(symbol)]
+
+    def _merge(self, chunk: str) -> list[str]:
+        """The pieces of a short chunk. Its agenda is a plain list: the cost of joining each symbol to the next."""
+        cost, symbols = self.cost.get, list(chunk)
+        agenda = [cost(chunk[i : i + 2], NEVER) for i in range(len(chunk) - 1)]
+        agenda.append(NEVER)
+        while (best := min(agenda)) < NEVER:
+            i = agenda.index(best)
+            symbols[i] = symbol = symbols[i] + symbols.pop(i + 1)
+            del agenda[i]
+            if i + 1 < len(symbols):
+                agenda[i] = cost(symbol + symbols[i + 1], NEVER)
+            if i:
+                agenda[i - 1] = cost(symbols[i - 1] + symbol, NEVER)
+        return symbols
+
+    def _merge_long(self, chunk: str) -> list[str]:
+        """The same with a heap, for chunks of any length."""
         cost, symbols, n = self.cost.get, list(chunk), len(chunk)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         pairs = [chunk[i : i + 2] for i in range(n - 1)]
@@ -74,7 +101,7 @@ class PieceVocabulary:
                     heappush(agenda, (c, i, new))
             if (h := before[i]) >= 0 and (c := cost(new := symbols[h] + pair)) is not None:
                 heappush(agenda, (c, h, new))
-        return [i for symbol in symbols if symbol for i in self._ids_of(symbol)]
+        return list(filter(None, symbols))
 
     def _ids_of(self, symbol: str) -> list[int]:
         if (known := self.ids.get(symbol)) is not None:
@@ -93,10 +120,14 @@ class PieceVocabulary:
 
     def confirms(self, found: dict[str, list[int]]) -> bool:
         """Whether the library gives all these chunks the ids found for them, and the same text back."""
-        if self.leads_with_space:  # the library puts a space before each text, but an empty one
-            found = {c[1:]: ids for c, ids in found.items() if c[0] == " " and c != " "} | {c: self.encode(" " + c) for c in found if c[0] != " "}
-        right = self.library.encode(list(found), num_threads=1)
-        return right == list(found.values()) and self.library.decode(right) == list(map(self.decode, right))
+        # chunks between blanks and other characters follow each other as in a text; the rest is checked one by one
+        lead = " " if self.leads_with_space else ""
+        plain = [chunk for chunk in found if chunk[0] in _BLANK and not chunk[-1].isspace()]
+        parts, start = list(batched(plain, CHECKED_CHUNKS)), self.encode(lead + "a")
+        texts, own = ["a" + "".join(part) for part in parts], [start + list(chain.from_iterable(map(found.__getitem__, part))) for part in parts]
+        others = [chunk.removeprefix(lead) for chunk in found.keys() - set(plain) if chunk != " "]
+        own += [self.encode(lead + text) for text in others]
+        return self.library.encode(texts + others, num_threads=1) == own and self.library.decode(own) == list(map(self.decode, own))
 
 
 def in_groups(texts: Iterator[str], most: int = GROUP_CHARS) -> Iterator[list[str]]:
@@ -125,7 +156,7 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
         names = list(map(str, range(len(known.text))))
         spell = lambda ids: " ".join(map(names.__getitem__, ids))
         ids_of: dict[str, str] = {}
-        text_of: dict[str, str] = {}
+        text_of: dict[str, str] = {}  # of chunks that don't come back as they were
         for batch in batches:
             at = 0
             for texts in in_groups(text.as_py() or "" for text in batch.column(1)):
@@ -137,9 +168,11 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
                 agreed = known.confirms(new)
                 if agreed:
                     ids_of.update((chunk, spell(ids)) for chunk, ids in new.items())
-                    text_of.update((chunk, known.characters(ids)) for chunk, ids in new.items())
+                    if known.characters([i for ids in new.values() for i in ids]) != "".join(new):
+                        text_of.update((chunk, text) for chunk, ids in new.items() if (text := known.characters(ids)) != chunk)
                     ids = [" ".join([*map(ids_of.__getitem__, chunks), names[known.end]]) for chunks in split]
-                    decoded = ["".join(map(text_of.__getitem__, chunks))[known.leads_with_space :] for chunks in split]
+                    given = [[text_of.get(chunk, chunk) for chunk in chunks] for chunks in split] if text_of else split
+                    decoded = ["".join(chunks)[known.leads_with_space :] for chunks in given]
                 else:
                     right = known.library.encode(texts, add_eos=True, num_threads=1)
                     ids, decoded = list(map(spell, right)), known.library.decode(right)

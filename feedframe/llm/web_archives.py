@@ -137,12 +137,11 @@ def mark_revisits(captures: DataFrame, min_bytes: int = MIN_SHARED_BYTES, order:
     """
     rank = F.struct((F.col("captured_at") if order is None else order).alias("rank"), "record_id")
     shared = (F.col("record_type") == "response") & (F.octet_length("payload") >= min_bytes)
-    keyed = captures.withColumns({"shared_digest": F.when(shared, F.col("payload_digest")), "ranked": rank})
-    firsts = keyed.where("shared_digest IS NOT NULL").groupBy("shared_digest").agg(F.min("ranked").alias("first"), F.count("*").alias("n"))
-    firsts = stored(firsts.where("n > 1").select("shared_digest", F.col("first.record_id").alias("first_id"), "n"), "shared-payloads")
-    slim = keyed.where("shared_digest IS NOT NULL").select("record_id", "shared_digest")
-    common = F.col("n") > (firsts.agg(F.sum("n")).first()[0] or 0) * COMMON_SHARE
-    later = look_up(slim, firsts, "shared_digest", common).where("record_id <> first_id").select("record_id", F.col("first_id").alias("refers_to"))
+    slim = stored(captures.where(shared).select("record_id", F.col("payload_digest").alias("shared_digest"), rank.alias("ranked")), "payloads")
+    firsts = slim.groupBy("shared_digest").agg(F.min("ranked").alias("first"), F.count("*").alias("n"))
+    firsts = firsts.where("n > 1").select("shared_digest", F.col("first.record_id").alias("first_id"), "n")
+    later = look_up(slim, firsts, "shared_digest", F.col("n") > slim.count() * COMMON_SHARE)
+    later = later.where("record_id <> first_id").select("record_id", F.col("first_id").alias("refers_to"))
     return captures.join(later, "record_id", "left")
 
 
