@@ -34,7 +34,7 @@ LOT_PIECES, ISLANDS, ROUNDS = 8192, 2, 2
 #: Packings per island and children per round.
 POPULATION, CHILDREN = 4, 12
 #: Words whose ids a Python worker remembers, for how many idle seconds it does, and texts looked up at once.
-REMEMBERED_WORDS, REMEMBERED_SECONDS, GROUP_TEXTS = 1_000_000, 3, 256
+REMEMBERED_WORDS, REMEMBERED_SECONDS, GROUP_TEXTS = 400_000, 3, 256
 #: Marks that may end a word. The apostrophe is not among them: it starts tokens such as 's.
 MARKS = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
