@@ -7,6 +7,9 @@ lazy DataFrame; the loads also write their clean and quarantine tables.
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from feedframe.plans.feeds import (
     csv_cells,
     csv_records,
     json_records,
+    parquet_records,
     write_with_quarantine,
 )
 from feedframe.plans.tables import load
@@ -29,6 +33,8 @@ from feedframe.sinks.writers import write_table
 from feedframe.sources.delimited import column_index, header_lines, header_split
 from feedframe.sources.json_text import read_json_docs
 
+log = logging.getLogger(__name__)
+
 # --- choosing readers -------------------------------------------------------
 
 
@@ -366,3 +372,39 @@ def group_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     forms = keys.select("group_key", canonical_text("group_key").alias("canonical_key"), "n_records")
     alike = F.count("*").over(Window.partitionBy("canonical_key"))
     return forms.withColumn("alike", alike).where("alike > 1").drop("alike")
+
+
+def load_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all formats, then show file by file that every delivered record is in the clean table or in quarantine.
+
+    What was loaded and quarantined is counted in the written tables; what was delivered, in the files themselves. The
+    number of files whose counts don't add up is logged.
+    """
+    lines, docs, rows, files = (load(spark, data_dir, t) for t in ("csv_lines", "json_docs", "price_rows", "feed_files"))
+    parsed = csv_records(lines, files).unionByName(json_records(docs, files))
+    everything = parsed.unionByName(parquet_records(rows).withColumn("problem", F.lit(None).cast("string")))
+    root = new_folder(spark, "reconciled-feed")
+    write_with_quarantine(everything, root)
+    stored = spark.read.schema(everything.withColumn(KIND, F.lit("")).schema).parquet(root)
+
+    names = ("n_delivered", "n_repeats", "n_quarantined", "n_loaded")
+
+    def counted(df: DataFrame, **counts) -> DataFrame:
+        by_file = df.groupBy("file_name").agg(*(c.alias(name) for name, c in counts.items())) if counts else df.distinct()
+        return by_file.select("file_name", *(F.col(n) if n in counts else F.lit(0).cast("bigint").alias(n) for n in names))
+
+    one = F.count(F.lit(1))
+    parts = [
+        counted(parsed, n_delivered=one),
+        counted(rows, n_delivered=one, n_repeats=one - F.count_distinct("row_in_file")),
+        counted(stored, n_loaded=F.count_if(F.col(KIND) == "clean"), n_quarantined=F.count_if(F.col(KIND) == "quarantine")),
+        *(counted(df.select("file_name")) for df in (files, lines, docs)),  # files without a record have a row too
+    ]
+    report = reduce(DataFrame.unionByName, parts).groupBy("file_name").agg(*(F.sum(n).alias(n) for n in names))
+    known = files.select("file_name", F.lit(True).alias("listed")).distinct()
+    report = report.join(known, "file_name", "left").select("file_name", F.coalesce("listed", F.lit(False)).alias("listed"), *names)
+    table = new_folder(spark, "reconciliation")
+    write_table(report, table, "parquet")
+    report = spark.read.parquet(table)
+    log.info("%d files have records that are neither loaded nor quarantined", report.where("n_delivered <> n_repeats + n_quarantined + n_loaded").count())
+    return report

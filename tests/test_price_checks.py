@@ -11,7 +11,8 @@ from collections import defaultdict
 import pytest
 
 from feedframe.functions.text import decimal_with_any_mark
-from feedframe.plans import feed_reports, job_reports, quarantine
+from feedframe.plans import feed_reports, job_reports, quarantine, redelivery
+from feedframe.plans.compaction import compact_by_month
 from feedframe.plans.price_trends import mean_by_month, with_recent_mean
 
 DAY = dt.datetime(2026, 1, 10, 13, 30)
@@ -130,3 +131,52 @@ def test_replayed_records_are_new_to_the_clean_table(spark, odd):
     known = feed_reports.feed_ingest_all_formats(spark, odd).select("file_name", "record_no")
     assert replayed.count() > 0 and replayed.where("prix IS NULL").count() == 0
     assert replayed.join(known, ["file_name", "record_no"]).count() == 0
+
+
+def test_every_delivered_record_is_accounted_for(spark, odd):
+    report = {r.file_name: r for r in feed_reports.load_reconciliation_job(spark, odd).collect()}
+    table = lambda name: spark.read.parquet(f"{odd}/{name}.parquet").select("file_name")
+    names = [{r.file_name for r in table(t).collect()} for t in ("feed_files", "csv_lines", "json_docs", "price_rows")]
+    assert report.keys() == set().union(*names) and {f for f, r in report.items() if r.listed} == names[0]
+    assert all(r.n_delivered == r.n_repeats + r.n_quarantined + r.n_loaded for r in report.values())
+    assert sum(r.n_loaded for r in report.values()) == feed_reports.feed_ingest_all_formats(spark, odd).count()
+    assert sum(r.n_quarantined for r in report.values()) == feed_reports.feed_problem_summary(spark, odd).selectExpr("sum(n_records)").first()[0]
+
+
+def test_a_redelivered_file_replaces_its_first_version(spark, scratch, monkeypatch):
+    frame = lambda rows: spark.createDataFrame(rows, "file_name string, row_in_file int, prix double")
+    held = lambda: sorted(tuple(r) for r in redelivery.current_records(spark, table).collect())
+    table = f"{scratch}/prices"
+    first = [("a", 1, 1.0), ("a", 1, 1.0), ("a", 2, 2.0), ("b", 1, 3.0), ("c", 1, 4.0)]
+    redelivery.store_deliveries(frame(first), table)
+    assert held() == sorted(set(first))
+    again, files = frame([("a", 1, 9.0)]), frame([("a", 0, 0.0), ("b", 0, 0.0)])  # nothing is left of b
+
+    write, written = redelivery.write_table, []
+    monkeypatch.setattr(redelivery, "write_table", lambda df, path, *args: written.append(path) or (write(df, path, *args) if len(written) < 2 else 1 / 0))
+    with pytest.raises(ZeroDivisionError):  # a stop before the load is complete
+        redelivery.reload_files(again, files, table)
+    assert held() == sorted(set(first))
+    monkeypatch.undo()
+    for _ in range(2):
+        redelivery.reload_files(again, files, table)
+        assert held() == [("a", 1, 9.0), ("c", 1, 4.0)]
+
+
+def test_small_files_become_one_per_month(spark, scratch):
+    rows = [(f"f{i % 40}", i, None if i % 7 == 0 else i / 3) for i in range(2000)] * 2
+    files = [(f"f{i}", dt.datetime(2026, 1 + i % 3, 28)) for i in range(39)]
+    spark.createDataFrame(rows, "file_name string, row_in_file int, prix double").repartition(40, "file_name").write.parquet(f"{scratch}/small")
+    catalogue = spark.createDataFrame(files, "file_name string, arrived_at timestamp_ntz")
+    month = {f: at.date().replace(day=1) for f, at in files}
+    want = sorted(map(repr, ((*r, month.get(r[0])) for r in rows)))
+    stored = compact_by_month(spark.read.parquet(f"{scratch}/small"), catalogue, f"{scratch}/months")
+    assert sorted(repr(tuple(r)) for r in stored.collect()) == want
+    count = lambda root: {d: sum(f.endswith(".parquet") for f in os.listdir(f"{root}/{d}")) for d in os.listdir(root) if "=" in d}
+    assert set(count(f"{scratch}/months").values()) == {1} and len(count(f"{scratch}/months")) == 4
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # it joins parts as small as these
+    try:
+        again = compact_by_month(stored.drop("arrival_month"), catalogue, f"{scratch}/again", file_bytes=4000)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(repr(tuple(r)) for r in again.collect()) == want and max(count(f"{scratch}/again").values()) > 1
