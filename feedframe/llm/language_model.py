@@ -33,8 +33,8 @@ KNOWN_WORDS, MIN_COUNT = 2**16, 5
 CLASSES, SKIPS = 64, 8
 #: Most context rows (one for each word before, as far as they go), and most weights of pairs of a row and a word.
 CONTEXTS, PAIR_WEIGHTS = 4096, 2**22
-#: Gradient rounds, tasks that share the context rows, and rows fitted at a time.
-GRADIENT_ROUNDS, GRADIENT_TASKS, BLOCK_ROWS = 4, 16, 32
+#: Gradient rounds, context rows fitted at a time, and parts that the counts of words by skip group are cut into.
+GRADIENT_ROUNDS, BLOCK_ROWS, SKIP_PARTS = 4, 32, 32
 #: Counts that each feature is taken to have been seen besides, so that rare ones get small weights.
 PRIOR = 2.0
 #: The end of a text counts as a word; no real word holds a line break.
@@ -147,11 +147,16 @@ def in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[li
         yield keys, texts
 
 
+def _part_edges(known: Vocabulary) -> np.ndarray:
+    """Where the parts of the last cells, skip groups by words, begin and end."""
+    return known.starts[-1] + np.arange(SKIP_PARTS + 1) * SKIPS * len(known.counts) // SKIP_PARTS
+
+
 def count_events(docs: DataFrame, vocabulary) -> DataFrame:
     """(block, cells, counts): how often each feature goes with each class and word, in cells of one long array.
 
     The array holds, for each context row, its skip groups by classes and its pair weights; at its end, all skip groups by
-    words. A block is BLOCK_ROWS context rows, the last one is that end.
+    words. A block is BLOCK_ROWS context rows; the last SKIP_PARTS blocks are that end.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +169,7 @@ def count_events(docs: DataFrame, vocabulary) -> DataFrame:
             np.add.at(counts, known.starts[-1] + skips * n_words + numbers, 1)
             inside = numbers > 0
             np.add.at(counts, pair_cells(known, rows[inside], numbers[inside]), 1)
-        edges = [*known.starts[:-1:BLOCK_ROWS].tolist(), int(known.starts[-1]), len(counts)]
+        edges = [*known.starts[:-1:BLOCK_ROWS].tolist(), *_part_edges(known).tolist()]
         for block, (first, last) in enumerate(zip(edges, edges[1:], strict=False)):
             cells = np.flatnonzero(counts[first:last])
             yield pa.record_batch({
@@ -254,12 +259,15 @@ def train(events: DataFrame, known: Vocabulary, vocabulary) -> Model:
     events = stored(events, "events")
     n_words, end = len(known.counts), -(-len(known.widths) // BLOCK_ROWS)
 
+    sizes = np.diff(_part_edges(known))
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for total in _summed(batches, lambda block: SKIPS * n_words).values():
-            yield pa.record_batch({"total": pa.array([total.tobytes()], pa.binary())})
+        for block, total in _summed(batches, lambda block: sizes[block - end]).items():
+            yield pa.record_batch({"block": pa.array([block], pa.int32()), "total": pa.array([total.tobytes()], pa.binary())})
 
-    last = events.where(F.col("block") == end).repartition(1).mapInArrow(add_up, "total binary").toArrow()["total"]
-    skip_counts = np.frombuffer(last[0].as_py()).reshape(SKIPS, n_words) if len(last) else np.zeros((SKIPS, n_words))
+    parts = events.where(F.col("block") >= end).repartition(SKIP_PARTS, "block").mapInArrow(add_up, "block int, total binary")
+    totals = parts.toArrow().sort_by("block")["total"].to_pylist()
+    skip_counts = np.frombuffer(b"".join(totals)).reshape(SKIPS, n_words) if totals else np.zeros((SKIPS, n_words))
     class_shares, word_shares = skip_shares(known, skip_counts)
     shares = events.sparkSession.sparkContext.broadcast((class_shares, word_shares.astype(np.float32)))
 
@@ -271,7 +279,7 @@ def train(events: DataFrame, known: Vocabulary, vocabulary) -> Model:
             classes, pairs = fit_rows(known, rows_of(block), counts, *shares.value)
             yield pa.record_batch({"block": pa.array([block], pa.int32()), "classes": pa.array([classes.astype(np.float32).tobytes()], pa.binary()), "pairs": pa.array([pairs.tobytes()], pa.binary())})
 
-    blocks = events.where(F.col("block") < end).repartition(GRADIENT_TASKS, "block").mapInArrow(fit, "block int, classes binary, pairs binary")
+    blocks = events.where(F.col("block") < end).repartition(end, "block").mapInArrow(fit, "block int, classes binary, pairs binary")
     fitted = stored(blocks, "weights").toArrow().sort_by("block")
     joined = lambda name: np.frombuffer(b"".join(fitted[name].to_pylist()), np.float32)
     if not len(fitted):  # no training text: every class is as likely

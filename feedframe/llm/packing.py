@@ -8,6 +8,8 @@ all but the last sequence of a lot. Several islands evolve each lot in parallel
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 import random
 import sys
@@ -77,6 +79,15 @@ class _WordIds(dict):
         self.update(zip(new, (ids[i:j] for i, j in pairwise(cuts)), strict=True))
 
 
+def _forget(kept: dict, vocabulary: str) -> None:
+    """Drop the remembered ids, and hand the memory back that the allocators would keep for this process."""
+    kept.pop(vocabulary, None)
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 @contextmanager
 def _word_ids(vocabulary: str) -> Iterator[_WordIds]:
     """This worker's word ids, for the length of a task.
@@ -92,7 +103,7 @@ def _word_ids(vocabulary: str) -> Iterator[_WordIds]:
         yield known
     finally:
         kept[vocabulary] = known
-        kept["timer"] = timer = Timer(REMEMBERED_SECONDS, kept.pop, (vocabulary, None))
+        kept["timer"] = timer = Timer(REMEMBERED_SECONDS, _forget, (kept, vocabulary))
         timer.daemon = True
         timer.start()
 
