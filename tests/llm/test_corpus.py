@@ -390,3 +390,14 @@ def test_empty_tables_give_empty_results(docs, spark):
         language_model.score_documents(held, held),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_pipeline_packs_what_is_kept(spark, odd, scratch):
+    import corpus_pipeline
+
+    labels = spark.createDataFrame([(1, 1), (None, 0)], "doc_id long, quality int")
+    for name, table in (("odd", odd), ("none", odd.limit(0))):
+        table.write.parquet(f"{scratch}/{name}/documents.parquet")
+        labels.write.parquet(f"{scratch}/{name}/labels.parquet")
+        packed = corpus_pipeline.run(spark, f"{scratch}/{name}")
+        assert (packed.count() > 0) == (name == "odd") and "sequence_id" in packed.columns
