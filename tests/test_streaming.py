@@ -99,3 +99,23 @@ def test_running_ingest_sees_new_catalogue_rows(spark, scratch):
     finally:
         query.stop()
     assert [(r.group_key, r.prix) for r in read_ingested(spark, f"{scratch}/t").collect()] == [("B", 2.0)]
+
+
+def _batches(table):
+    return sorted(name for name in os.listdir(table) if name.startswith("batch_id="))
+
+
+def test_small_delimited_files_share_a_batch_up_to_its_bytes(spark, scratch):
+    # Made-up files, twelve of them with one record each.
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for i in range(12):
+        with open(f"{landing}/{i}.csv", "w") as fh:
+            fh.write(f"group_key,prix\nA,{i}\n")
+    catalogue = spark.createDataFrame([], "file_name string, sep string")
+    start_csv_ingest(
+        spark, landing, lambda: catalogue, f"{scratch}/t", f"{scratch}/q", f"{scratch}/ck", _name_from(landing),
+        max_bytes_per_trigger=1 << 20,
+    ).awaitTermination()
+    assert _batches(f"{scratch}/t") == ["batch_id=0"]
+    assert sorted(r.prix for r in read_ingested(spark, f"{scratch}/t").collect()) == list(range(12))
