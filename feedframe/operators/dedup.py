@@ -6,9 +6,9 @@ exact. The rows are grouped on the record key and on every variable-width
 column (text, binary, nested), and the fixed-width columns (numbers, dates,
 times, flags) are taken from any row of the group. Because copies are equal,
 that is one row per key, and every aggregation buffer has a fixed width, so
-Spark runs it as a hash aggregate that removes copies inside each task before
-the shuffle. The shuffle is keyed on the record identity, which spreads even
-the largest file over all partitions.
+Spark runs it as a hash aggregate. Few rows are copies, so they are dealt by the
+record identity before they are grouped: a task that reads millions of rows
+never holds them all, and even the largest file is spread over all partitions.
 
 Select the columns a report needs before calling, so that the scan reads only
 those.
@@ -31,6 +31,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from feedframe.operators.spread import spread_by
+
 # Columns that identify a delivered price record.
 RECORD_KEY = ("file_name", "row_in_file")
 
@@ -41,12 +43,16 @@ def _fixed_width(t: DataType) -> bool:
     return isinstance(t, (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType))
 
 
-def keep_one_per(df: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
-    """One row per distinct ``keys``; the rows sharing a key must be copies."""
+def keep_one_per(df: DataFrame, keys: Sequence[str] = RECORD_KEY, *, dealt: bool = False) -> DataFrame:
+    """One row per distinct ``keys``; the rows sharing a key must be copies.
+
+    ``dealt`` says that a shuffle just before already put equal keys into one task.
+    """
     keys = list(keys)
     rest = [f for f in df.schema.fields if f.name not in keys]
     fixed = [f.name for f in rest if _fixed_width(f.dataType)]
     grouped_too = [f.name for f in rest if not _fixed_width(f.dataType)]
+    df = df if dealt else spread_by(df, *keys)
     if not fixed or any(isinstance(f.dataType, MapType) for f in rest):
         return df.dropDuplicates(keys)
     kept = df.groupBy(*keys, *grouped_too).agg(*[F.first(c).alias(c) for c in fixed])

@@ -31,7 +31,7 @@ def day_batch(rows: DataFrame, days: Sequence[dt.date] | None) -> DataFrame:
     day = day_folder_col("file_name")
     chosen = (rows if days is None else rows.where(day.isin(list(days)))).withColumn("load_day", day)
     laid_out = chosen.repartitionByRange("load_day", "file_name", "row_in_file")
-    return keep_one_per(laid_out, ("load_day", "file_name", "row_in_file"))
+    return keep_one_per(laid_out, ("load_day", "file_name", "row_in_file"), dealt=True)
 
 
 def load_days(rows: DataFrame, table: str, days: Sequence[dt.date] | None) -> None:

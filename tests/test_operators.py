@@ -157,6 +157,13 @@ def test_keep_one_per_record(spark):
     assert keep_one_per(with_map).count() == 3
 
 
+def test_keep_one_per_groups_after_dealing_over_every_task(spark):
+    df = spark.range(100).selectExpr("concat('f', id % 3) AS file_name", "CAST(id AS INT) AS row_in_file", "id * 1.5D AS prix")
+    kept = keep_one_per(df)
+    assert kept.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert kept.count() == 100
+
+
 def test_a_hot_sort_value_is_spread_over_partitions(spark):
     df = spark.range(0, 30000).select(
         "id", F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.col("id") % 1000).alias("prix")
