@@ -31,6 +31,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedframe.operators.spread import spread_by
+
 # Lines per chunk of a file for the running values: large enough that the
 # per-chunk table stays small, small enough that a chunk fits one task.
 CHUNK_LINES = 1 << 20
@@ -86,7 +88,8 @@ def _counted(lines: DataFrame, chunk_lines: int) -> DataFrame:
         opens.format(1, _with_separator(_OPEN_FROM_INSIDE, "sep")) + " AS _end1",
         f"floor((line_no - 1) / {int(chunk_lines)}) AS _chunk",
         "line_no > 1 AND line != '' AS _cand",
-    ).repartition("file_name", "_chunk")
+    )
+    lines = spread_by(lines, "file_name", "_chunk")
     ordered = f"{_CHUNK} ORDER BY line_no"
     return _with_states(lines, ordered).selectExpr(
         "*",
