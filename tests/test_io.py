@@ -426,3 +426,13 @@ def test_sorted_export_is_written_once_and_numbered_as_stored(spark, scratch, fm
     stored = [r.id for part in parts for r in job_output(spark, f"{scratch}/out/{part}", fmt, schema="prix double, note string, id int").collect()]
     assert len(parts) > 1 and stored == [r.id for r in sorted(got, key=lambda r: r.position)]
     assert [r.position for r in sorted(got, key=lambda r: (r.prix is not None, r.prix, r.position))] == list(range(1, 401))
+
+
+def test_the_format_report_writes_compressed_files(spark, data_root, scratch, monkeypatch):
+    from feedframe.plans import storage_reports
+
+    folders = iter(range(9))
+    monkeypatch.setattr(storage_reports, "new_folder", lambda spark, name: f"{scratch}/{next(folders)}")
+    storage_reports.sink_by_format(spark, os.path.join(data_root, "sf0.001"))
+    names = [name for _, _, files in os.walk(scratch) for name in files if name.startswith("part-")]
+    assert names and all(".gz" in name for name in names)
