@@ -307,7 +307,10 @@ def group_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     never has to fit in one task. A group without prices has NULL in all three columns.
     """
     prices = _all_formats(spark, data_dir).groupBy("group_key")
-    median = F.percentile_approx("prix", 0.5, 10_000)
+    # Sketches can't be merged with NaN in them; it stands above all prices, as infinity does.
+    top = F.lit(float("inf"))
+    median = F.percentile_approx(F.when(F.isnan("prix"), top).otherwise(F.col("prix")), 0.5, 10_000)
+    median = F.when((median == top) & (F.count_if(F.col("prix") == top) == 0), F.lit(float("nan"))).otherwise(median)
     return prices.agg(F.min("prix").alias("min_prix"), F.max("prix").alias("max_prix"), median.alias("mediane_approx"))
 
 
