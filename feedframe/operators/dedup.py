@@ -57,3 +57,8 @@ def keep_one_per(df: DataFrame, keys: Sequence[str] = RECORD_KEY, *, dealt: bool
         return df.dropDuplicates(keys)
     kept = df.groupBy(*keys, *grouped_too).agg(*[F.first(c).alias(c) for c in fixed])
     return kept.select(*df.columns)
+
+
+def copies_per(df: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
+    """One row per distinct ``keys`` with ``n_copies``, the number of its rows, dealt as in :func:`keep_one_per`."""
+    return spread_by(df.select(*keys), *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_copies"))

@@ -17,6 +17,7 @@ from feedframe.functions.formats import format_from_name_col, format_from_path_c
 from feedframe.functions.paths import refused_col
 from feedframe.functions.text import canonical_text, decimal_from_text, whole_from_text
 from feedframe.operators.aggregates import total_and_count_by
+from feedframe.operators.dedup import copies_per
 from feedframe.plans.feeds import (
     KIND,
     REQUIRED_COLUMNS,
@@ -399,7 +400,7 @@ def load_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     one = F.count(F.lit(1))
     parts = [
         counted(parsed, n_delivered=one),
-        counted(rows, n_delivered=one, n_repeats=one - F.count_distinct("row_in_file")),
+        counted(copies_per(rows), n_delivered=F.sum("n_copies"), n_repeats=F.sum("n_copies") - F.count("row_in_file")),
         counted(stored, n_loaded=F.count_if(F.col(KIND) == "clean"), n_quarantined=F.count_if(F.col(KIND) == "quarantine")),
         *(counted(df.select("file_name")) for df in (files, lines, docs)),  # files without a record have a row too
     ]

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from feedframe.operators.aggregates import mean_by, total, total_and_mean_by, total_by
-from feedframe.operators.dedup import keep_one_per
+from feedframe.operators.dedup import copies_per, keep_one_per
 from feedframe.operators.ordering import number_stored_rows, sort_by, sort_with_position
 from feedframe.operators.transforms import apply_transform, named_transform
 
@@ -164,6 +164,13 @@ def test_keep_one_per_groups_after_dealing_over_every_task(spark):
     assert kept.count() == 100
 
 
+def test_copies_are_counted_after_dealing_over_every_task(spark):
+    df = spark.createDataFrame([("f", 1), ("f", 1), ("f", 2), ("g", 1)], "file_name string, row_in_file int")
+    counts = copies_per(df)
+    assert counts.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(tuple(r) for r in counts.collect()) == [("f", 1, 2), ("f", 2, 1), ("g", 1, 1)]
+
+
 def test_a_hot_sort_value_is_spread_over_partitions(spark):
     df = spark.range(0, 30000).select(
         "id", F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.col("id") % 1000).alias("prix")
