@@ -8,7 +8,9 @@ import os
 from pyspark.sql import functions as F
 
 from feedframe.streaming.ingest import (
+    LISTING_TASKS,
     QUARANTINE_SCHEMA,
+    few_listing_tasks,
     read_ingested,
     start_csv_ingest,
     start_dedup_ingest,
@@ -119,3 +121,22 @@ def test_small_delimited_files_share_a_batch_up_to_its_bytes(spark, scratch):
     ).awaitTermination()
     assert _batches(f"{scratch}/t") == ["batch_id=0"]
     assert sorted(r.prix for r in read_ingested(spark, f"{scratch}/t").collect()) == list(range(12))
+
+
+def test_files_of_a_batch_are_looked_up_in_few_tasks(spark, scratch):
+    # Made-up files, a hundred of them; Spark looks up more than 32 files in a job of their own.
+    landing, catalogue = f"{scratch}/landing", spark.createDataFrame([], "file_name string, json_layout string")
+    os.makedirs(landing)
+    for i in range(100):
+        with open(f"{landing}/{i}.json", "w") as fh:
+            fh.write(f'{{"group_key": "A", "prix": {i}}}\n')
+    jobs, given = spark.sparkContext.statusTracker(), spark.conf.get(LISTING_TASKS)
+    with few_listing_tasks(spark):
+        query = start_json_ingest(
+            spark, landing, lambda: catalogue, f"{scratch}/t", f"{scratch}/q", f"{scratch}/ck", _name_from(landing)
+        )
+        query.awaitTermination()
+    stages = [jobs.getStageInfo(s) for j in jobs.getJobIdsForGroup(str(query.runId)) for s in jobs.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 100
+    assert spark.conf.get(LISTING_TASKS) == given
+    assert sorted(r.prix for r in read_ingested(spark, f"{scratch}/t").collect()) == list(range(100))
