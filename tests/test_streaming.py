@@ -140,3 +140,16 @@ def test_files_of_a_batch_are_looked_up_in_few_tasks(spark, scratch):
     assert stages and max(s.numTasks for s in stages if s) < 100
     assert spark.conf.get(LISTING_TASKS) == given
     assert sorted(r.prix for r in read_ingested(spark, f"{scratch}/t").collect()) == list(range(100))
+
+
+def test_dedup_ingest_writes_few_files_a_day(spark, scratch):
+    # Made-up price rows of three delivery days, two thousand a day.
+    rows = spark.range(6000).selectExpr(
+        "1L AS field1", "'A' AS group_key", "1.0D AS prix",
+        "concat('incoming/2026-01-0', id % 3 + 1, '/f', id % 30) AS file_name", "CAST(id AS INT) AS row_in_file",
+    )
+    rows.write.parquet(f"{scratch}/src")
+    start_dedup_ingest(spark, f"{scratch}/src", SCHEMA, f"{scratch}/dedup", f"{scratch}/ck").awaitTermination()
+    written = [name for _, _, names in os.walk(f"{scratch}/dedup") for name in names if name.endswith(".parquet")]
+    assert len(written) == 3
+    assert read_ingested(spark, f"{scratch}/dedup", SCHEMA).count() == 6000
