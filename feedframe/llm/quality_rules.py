@@ -80,7 +80,8 @@ def _count_texts(texts: pa.Array) -> pa.Array:
 
 def measure(docs: DataFrame) -> DataFrame:
     """``row`` (the whole row of ``docs``), doc_id, stratum, the counts, base_failed and strain."""
-    counts = F.arrow_udf(_count_texts, ", ".join(f"{c} long" for c in _COUNTS))
+    # as deterministic, Spark would count each text twice: for the filters on the counts and for the rows they keep
+    counts = F.arrow_udf(_count_texts, ", ".join(f"{c} long" for c in _COUNTS)).asNondeterministic()
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.col("lang").alias("stratum"), counts("text").alias("c"))
     rows = rows.select("row", "doc_id", "stratum", "c.*")
     over = lambda part, whole, limit: F.col(part) / F.greatest(F.col(whole), F.lit(1)) / LIMITS[limit]

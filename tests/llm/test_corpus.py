@@ -250,9 +250,15 @@ def test_cutoffs_reject_bad_and_spare_good(spark):
     assert judged.where("stratum = 'xx' AND kept").count() == 10
 
 
-def test_packing_round_trip(docs, rows, odd):
-    from tokenizers import Tokenizer
+def test_texts_are_counted_once_for_the_rows_kept(spark, docs):
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    kept = quality_rules.judge(quality_rules.measure(docs), labels).where("kept").select("row.*")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"ArrowEvalPython \[_count_texts", plan)) == 1
+
 
+def test_packing_round_trip(docs, rows, odd):
+    
     encode = Tokenizer.from_file(VOCABULARY).encode
     got = packing.pack_documents(docs, VOCABULARY, capacity=256).collect()
     want = {}
