@@ -23,10 +23,11 @@ from types import ModuleType
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.llm.tables import documents, stored
+from feedframe.llm.tables import LOWER, documents, stored
 
 #: Tokens per training sequence, and the id that ends each document.
 SEQUENCE_TOKENS, END_ID = 2048, 0
@@ -36,7 +37,7 @@ LOT_PIECES, ISLANDS, ROUNDS = 8192, 2, 2
 #: Packings per island and children per round.
 POPULATION, CHILDREN = 4, 12
 #: Words whose ids a Python worker remembers, for how many idle seconds it does, and texts looked up at once.
-REMEMBERED_WORDS, REMEMBERED_SECONDS, GROUP_TEXTS = 400_000, 3, 256
+REMEMBERED_WORDS, REMEMBERED_SECONDS, GROUP_TEXTS = 400_000, 3, 512
 #: Marks that may end a word. The apostrophe is not among them: it starts tokens such as 's.
 MARKS = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
@@ -50,21 +51,31 @@ class _WordIds(dict):
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_file(vocabulary).encode
+        tokenizer = Tokenizer.from_file(vocabulary)
+        self.encode, self.merge = tokenizer.encode, tokenizer.model.tokenize
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+        # normalising and splitting change nothing about a word of a-z, unless this vocabulary is of another kind
+        self.plain_letters = [t.id for t in self.merge(LOWER)] == self.encode(LOWER, add_special_tokens=False).ids
 
-    def learn(self, words: set[bytes]) -> None:
-        """Make all of ``words`` known; a word with marks at its end is put together from the two."""
+    def learn(self, words: list[bytes]) -> None:
+        """Make ``words`` known, which are new and in lower case; a word with marks at its end is put together from the two."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         parts, new = {}, set()
-        for word in filterfalse(self.__contains__, words):
+        for word in words:
             stem = word.rstrip(MARKS)
             if len(stem) < len(word) and stem[-1:].isalnum() and b"<|" not in word:  # special tokens look like <|this|>
                 parts[word] = stem, word[len(stem) :]
                 new.update(parts[word])
             else:
                 new.add(word)
-        self._encode(list(filterfalse(self.__contains__, new)))
+        rest = []
+        for word in filterfalse(self.__contains__, new):
+            if self.plain_letters and word.isalpha():  # of bytes, just a-z
+                self[word] = b"".join([self.id_bytes[t.id] for t in self.merge(word.decode())])
+            else:
+                rest.append(word)
+        self._encode(rest)
         self.update((word, self[stem] + self[marks]) for word, (stem, marks) in parts.items())
 
     def _encode(self, new: list[bytes]) -> None:
@@ -78,6 +89,25 @@ class _WordIds(dict):
         cuts = (4 * np.searchsorted(np.fromiter((s for s, _ in found.offsets), np.int64, len(found)), starts)).tolist()
         self.update(zip(new, (ids[i:j] for i, j in pairwise(cuts)), strict=True))
 
+    def encode_texts(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text. Its words are numbered first, so each distinct one is looked up once."""
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.get, distinct))
+        if unknown := [i for i, ids in enumerate(found) if ids is None]:
+            self.learn([distinct[i] for i in unknown])
+            for i in unknown:
+                found[i] = self[distinct[i]]
+        ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        number = words.indices.to_numpy()
+        ends = np.cumsum(sizes[number])
+        # each word's ids lie where its distinct word's do, shifted
+        shift = np.cumsum(sizes)[number] - ends
+        ids = ids[np.repeat(shift, sizes[number]) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
+        cuts = (4 * np.r_[0, ends][split.offsets.to_numpy()]).tolist()
+        return [ids[i:j] for i, j in pairwise(cuts)]
+
 
 def _forget(kept: dict, vocabulary: str) -> None:
     """Drop the remembered ids, and hand the memory back that the allocators would keep for this process."""
@@ -121,10 +151,8 @@ def tokenize(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS,
             for texts in batches:
                 pieces = []
                 for at in range(0, len(texts), GROUP_TEXTS):
-                    split = [(t.as_py() or "").encode("utf-8", "surrogatepass").lower().split() for t in texts[at : at + GROUP_TEXTS]]
-                    known.learn(set().union(*split))
-                    for words in split:
-                        ids = b"".join(map(known.__getitem__, words)) + end
+                    for found in known.encode_texts(texts[at : at + GROUP_TEXTS]):
+                        ids = found + end
                         pieces.append([ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)])
                 yield pa.array(pieces, pa.list_(pa.binary()))
 

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from feedframe.llm import fingerprints, language_model, line_dedup, packing, quality_rules
 from feedframe.llm import repeated_passages, sharding, simhash, source_mix, web_archives
@@ -257,8 +258,21 @@ def test_texts_are_counted_once_for_the_rows_kept(spark, docs):
     assert len(re.findall(r"ArrowEvalPython \[_count_texts", plan)) == 1
 
 
+def test_word_ids_equal_the_library():
+    chance = random.Random(3)
+    parts = ["the ", "The,", " of", "it's ", "don't... ", "É", "日本", "x1 ", "\n\n", "\t", "\x0b", "%%% ", "(word) ", "ing", "🙂", "a-b "]
+    texts = [None, "", " ", *("".join(chance.choices(parts, k=chance.randint(1, 40))) for _ in range(300))]
+    library = Tokenizer.from_file(VOCABULARY)
+    wanted = [np.array(library.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    known = packing._WordIds(VOCABULARY)
+    assert known.encode_texts(pa.array(texts)) == wanted
+    assert known.encode_texts(pa.array(texts)[100:]) == wanted[100:]  # now from memory
+    assert known.encode_texts(pa.array([], pa.string())) == []
+
+
 def test_packing_round_trip(docs, rows, odd):
-    
+    from tokenizers import Tokenizer
+
     encode = Tokenizer.from_file(VOCABULARY).encode
     got = packing.pack_documents(docs, VOCABULARY, capacity=256).collect()
     want = {}
