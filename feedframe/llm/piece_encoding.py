@@ -2,7 +2,8 @@
 
 Encoding starts from single characters. An agenda holds every pair of neighbouring symbols that together form a piece;
 the pair of the best score is merged first, of equal ones the leftmost, until no pair is left. No piece reaches across
-the start of white space, so a text is cut there, and each distinct chunk goes through the agenda once per task.
+the start of white space, so a text is cut there, and each distinct chunk goes through the agenda once per task. Short
+chunks of equal length do so side by side, as rows of a table.
 
 In each batch, the new chunks are also encoded and decoded by the sentencepiece library. Should the two ever differ (a
 vocabulary with user-defined symbols, say), the library encodes the whole texts instead, and their rows are marked.
@@ -12,10 +13,13 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import batched, chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +30,8 @@ from feedframe.llm.tables import documents
 #: library checks together.
 REMEMBERED_CHUNKS, GROUP_CHARS, CHECKED_CHUNKS = 2**19, 2**20, 50
 VOCABULARY = "piece_bpe_32k.model"
-#: Up to this length, searching a list for the best pair is faster than keeping a heap.
-SHORT_CHUNK, NEVER = 40, float("inf")
+#: Up to this length, searching a row for the best pair is faster than keeping a heap.
+SHORT_CHUNK = 40
 
 #: Other white space, and the sign that stands for a space in pieces: they stay inside a chunk, as tokens may join them.
 _GLUE = "▁\r\x0b\x0c\x1c-\x1f\x85\xa0  -     　"
@@ -55,34 +59,73 @@ class PieceVocabulary:
         for byte, i in self.byte_ids.items():
             self.bytes[i] = bytes([byte])
         self.bytes[self.unknown] = library.decode([self.unknown]).encode()
+        # pairs of ids that merge, in order, and into what; no pair is as large as the last one
+        halves = ((self.ids.get(piece[:k]), self.ids.get(piece[k:]), i) for piece, i in self.ids.items() for k in range(1, len(piece)))
+        merges = sorted((left * len(ids) + right, i) for left, right, i in halves if left is not None and right is not None)
+        self.pairs, self.merged = np.array([*merges, (len(ids) ** 2, len(ids))], np.int64).T.copy()
+        # the place of each id in the order of merging; the last one stands for pairs that don't merge
+        costs = np.array([self.cost.get(piece, np.inf) for piece in self.text] + [np.inf])
+        self.turn = np.unique(costs, return_inverse=True)[1]
+        self.id_of_character = np.full(sys.maxunicode + 1, -1, np.int32)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.id_of_character[ord(piece)] = i
         self.leads_with_space = library.normalize("a") == "▁a"
         self.chunks = CHUNK if not any(re.search(f"[^{_BLANK}{_GLUE}][{_BLANK}]", piece) for piece in self.ids) else re.compile("(?s).+")
 
     def encode(self, chunk: str) -> list[int]:
         """The ids of a stretch of normalised text."""
-        symbols = self._merge(chunk) if len(chunk) <= SHORT_CHUNK else self._merge_long(chunk)
+        symbols = self._merge(chunk)
         try:
             return list(map(self.ids.__getitem__, symbols))
         except KeyError:  # characters without a piece
             return [i for symbol in symbols for i in self._ids_of(symbol)]
 
+    def encode_all(self, chunks: Iterable[str]) -> dict[str, list[int]]:
+        """The ids of each of ``chunks``."""
+        found, by_length = {}, defaultdict(list)
+        for chunk in chunks:
+            by_length[len(chunk)].append(chunk)
+        for length, alike in by_length.items():
+            if length <= SHORT_CHUNK:
+                symbols = self.id_of_character[np.frombuffer("".join(alike).encode("utf-32-le"), "<u4")].reshape(-1, length)
+                known = (symbols >= 0).all(axis=1)
+                for rows, ids in self._merge_rows(symbols[known].astype(np.int64), np.flatnonzero(known)):
+                    found.update(zip(map(alike.__getitem__, rows.tolist()), ids.tolist(), strict=True))
+                alike = [alike[i] for i in np.flatnonzero(~known)]
+            found.update((chunk, self.encode(chunk)) for chunk in alike)
+        return found
+
+    def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ids that pairs of ids merge into; for those that don't, the number of ids."""
+        pairs = left * len(self.text) + right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.merged[at], len(self.text))
+
+    def _merge_rows(self, symbols: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The numbers and the ids of the rows of ``symbols``, which start as the ids of their characters."""
+        none = len(self.text)
+        joined = np.full_like(symbols, none)  # what each symbol and the next one merge into
+        joined[:, :-1] = self._joined(symbols[:, :-1], symbols[:, 1:])
+        while len(symbols):
+            at, row = self.turn[joined].argmin(axis=1), np.arange(len(symbols))
+            new = joined[row, at]
+            if (done := new == none).any():
+                yield numbers[done], symbols[done]
+                symbols, joined, numbers, at, new = (x[~done] for x in (symbols, joined, numbers, at, new))
+                row = np.arange(len(symbols))
+            symbols[row, at] = new
+            kept = np.ones(symbols.shape, bool)
+            kept[row, at + 1] = False
+            width = symbols.shape[1] - 1
+            symbols, joined = (x[kept].reshape(len(row), width) for x in (symbols, joined))
+            joined[row, at] = none
+            inner, later = at < width - 1, at > 0
+            joined[row[inner], at[inner]] = self._joined(new[inner], symbols[row[inner], at[inner] + 1])
+            joined[row[later], at[later] - 1] = self._joined(symbols[row[later], at[later] - 1], new[later])
+
     def _merge(self, chunk: str) -> list[str]:
-        """The pieces of a short chunk. Its agenda is a plain list: the cost of joining each symbol to the next."""
-        cost, symbols = self.cost.get, list(chunk)
-        agenda = [cost(chunk[i : i + 2], NEVER) for i in range(len(chunk) - 1)]
-        agenda.append(NEVER)
-        while (best := min(agenda)) < NEVER:
-            i = agenda.index(best)
-            symbols[i] = symbol = symbols[i] + symbols.pop(i + 1)
-            del agenda[i]
-            if i + 1 < len(symbols):
-                agenda[i] = cost(symbol + symbols[i + 1], NEVER)
-            if i:
-                agenda[i - 1] = cost(symbols[i - 1] + symbol, NEVER)
-        return symbols
-
-    def _merge_long(self, chunk: str) -> list[str]:
-        """The same with a heap, for chunks of any length."""
+        """The pieces of a chunk of any length, and its characters without a piece."""
         cost, symbols, n = self.cost.get, list(chunk), len(chunk)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         pairs = [chunk[i : i + 2] for i in range(n - 1)]
@@ -164,7 +207,7 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
                     ids_of.clear()
                     text_of.clear()
                 split = [known.chunks.findall(text.replace("▁", " ")) for text in known.library.normalize(texts)]
-                new = {chunk: known.encode(chunk) for chunk in set().union(*split).difference(ids_of)}
+                new = known.encode_all(set().union(*split).difference(ids_of))
                 agreed = known.confirms(new)
                 if agreed:
                     ids_of.update((chunk, spell(ids)) for chunk, ids in new.items())

@@ -117,6 +117,14 @@ def test_piece_encoding_equals_the_library(docs, rows):
     _equal(found, [(r[0], len(ids[r[1]]), " ".join(map(str, ids[r[1]])), library.decode(ids[r[1]]), True) for r in rows])
 
 
+def test_chunks_merged_side_by_side_equal_chunks_merged_alone():
+    known = piece_encoding.PieceVocabulary(f"{FOLDER}/{piece_encoding.VOCABULARY}")
+    chance = random.Random(6)
+    chunks = {"".join(chance.choices(" etaoinshrdlu.é日👍", k=chance.randint(1, 50))) for _ in range(3000)}
+    assert known.encode_all(chunks) == {chunk: known.encode(chunk) for chunk in chunks}
+    assert known.encode_all([]) == {}
+
+
 def test_any_ids_decode_as_in_the_library():
     known = piece_encoding.PieceVocabulary(f"{FOLDER}/{piece_encoding.VOCABULARY}")
     chance = random.Random(4)
