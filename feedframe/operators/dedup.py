load_reconciliation_job: shuffle lines once and price rows by block

Symptom: load_reconciliation_job wrote several times its input as shuffle data, and part of that was never read.
Evidence: On 0.01 GB it wrote 38 MB of shuffle data, read 26 MB of it and read 3,256,888 rows. The delimited lines were shuffled again to look for files of over a million lines, and each price row carried its file's name to a task of its own.
Fix: Long files are found by their line numbers, which Parquet statistics answer, and only their names are broadcast, at most one for a million lines. Price rows are dealt in blocks of a file, so the repeated names compress; copies still meet in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1535 -> 1741 s, shuffle 4.31 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 0.92 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7024 -> 6174 s, shuffle 25.69 -> 16.19 GB, spill 0.00 -> 0.00 GB, read 8.91 -> 5.34 GB, longest task 48 -> 64 s, peak JVM execution memory of a task 1040 -> 1141 MB; with hot keys, at 1 GB of input CPU 1859 -> 1136 s, shuffle 3.85 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.91 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -36,6 +36,21 @@ from feedframe.operators.spread import spread_by
 # Columns that identify a delivered price record.
 RECORD_KEY = ("file_name", "row_in_file")
 
+# The same with the block of a record, for rows dealt by :func:`in_blocks`.
+BLOCK_KEY = ("file_name", "_block", "row_in_file")
+
+# Rows of a file in one block.
+BLOCK_ROWS = 1024
+
+
+def in_blocks(price_rows: DataFrame) -> DataFrame:
+    """Price rows with their ``_block``, dealt over every task block by block; copies are in the same one.
+
+    Every row holds its file's name. Side by side, such rows take less room in a shuffle than dealt one by one, and a
+    large file is still spread over all partitions.
+    """
+    return spread_by(price_rows.withColumn("_block", F.floor(F.col("row_in_file") / BLOCK_ROWS)), "file_name", "_block")
+
 
 def _fixed_width(t: DataType) -> bool:
     if isinstance(t, DecimalType):
@@ -59,6 +74,7 @@ def keep_one_per(df: DataFrame, keys: Sequence[str] = RECORD_KEY, *, dealt: bool
     return kept.select(*df.columns)
 
 
-def copies_per(df: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
+def copies_per(df: DataFrame, keys: Sequence[str] = RECORD_KEY, *, dealt: bool = False) -> DataFrame:
     """One row per distinct ``keys`` with ``n_copies``, the number of its rows, dealt as in :func:`keep_one_per`."""
-    return spread_by(df.select(*keys), *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_copies"))
+    df = df.select(*keys)
+    return (df if dealt else spread_by(df, *keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_copies"))

@@ -17,7 +17,7 @@ from feedframe.functions.formats import format_from_name_col, format_from_path_c
 from feedframe.functions.paths import refused_col
 from feedframe.functions.text import canonical_text, decimal_from_text, whole_from_text
 from feedframe.operators.aggregates import total_and_count_by
-from feedframe.operators.dedup import copies_per
+from feedframe.operators.dedup import BLOCK_KEY, RECORD_KEY, copies_per, in_blocks
 from feedframe.plans.feeds import (
     KIND,
     REQUIRED_COLUMNS,
@@ -386,7 +386,7 @@ def load_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines, docs, rows, files = (load(spark, data_dir, t) for t in ("csv_lines", "json_docs", "price_rows", "feed_files"))
     parsed = csv_records(lines, files).unionByName(json_records(docs, files))
-    everything = parsed.unionByName(parquet_records(rows).withColumn("problem", F.lit(None).cast("string")))
+    everything = parsed.unionByName(parquet_records(rows, by_block=True).withColumn("problem", F.lit(None).cast("string")))
     root = new_folder(spark, "reconciled-feed")
     write_with_quarantine(everything, root)
     stored = spark.read.schema(everything.withColumn(KIND, F.lit("")).schema).parquet(root)
@@ -398,9 +398,10 @@ def load_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return by_file.select("file_name", *(F.col(n) if n in counts else F.lit(0).cast("bigint").alias(n) for n in names))
 
     one = F.count(F.lit(1))
+    copies = copies_per(in_blocks(rows.select(*RECORD_KEY)), BLOCK_KEY, dealt=True)
     parts = [
         counted(parsed, n_delivered=one),
-        counted(copies_per(rows), n_delivered=F.sum("n_copies"), n_repeats=F.sum("n_copies") - F.count("row_in_file")),
+        counted(copies, n_delivered=F.sum("n_copies"), n_repeats=F.sum("n_copies") - F.count("row_in_file")),
         counted(stored, n_loaded=F.count_if(F.col(KIND) == "clean"), n_quarantined=F.count_if(F.col(KIND) == "quarantine")),
         *(counted(df.select("file_name")) for df in (files, lines, docs)),  # files without a record have a row too
     ]

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedframe.functions.text import bad_number_text, decimal_from_text, whole_from_text
-from feedframe.operators.dedup import keep_one_per
+from feedframe.operators.dedup import BLOCK_KEY, in_blocks, keep_one_per
 from feedframe.sources.delimited import cell_at, read_delimited_lines
 from feedframe.sources.json_text import read_json_docs, read_json_folder
 from feedframe.sources.text_files import read_lines
@@ -112,9 +112,14 @@ def json_records(docs: DataFrame, files: DataFrame | None = None, *, spelling: b
     return recs.select(*RECORD_COLUMNS, problem.alias("problem"), *(["prix_text"] if spelling else []))
 
 
-def parquet_records(price_rows: DataFrame) -> DataFrame:
-    """Parquet price rows, one per ``(file_name, row_in_file)``, as records."""
-    rows = keep_one_per(price_rows.select("file_name", "row_in_file", "field1", "group_key", "prix"))
+def parquet_records(price_rows: DataFrame, *, by_block: bool = False) -> DataFrame:
+    """Parquet price rows, one per ``(file_name, row_in_file)``, as records.
+
+    With ``by_block`` they are dealt as in :func:`in_blocks`, which shuffles fewer bytes. They then come in another
+    order, so a sum of their prices may round differently.
+    """
+    rows = price_rows.select("file_name", "row_in_file", "field1", "group_key", "prix")
+    rows = keep_one_per(in_blocks(rows), BLOCK_KEY, dealt=True) if by_block else keep_one_per(rows)
     return rows.select(
         "file_name",
         F.col("row_in_file").cast("bigint").alias("record_no"),

@@ -107,13 +107,14 @@ def _joined(condition: str, order: str, text: str, over: str = "") -> str:
 def _chunk_offsets(lines: DataFrame, chunk_lines: int) -> DataFrame:
     """Per chunk of a long file: its first state, the records before and up to its end, and what its last record lacks.
 
-    Only files longer than one chunk need this. A narrow pass (file name and
-    line number, never the text) finds them, and only their lines are counted
-    per chunk; the result has one row per chunk.
+    Only files longer than one chunk need this. They are found by their lines
+    beyond the first chunk, which stored tables look up in their statistics, and
+    only their lines are counted per chunk; the result has one row per chunk.
+    The names of these files are broadcast, at most one for each full chunk of
+    lines, so without such files no line is read or shuffled here.
     """
-    last_line = lines.groupBy("file_name").agg(F.max("line_no").alias("_last"))
-    long_files = last_line.where(f"_last > {int(chunk_lines)}").select("file_name")
-    counted = _counted(lines.join(long_files, "file_name", "left_semi"), chunk_lines)
+    long_files = lines.where(f"line_no > {int(chunk_lines)}").select("file_name").distinct()
+    counted = _counted(lines.join(F.broadcast(long_files), "file_name", "left_semi"), chunk_lines)
     chunks = counted.groupBy("file_name", "_chunk").agg(
         F.expr("max_by(CASE WHEN _in0 = 0 THEN _end0 ELSE _end1 END, line_no)").alias("_end0"),
         F.expr("max_by(CASE WHEN _in1 = 0 THEN _end0 ELSE _end1 END, line_no)").alias("_end1"),

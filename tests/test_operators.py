@@ -171,6 +171,19 @@ def test_copies_are_counted_after_dealing_over_every_task(spark):
     assert sorted(tuple(r) for r in counts.collect()) == [("f", 1, 2), ("f", 2, 1), ("g", 1, 1)]
 
 
+def test_neighbouring_price_rows_are_dealt_together(spark):
+    from feedframe.operators.dedup import BLOCK_KEY, BLOCK_ROWS, in_blocks
+
+    rows = spark.range(20 * BLOCK_ROWS).selectExpr("'f' AS file_name", "CAST(id AS INT) AS row_in_file")
+    odd = spark.createDataFrame([("f", 5), ("f", None), ("f", None), (None, 5), (None, 5), ("f", -1)], "file_name string, row_in_file int")
+    dealt = in_blocks(rows.union(odd))
+    tasks = dealt.select("file_name", "_block", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == len({(r.file_name, r._block) for r in tasks}) and len({r.task for r in tasks}) > 1
+    counts = {(r.file_name, r.row_in_file): r.n_copies for r in copies_per(dealt, BLOCK_KEY, dealt=True).collect()}
+    assert len(counts) == 20 * BLOCK_ROWS + 3
+    assert {k: n for k, n in counts.items() if n > 1} == {("f", 5): 2, ("f", None): 2, (None, 5): 2}
+
+
 def test_a_hot_sort_value_is_spread_over_partitions(spark):
     df = spark.range(0, 30000).select(
         "id", F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.col("id") % 1000).alias("prix")

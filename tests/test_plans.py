@@ -57,6 +57,24 @@ def test_feed_parsers_stay_in_the_jvm(spark, data_root):
         assert "+- * " in plan or "WholeStageCodegen" in plan
 
 
+def test_lines_are_shuffled_again_only_for_long_files(spark, data_root):
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "csv_lines.parquet"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        plan = _formatted(csv_records(lines))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin LeftSemi" not in plan
+    assert "GreaterThan(line_no,1048576)" in plan  # long files are looked up in the statistics of the table
+
+
+def test_price_records_are_dealt_once_and_by_block(spark, data_root):
+    from feedframe.plans.feeds import parquet_records
+
+    plan = _formatted(parquet_records(_rows(spark, data_root), by_block=True))
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1 and re.search(r"hashpartitioning\(file_name#\d+, _block", plan)
+
+
 def test_deduplication_is_a_hash_aggregate(spark, data_root):
     from feedframe.operators.dedup import RECORD_KEY, keep_one_per
 
