streaming_csv_ingest: read landed lines twice a batch, not four times

Symptom: streaming_csv_ingest read and shuffled the text of each micro-batch several times for one output.
Evidence: On the small tables it read 996,489 rows and wrote 21 MB of shuffle data. Besides counting and parsing the lines, each batch read them again to look for very long files, and all lines were shuffled to join the small table of line counts per split.
Fix: The line counts also give each file's length, so long files are known without another look at the text. The table of counts is broadcast if it has at most 10,000 rows, else joined by a shuffle as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1534 -> 897 s, shuffle 3.26 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 3.29 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 6051 -> 3729 s, shuffle 19.24 -> 13.62 GB, spill 2.06 -> 2.06 GB, read 22.70 -> 20.32 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 1 GB of input CPU 1089 -> 1051 s, shuffle 3.26 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 3.29 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -111,10 +111,15 @@ def _chunk_offsets(lines: DataFrame, chunk_lines: int) -> DataFrame:
     beyond the first chunk, which stored tables look up in their statistics, and
     only their lines are counted per chunk; the result has one row per chunk.
     The names of these files are broadcast, at most one for each full chunk of
-    lines, so without such files no line is read or shuffled here.
+    lines, so without such files no line is read or shuffled here. Lines that
+    hold the length of their file as ``n_lines`` need no such look-up.
     """
-    long_files = lines.where(f"line_no > {int(chunk_lines)}").select("file_name").distinct()
-    counted = _counted(lines.join(F.broadcast(long_files), "file_name", "left_semi"), chunk_lines)
+    if "n_lines" in lines.columns:
+        lines = lines.where(f"n_lines > {int(chunk_lines)}").drop("n_lines")
+    else:
+        long_files = lines.where(f"line_no > {int(chunk_lines)}").select("file_name").distinct()
+        lines = lines.join(F.broadcast(long_files), "file_name", "left_semi")
+    counted = _counted(lines, chunk_lines)
     chunks = counted.groupBy("file_name", "_chunk").agg(
         F.expr("max_by(CASE WHEN _in0 = 0 THEN _end0 ELSE _end1 END, line_no)").alias("_end0"),
         F.expr("max_by(CASE WHEN _in1 = 0 THEN _end0 ELSE _end1 END, line_no)").alias("_end1"),
@@ -144,18 +149,19 @@ def assemble_records(lines: DataFrame, *, default_sep: str = ",", chunk_lines: i
     """Join physical lines into records.
 
     ``lines`` has ``file_name``, ``line_no``, ``line`` and optionally ``sep``,
-    the file's separator; line 1 of each file is its header and yields no
-    record. Returns ``file_name``, ``record_no`` (1-based among the file's
+    the file's separator, and ``n_lines``, its number of lines; line 1 of each
+    file is its header and yields no record. Returns ``file_name``, ``record_no`` (1-based among the file's
     records), ``text`` (the record's lines joined by ``\\n``), ``sep`` and
     ``header``: the names in line 1, NULL for a file without that line.
     """
     sep = F.coalesce("sep", F.lit(default_sep)) if "sep" in lines.columns else F.lit(default_sep)
-    lines = lines.select("file_name", "line_no", F.expr(_CLEAN_LINE).alias("line"), sep.alias("sep"))
+    length = [c for c in lines.columns if c == "n_lines"]
+    lines = lines.select("file_name", "line_no", F.expr(_CLEAN_LINE).alias("line"), sep.alias("sep"), *length)
     lines = lines.withColumn("header", F.when(F.col("line_no") == 1, split_cells("line", "sep")))
     # A left join can only build on the small offsets side: Spark broadcasts it
     # when its measured size allows, and otherwise joins on (file, chunk), the
     # partitioning the lines already have from their running values.
-    placed = _counted(lines, chunk_lines).join(_chunk_offsets(lines, chunk_lines), ["file_name", "_chunk"], "left")
+    placed = _counted(lines.drop("n_lines"), chunk_lines).join(_chunk_offsets(lines, chunk_lines), ["file_name", "_chunk"], "left")
     placed = placed.selectExpr(
         "file_name",
         "_chunk",
@@ -238,7 +244,7 @@ def read_delimited_lines(
     1-based position of that column in the file's header ignoring case, 0
     when absent. Records of a file without line 1 have no names.
     """
-    lines = lines.select("file_name", "line_no", "line")
+    lines = lines.select("file_name", "line_no", "line", *(c for c in lines.columns if c == "n_lines"))
     if separators is not None:
         lines = lines.join(separators.select("file_name", "sep"), "file_name", "left")
     records = assemble_records(lines, default_sep=default_sep, chunk_lines=chunk_lines)
